@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.status import status_label
 from tidewater.schemas import REPORT_SCHEMA
 
 REPORT_FIELDS = [f.name for f in REPORT_SCHEMA.fields]
+_PARSE_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
 POSITION_FIELDS = ["latitude", "longitude", "course", "speed", "navigationalStatus", "timeStamp"]
 
 
@@ -22,18 +24,32 @@ def is_json_object(text: Column) -> Column:
     return text.isNotNull() & check["_corrupt_record"].isNull()
 
 
-def parse_reports(df: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_reports(df: DataFrame, value_col: str = "value", require_imo: bool = False) -> DataFrame:
     """Adds the report fields parsed permissively from ``value_col``.
 
     Unknown fields are ignored and names match case-sensitively; a mistyped
     field is null on its own, and text that is not a JSON object gives nulls
-    in every field.
+    in every field. The typed parse records a corrupt record both for
+    malformed text and for a mistyped field, so only those few rows are
+    checked again to tell the two apart.
+
+    With ``require_imo`` only rows whose imo parses are kept. That filter is
+    applied inside a generator, where the optimizer cannot push it below the
+    parse and evaluate the JSON parse a second time for it.
     """
     value = F.col(value_col)
-    parsed = F.when(is_json_object(value), F.from_json(value, REPORT_SCHEMA))
-    return df.withColumn("_report", parsed).select(
-        *[F.col(c) for c in df.columns], *[F.col(f"_report.{f}").alias(f) for f in REPORT_FIELDS]
+    parsed = df.withColumn(
+        "_parsed", F.from_json(value, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     )
+    whole = F.col("_parsed._corrupt_record").isNull() | is_json_object(value)
+    checked = parsed.withColumn("_report", F.when(value.isNotNull() & whole, F.col("_parsed")))
+    fields = [F.col(f"_report.{f}").alias(f) for f in REPORT_FIELDS]
+    keep = [F.col(c) for c in df.columns]
+    if not require_imo:
+        return checked.select(*keep, *fields)
+    rows = F.array(F.struct(*keep, F.col("_report").alias("_report")))
+    kept = F.filter(rows, lambda r: r["_report"]["imo"].isNotNull())
+    return checked.select(F.inline(kept)).select(*keep, *fields)
 
 
 def flatten_reports(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -54,9 +70,10 @@ def flatten_reports(parsed: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
-def flat_reports(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+def flat_reports(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                 require_imo: bool = False) -> DataFrame:
     """Parse and flatten in one step."""
-    return flatten_reports(parse_reports(df, value_col), keep)
+    return flatten_reports(parse_reports(df, value_col, require_imo), keep)
 
 
 def decode_status(flat: DataFrame) -> DataFrame:

@@ -25,9 +25,10 @@ REPORT_COLUMNS = ["imo", "vesselName", "latitude", "longitude", "course", "speed
                   "timeStamp", "ETA", "destination"]
 
 
-def prepared_reports(values: DataFrame, locodes: DataFrame, value_col: str = "value") -> DataFrame:
+def prepared_reports(values: DataFrame, locodes: DataFrame, value_col: str = "value",
+                     require_imo: bool = False) -> DataFrame:
     """Parsed reports with status label, raw ``status_code`` and resolved ``destination``."""
-    flat = decode_status(flat_reports(values, value_col))
+    flat = decode_status(flat_reports(values, value_col, require_imo=require_imo))
     resolved = resolve_destinations(flat.drop("destination"), locodes, "destinationFromAIS", "destination")
     return resolved.select(*REPORT_COLUMNS, "status_code")
 
@@ -40,13 +41,11 @@ def enrich_reports(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame,
     that show one, so other reports skip the distance work. Stateless and
     row-by-row, so it gives the same rows in batch and in any micro-batching.
     """
-    reports = prepared_reports(values, locodes, value_col).where(F.col("imo").isNotNull())
+    reports = prepared_reports(values, locodes, value_col, require_imo=True)
     eligible = F.col("status_code").isin(*PORT_STATUS_CODES)
     matched = nearest_port(reports, ports_dim, degrees, wrap, eligible=eligible)
     current_port = F.when(F.col("distance_km").isNotNull(), port_label(F.col("city"), F.col("current_country")))
-    return matched.select(*REPORT_COLUMNS[:-1], "destination", current_port.alias("current_port")).select(
-        *SILVER_COLUMNS
-    )
+    return matched.select(*REPORT_COLUMNS, current_port.alias("current_port")).select(*SILVER_COLUMNS)
 
 
 def enrich_batch_compat(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, value_col: str = "value",

@@ -10,7 +10,7 @@ from tidewater.operators.destinations import resolve_destinations
 from tidewater.operators.dimensions import locode_dimension as build_locode_dimension
 from tidewater.operators.reports import flat_reports
 from tidewater.plans.reports import PARSED_BRONZE_SQL
-from tidewater.session import read_table
+from tidewater.session import read_table, spread
 
 
 def destination_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,7 @@ def destination_texts(spark: SparkSession, folder: str) -> DataFrame:
     Counting is a grouped aggregate with map-side partial counts, so a popular
     destination does not concentrate rows in one task.
     """
-    flat = flat_reports(read_table(spark, folder, "bronze_reports").select("value"))
+    flat = flat_reports(spread(read_table(spark, folder, "bronze_reports").select("value")))
     return (
         flat.where(F.col("destinationFromAIS").isNotNull())
         .groupBy(F.col("destinationFromAIS").alias("destination_text"))

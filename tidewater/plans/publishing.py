@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from tidewater.operators.messages import decode_messages, stamp_ingest
 from tidewater.operators.snapshots import encode_messages, explode_snapshots, message_columns, publishable
 from tidewater.plans.silver import PUBLISHABLE_ELEMENTS_SQL, snapshot_messages
-from tidewater.session import read_table, run_dir
+from tidewater.session import read_table, run_dir, spread
 from tidewater.sources.files import read_messages, write_messages
 
 TOPIC = "fleet-positions"
 
 
 def _successful_elements(spark: SparkSession, folder: str) -> DataFrame:
-    snapshots = read_table(spark, folder, "api_snapshots").where(F.col("http_status") == 200)
+    snapshots = spread(read_table(spark, folder, "api_snapshots").where(F.col("http_status") == 200))
     return explode_snapshots(snapshots)
 
 
 def snapshot_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every landed response that is a JSON array, all statuses."""
-    return explode_snapshots(read_table(spark, folder, "api_snapshots"))
+    return explode_snapshots(spread(read_table(spark, folder, "api_snapshots")))
 
 
 def valid_imo_filter(spark: SparkSession, folder: str) -> DataFrame:

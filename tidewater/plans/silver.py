@@ -12,7 +12,7 @@ from tidewater.operators.snapshots import explode_snapshots, message_columns, pu
 from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.reports import PARSED_VALUES_SQL
 from tidewater.plans.status import STATUS_LABELS_VALUES_SQL
-from tidewater.session import read_table, run_dir
+from tidewater.session import read_table, run_dir, spread
 from tidewater.sources.files import append_silver, overwrite_table, read_silver
 
 
@@ -36,13 +36,13 @@ def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: st
 
 def bronze_silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from raw bronze: parse, decode status, resolve destination, nearest port per report."""
-    bronze = read_table(spark, folder, "bronze_reports").select("value")
+    bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     return build_silver(spark, folder, bronze, run_dir(spark, "silver"))
 
 
 def bronze_silver_enrich_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as the original job builds it when all of bronze is one micro-batch, appended to a new table."""
-    bronze = read_table(spark, folder, "bronze_reports").select("value")
+    bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     locodes, ports = dimensions(spark, folder)
     target = run_dir(spark, "silver-compat")
     append_silver(enrich_batch_compat(bronze, locodes, ports), target)
@@ -51,14 +51,14 @@ def bronze_silver_enrich_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_latest_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Where each vessel is now, straight from raw bronze: the latest silver row per vessel."""
-    bronze = read_table(spark, folder, "bronze_reports").select("value")
+    bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     locodes, ports = dimensions(spark, folder)
     return latest_per_vessel(enrich_reports(bronze, locodes, ports))
 
 
 def snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed vessel messages (text key and value) of every successful API response."""
-    snapshots = read_table(spark, folder, "api_snapshots").where(F.col("http_status") == 200)
+    snapshots = spread(read_table(spark, folder, "api_snapshots").where(F.col("http_status") == 200))
     return message_columns(publishable(explode_snapshots(snapshots)))
 
 

@@ -16,11 +16,11 @@ from tidewater.functions.status import (
 )
 from tidewater.operators.reports import flat_reports
 from tidewater.plans.reports import PARSED_BRONZE_SQL
-from tidewater.session import read_table
+from tidewater.session import read_table, spread
 
 
 def _status_codes(spark: SparkSession, folder: str) -> DataFrame:
-    flat = flat_reports(read_table(spark, folder, "bronze_reports").select("value"))
+    flat = flat_reports(spread(read_table(spark, folder, "bronze_reports").select("value")))
     return flat.groupBy(F.col("navigationalStatus").alias("status_code")).agg(F.count(F.lit(1)).alias("reports"))
 
 

@@ -24,6 +24,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
+
+    A small table stored as one or two row groups scans in one or two tasks,
+    which leaves CPU-heavy parsing on a few cores. Large inputs already have
+    more partitions than cores and are returned as they are, with no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``."""
+    return spread(read_table(spark, folder, name))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
