@@ -38,7 +38,6 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    offsets = materialize(offsets)
     cond = F.col("_part") == F.col("_opart")
     for i, k in enumerate(partition_by):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_g{i}"))

@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.dimensions import locode_dimension
-from tidewater.plans.silver import dimensions
+from tidewater.operators.snapshots import encode_messages
+from tidewater.plans.publishing import TOPIC
+from tidewater.plans.silver import dimensions, snapshot_messages
 from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import read_table, run_dir, table_path
-from tidewater.sources.files import read_silver
+from tidewater.sources.files import read_silver, write_messages
 from tidewater.streaming import jobs
-from tidewater.streaming.sources import bronze_stream, message_stream, table_stream
+from tidewater.streaming.sources import bronze_stream, is_single_file, message_stream, table_stream
+
+
+def _spread_for(spark: SparkSession, source: str) -> int | None:
+    """Parallelism to spread a single-file source over; None for folders of files."""
+    return spark.sparkContext.defaultParallelism if is_single_file(source) else None
 
 
 def message_stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +56,10 @@ def bronze_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The documented enrichment run continuously on bronze read as a stream."""
     run = run_dir(spark, "silver-stream")
     locodes, ports = dimensions(spark, folder)
-    stream = bronze_stream(spark, table_path(folder, "bronze_reports"))
-    jobs.run_to_end(jobs.enrich_to_silver(stream, locodes, ports, f"{run}/silver", f"{run}/checkpoint"))
+    source = table_path(folder, "bronze_reports")
+    stream = bronze_stream(spark, source)
+    jobs.run_to_end(jobs.enrich_to_silver(stream, locodes, ports, f"{run}/silver", f"{run}/checkpoint",
+                                          spread_to=_spread_for(spark, source)))
     return read_silver(spark, f"{run}/silver")
 
 
@@ -90,3 +99,17 @@ def messages_to_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, f"{run}/silver", f"{run}/checkpoints/silver"))
     return read_silver(spark, f"{run}/silver")
 
+
+def bronze_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed API responses to bronze: publish keyed messages to a topic folder, then ingest it as a stream.
+
+    Publishing writes the messages of every successful response to the
+    topic, snapshot by snapshot; the ingest query reads the topic from its
+    earliest record with its own checkpoint and appends each message,
+    decoded to text and stamped with its ingest time, to bronze.
+    """
+    run = run_dir(spark, "bronze-pipeline")
+    write_messages(encode_messages(snapshot_messages(spark, folder)), f"{run}/topic", TOPIC)
+    stream = message_stream(spark, f"{run}/topic")
+    jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoint"))
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/bronze")

@@ -116,3 +116,15 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+
+PORT_LIST_SCHEMA = T.StructType([*PORT_SCHEMA.fields, T.StructField("HARBOR_SIZE", T.StringType())])
+
+# Stored tables by name. Reading with a known schema skips schema inference.
+TABLE_SCHEMAS = {
+    "api_snapshots": SNAPSHOT_SCHEMA,
+    "vessel_messages": MESSAGE_SCHEMA,
+    "bronze_reports": BRONZE_SCHEMA,
+    "position_history": SILVER_SCHEMA,
+    "locations": LOCATION_SCHEMA,
+    "ports": PORT_LIST_SCHEMA,
+}

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.schemas import TABLE_SCHEMAS
+
 log = logging.getLogger(__name__)
 
 # Dimension sides are broadcast only when a bounded count proves them small.
@@ -21,7 +23,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """Table ``name`` of ``folder``, read with its known schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -46,9 +51,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in local runs and tests,
-    a private temporary folder is created and registered as the checkpoint
-    folder, so later calls agree on it.
+    checkpoint folder). Only in local mode with neither set, as in tests, a
+    private temporary folder is created and registered as the checkpoint
+    folder, so later calls agree on it; a cluster session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +61,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="tidewater-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     sc.setCheckpointDir(configured)

@@ -58,13 +58,18 @@ def stream_to_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def enrich_to_silver(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame, silver_path: str,
-                     checkpoint: str, trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
+                     checkpoint: str, trigger: dict | None = None, fmt: str = "parquet",
+                     spread_to: int | None = None) -> StreamingQuery:
     """The documented enrichment on a bronze stream, appended to silver.
 
     The enrichment is stateless (stream-static joins with the two
     dimensions), so each report's silver row depends on no other report and
-    the final table is the same under any micro-batching.
+    the final table is the same under any micro-batching. ``spread_to``
+    round-robins each micro-batch over that many tasks before parsing, for
+    sources whose batches arrive as one or two large files.
     """
+    if spread_to:
+        bronze = bronze.repartition(spread_to)
     return _start(enrich_reports(bronze, locodes, ports_dim), silver_path, checkpoint, trigger, fmt, None)
 
 

@@ -18,11 +18,16 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, fmt: str =
     folder with a file-name filter, since a file stream watches folders.
     """
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
-    if "://" not in path and os.path.isfile(path):
+    if is_single_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)
 
 
+def is_single_file(path: str) -> bool:
+    """True for a local path naming one file rather than a folder of files."""
+    return "://" not in path and os.path.isfile(path)
+
+
 def message_stream(spark: SparkSession, source: str, topic: str | None = None, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
     """Records of the message topic from the earliest offset.
