@@ -99,7 +99,7 @@ def test_first_leg_and_tokens(spark):
         ((12.5, 40.0), (12.5, 40.0), 0.0),
     ],
 )
-def test_haversine_reference_distances(spark, a, b, km):
+def test_haversine_known_distances(spark, a, b, km):
     df = spark.createDataFrame([(*map(float, a), *map(float, b))], "a double, b double, c double, d double")
     got = df.select(geo.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
     assert got == pytest.approx(km, abs=1e-6)

@@ -74,7 +74,7 @@ def status_category(label: Column) -> Column:
 
 
 def port_shown_compat(label: Column) -> Column:
-    """Port visibility as the original job applies it: hidden only for code 0."""
+    """Port visibility under the compatibility rule: hidden only for code 0."""
     return ~label.eqNullSafe(F.lit(UNDER_WAY_USING_ENGINE))
 
 

@@ -1,4 +1,4 @@
-"""The two reference lists used for enrichment: location codes and ports."""
+"""The two lookup lists used for enrichment: location codes and ports."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 Two rules are offered. ``enrich_reports`` is the documented behaviour: every
 report with a vessel number becomes one silver row, whatever else arrives in
 the same batch, and only anchored or moored vessels show a port.
-``enrich_batch_compat`` reproduces the original streaming job on one batch:
+``enrich_batch_compat`` is the compatibility rule, applied to one batch:
 reports are paired with every port in the box, reports without a pair are
 dropped, one pair per vessel survives (the closest to a port, not the newest)
 and every status but 'Under way using engine' shows the port.
@@ -50,7 +50,7 @@ def enrich_reports(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame,
 
 def enrich_batch_compat(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, value_col: str = "value",
                         degrees: float = 1.0) -> DataFrame:
-    """The original job's rule over one batch: one row per vessel, the report closest to any port.
+    """The compatibility rule over one batch: one row per vessel, the report closest to any port.
 
     All reports with a null vessel number form one group. Ties after rounding
     the distance to six decimals are broken by the report's own columns, then

@@ -10,7 +10,7 @@ from tidewater.functions.geo import haversine_km as distance
 from tidewater.functions.geo import in_box
 from tidewater.operators import ports as pm
 from tidewater.operators.dimensions import port_dimension as build_port_dimension
-from tidewater.session import read_table
+from tidewater.session import read_table, spread
 
 REPORT_KEYS = ["imo", "latitude", "longitude", "timeStamp"]
 NEAREST_COLUMNS = [*REPORT_KEYS, *pm.PORT_FIELDS, "distance_km"]
@@ -21,7 +21,8 @@ BOX_LONGITUDE = -132.0
 
 
 def _history_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "position_history").select(*REPORT_KEYS)
+    """The report columns port matching needs, spread over the cores for the distance work."""
+    return spread(read_table(spark, folder, "position_history").select(*REPORT_KEYS))
 
 
 def _ports(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def nearest_port_wrap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closest_pair_per_vessel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vessel the report and port pair with the least distance, as the original job ranks a batch."""
+    """Per vessel the report and port pair with the least distance, as the compatibility rule ranks a batch."""
     pairs = pm.port_candidates(_history_reports(spark, folder), _ports(spark, folder))
     best = pm.closest_pair_per_group(pairs, "imo", ["latitude", "longitude", "timeStamp"])
     return best.select(*NEAREST_COLUMNS)

@@ -17,7 +17,7 @@ from tidewater.sources.files import append_silver, overwrite_table, read_silver
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The location and port dimensions built from the folder's reference lists."""
+    """The location and port dimensions built from the folder's lookup lists."""
     locodes = locode_dimension(read_table(spark, folder, "locations"))
     ports = port_dimension(read_table(spark, folder, "ports"))
     return locodes, ports
@@ -41,7 +41,7 @@ def bronze_silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_silver_enrich_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver as the original job builds it when all of bronze is one micro-batch, appended to a new table."""
+    """Silver under the compatibility rule with all of bronze as one batch, appended to a new table."""
     bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     locodes, ports = dimensions(spark, folder)
     target = run_dir(spark, "silver-compat")
