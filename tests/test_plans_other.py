@@ -114,11 +114,15 @@ def test_chained_streams_equal_batch_enrichment(spark, odd_folder):
 
 
 def test_silver_job_is_idempotent(spark, small_folder, scratch):
+    import os
+
     target = f"{scratch}/silver"
     bronze = read_table(spark, small_folder, "bronze_reports").select("value")
     first = silver.build_silver(spark, small_folder, bronze, target).collect()
+    files = sorted(os.listdir(target))
     second = silver.build_silver(spark, small_folder, bronze, target).collect()
     assert_same_rows(first, second)
+    assert sorted(os.listdir(target)) == files
 
 
 def test_parse_and_dimension_jobs_keep_every_row(spark, odd_folder):

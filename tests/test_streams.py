@@ -9,7 +9,7 @@ from tidewater.operators.silver import enrich_reports
 from tidewater.plans.silver import dimensions
 from tidewater.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import read_table
-from tidewater.sources.files import read_silver
+from tidewater.sources.files import read_latest_batch, read_silver
 from tidewater.streaming import jobs
 from tidewater.streaming.sources import bronze_stream, message_stream, table_stream
 
@@ -76,7 +76,8 @@ def test_latest_state_equals_batch_latest(spark, small_folder, scratch):
     stream = table_stream(spark, src, SILVER_SCHEMA, options=ONE_FILE)
     jobs.run_to_end(jobs.latest_state(stream, out, ck))
     jobs.run_to_end(jobs.latest_state(table_stream(spark, src, SILVER_SCHEMA, options=ONE_FILE), out, ck))
-    assert_same_rows(read_silver(spark, out).collect(), latest_per_vessel(history).collect())
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) == 4
+    assert_same_rows(read_latest_batch(spark, out, SILVER_SCHEMA).collect(), latest_per_vessel(history).collect())
 
 
 def test_stream_static_lookup_equals_batch(spark, small_folder, scratch):

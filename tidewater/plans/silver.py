@@ -13,7 +13,7 @@ from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.reports import PARSED_VALUES_SQL
 from tidewater.plans.status import STATUS_LABELS_VALUES_SQL
 from tidewater.session import read_table, run_dir, spread
-from tidewater.sources.files import append_silver, overwrite_table, read_silver
+from tidewater.sources.files import append_silver, read_silver, write_once
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -26,11 +26,11 @@ def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: str) -> DataFrame:
     """Enriches report ``values`` and writes them as the silver table at ``target``.
 
-    The table is overwritten as a whole, so rerunning over the same input
-    leaves it unchanged; the written table is returned.
+    A complete table already at ``target`` is kept as it is, so rerunning
+    over the same input leaves it unchanged; the table is returned.
     """
     locodes, ports = dimensions(spark, folder)
-    overwrite_table(enrich_reports(values, locodes, ports), target)
+    write_once(enrich_reports(values, locodes, ports), target)
     return read_silver(spark, target)
 
 

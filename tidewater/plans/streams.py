@@ -16,7 +16,7 @@ from tidewater.plans.publishing import TOPIC
 from tidewater.plans.silver import dimensions, snapshot_messages
 from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import read_table, run_dir, table_path
-from tidewater.sources.files import read_silver, write_messages
+from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
 from tidewater.streaming.sources import bronze_stream, is_single_file, message_stream, table_stream
 
@@ -86,7 +86,7 @@ def latest_per_vessel_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_dir(spark, "latest")
     silver = table_stream(spark, table_path(folder, "position_history"), SILVER_SCHEMA)
     jobs.run_to_end(jobs.latest_state(silver, f"{run}/latest", f"{run}/checkpoint"))
-    return read_silver(spark, f"{run}/latest")
+    return read_latest_batch(spark, f"{run}/latest", SILVER_SCHEMA)
 
 
 def messages_to_silver_stream(spark: SparkSession, folder: str) -> DataFrame:

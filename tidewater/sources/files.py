@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators.export import JSON_KEEP_NULLS
 from tidewater.schemas import LOCATION_SCHEMA, PORT_SCHEMA, SILVER_SCHEMA
@@ -54,9 +56,32 @@ def append_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replaces the table at ``path``; rerunning over the same input leaves it unchanged."""
-    df.write.format(fmt).mode("overwrite").save(path)
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left its success marker in ``path``."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes ``df`` as the table at ``path`` unless a complete table is already there.
+
+    Rerunning a job over the same input therefore leaves its table
+    unchanged. Nothing is ever deleted: a folder left incomplete by a failed
+    run makes the write fail rather than be replaced.
+    """
+    if not table_complete(df.sparkSession, path):
+        df.write.format(fmt).mode("errorifexists").save(path)
+
+
+def read_latest_batch(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """The rows of the highest ``batch_id=N`` folder under ``path``, without the batch column."""
+    batches = spark.read.format(fmt).schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    table = batches.load(path)
+    newest = table.select(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def write_json_records(df: DataFrame, path: str) -> None:

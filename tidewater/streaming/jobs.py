@@ -102,12 +102,13 @@ def latest_state(silver: DataFrame, target: str, checkpoint: str, trigger: dict
 
     The state holds one row per vessel (the streaming form of the same
     ``max`` aggregate as the batch view), so a late row with a smaller time
-    text never replaces the held row. Each batch overwrites ``target`` with
-    the whole state; a replayed batch writes the same table again.
+    text never replaces the held row. Each batch writes the whole state to
+    ``target/batch_id=N`` (a replayed batch rewrites only its own folder);
+    ``read_latest_batch`` returns the newest one.
     """
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(target)
+        batch.write.format(fmt).mode("overwrite").save(f"{target}/batch_id={batch_id}")
 
     return (
         latest_per_vessel(silver).writeStream.outputMode("complete")
