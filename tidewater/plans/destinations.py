@@ -28,23 +28,27 @@ def destination_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_first_leg(spark: SparkSession, folder: str) -> DataFrame:
+    """Each destination text with its first leg (the text before the first ' > ') and its row count."""
     texts = destination_texts(spark, folder)
     return texts.select("destination_text", first_leg(F.col("destination_text")).alias("first_leg"), "reports")
 
 
 def destination_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each destination text's first leg split into a country and a location token on single spaces."""
     texts = destination_texts(spark, folder)
     country_token, locode_token = leg_tokens(first_leg(F.col("destination_text")))
     return texts.select("destination_text", country_token.alias("country_token"), locode_token.alias("locode_token"))
 
 
 def compact_locode_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each destination text's final country and location code, compact five-character codes split 2 + 3."""
     texts = destination_texts(spark, folder)
     country, locode = compact_code_split(*leg_tokens(first_leg(F.col("destination_text"))))
     return texts.select("destination_text", country.alias("country"), locode.alias("locode"))
 
 
 def locode_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The location lookup: one destination name per (country, location) code."""
     return build_locode_dimension(read_table(spark, folder, "locations"))
 
 

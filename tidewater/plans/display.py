@@ -10,11 +10,13 @@ from tidewater.session import read_table
 
 
 def heading_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct course with the marker heading drawn for it (0 for a missing course)."""
     courses = read_table(spark, folder, "position_history").select("course").distinct()
     return courses.select("course", display.heading(F.col("course")).alias("heading"))
 
 
 def missing_as_na(spark: SparkSession, folder: str) -> DataFrame:
+    """Time, ETA, port and destination as the vessel card shows them, 'N/A' when missing or empty."""
     history = read_table(spark, folder, "position_history")
     return history.select(
         "imo",
@@ -26,6 +28,7 @@ def missing_as_na(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed, course and coordinates as the vessel card shows them."""
     history = read_table(spark, folder, "position_history")
     return history.select(
         "imo",

@@ -49,7 +49,7 @@ def dashboard_records_export(spark: SparkSession, folder: str) -> DataFrame:
         status_color(F.col("navigationalStatus")).alias("color"),
     )
     target = run_dir(spark, "dashboard")
-    write_json_records(history.orderBy("position"), f"{target}/history")
+    write_json_records(history, f"{target}/history")
     write_json_records(latest, f"{target}/latest")
     return read_json_records(spark, f"{target}/history", DASHBOARD_SCHEMA).unionByName(
         read_json_records(spark, f"{target}/latest", DASHBOARD_SCHEMA)

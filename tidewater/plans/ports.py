@@ -30,10 +30,12 @@ def _ports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The port table used for matching, under working names, with a port identity."""
     return _ports(spark, folder)
 
 
 def port_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (city, country) of the port list with its display label."""
     ports = read_table(spark, folder, "ports").select("CITY", "COUNTRY").distinct()
     return ports.select("CITY", "COUNTRY", label_of(F.col("CITY"), F.col("COUNTRY")).alias("port_label"))
 
@@ -47,11 +49,13 @@ def bounding_box_filter(spark: SparkSession, folder: str, lat0: float = BOX_LATI
 
 
 def port_candidates(spark: SparkSession, folder: str, degrees: float = 1.0) -> DataFrame:
+    """Every history report and port pair within one degree on both axes."""
     pairs = pm.port_candidates(_history_reports(spark, folder), _ports(spark, folder), degrees)
     return pairs.select(*pm.PAIR_COLUMNS)
 
 
 def port_candidates_wrap(spark: SparkSession, folder: str, degrees: float = 1.0) -> DataFrame:
+    """Candidate pairs when the longitude box wraps across 180 degrees."""
     pairs = pm.port_candidates(_history_reports(spark, folder), _ports(spark, folder), degrees, wrap=True)
     return pairs.select(*pm.PAIR_COLUMNS)
 
@@ -67,11 +71,13 @@ def haversine_km(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_port(spark: SparkSession, folder: str) -> DataFrame:
+    """For every history report, the closest port within the one-degree box (null when none)."""
     matched = pm.nearest_port(_history_reports(spark, folder), _ports(spark, folder))
     return matched.select(*NEAREST_COLUMNS)
 
 
 def nearest_port_wrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest port per history report with the box wrapping across longitude 180."""
     matched = pm.nearest_port(_history_reports(spark, folder), _ports(spark, folder), wrap=True)
     return matched.select(*NEAREST_COLUMNS)
 

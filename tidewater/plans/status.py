@@ -47,11 +47,13 @@ def _history_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status label found in the history with its marker colour."""
     statuses = _history_statuses(spark, folder)
     return statuses.select("navigationalStatus", st.status_color(F.col("navigationalStatus")).alias("color"))
 
 
 def status_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status label found in the history with its badge text and four-way category."""
     statuses = _history_statuses(spark, folder)
     s = F.col("navigationalStatus")
     return statuses.select("navigationalStatus", badge_label(s).alias("status_label"),

@@ -100,7 +100,7 @@ def messages_to_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_silver(spark, f"{run}/silver")
 
 
-def bronze_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+def snapshots_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Landed API responses to bronze: publish keyed messages to a topic folder, then ingest it as a stream.
 
     Publishing writes the messages of every successful response to the
@@ -108,7 +108,7 @@ def bronze_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     earliest record with its own checkpoint and appends each message,
     decoded to text and stamped with its ingest time, to bronze.
     """
-    run = run_dir(spark, "bronze-pipeline")
+    run = run_dir(spark, "snapshots-to-bronze")
     write_messages(encode_messages(snapshot_messages(spark, folder)), f"{run}/topic", TOPIC)
     stream = message_stream(spark, f"{run}/topic")
     jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoint"))

@@ -33,6 +33,7 @@ def latest_per_vessel_by_instant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
+    """The set of vessel numbers present in the history."""
     return _history(spark, folder).select("imo").distinct()
 
 
@@ -46,16 +47,19 @@ def vessel_history(spark: SparkSession, folder: str, imo: int | None = BUSY_VESS
 
 def exclude_position(spark: SparkSession, folder: str, lat0: float = SPOT_LATITUDE,
                      lon0: float = SPOT_LONGITUDE, eps: float = trail.SAME_SPOT_DEGREES) -> DataFrame:
+    """History reports that are not within a tiny tolerance of a given spot."""
     kept = trail.exclude_position(_history(spark, folder), lat0, lon0, eps)
     return kept.select("imo", "vesselName", "latitude", "longitude", "timeStamp")
 
 
 def trail_points(spark: SparkSession, folder: str) -> DataFrame:
+    """For the whole fleet, history points that are not at each vessel's current position."""
     points = trail.trail_points(_history(spark, folder))
     return points.select("imo", "vesselName", "latitude", "longitude", "navigationalStatus", "timeStamp")
 
 
 def trail_point_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per vessel and in total, with how many remain as trail points."""
     return trail.trail_point_counts(_history(spark, folder))
 
 
@@ -81,15 +85,18 @@ def vessel_trail(spark: SparkSession, folder: str, imo: int | None = None) -> Da
 
 
 def vessels_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The vessel list in locale-aware name order, with each vessel's place."""
     ordered = board.vessels_by_name(latest_rows(_history(spark, folder)))
     return ordered.select("imo", "vesselName", "list_position")
 
 
 def vessel_name_search(spark: SparkSession, folder: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """Vessels whose latest name contains the search text, ignoring case."""
     return board.name_search(latest_rows(_history(spark, folder)), text).select("imo", "vesselName")
 
 
 def fleet_board(spark: SparkSession, folder: str, search: str = "") -> DataFrame:
+    """The fleet list: each vessel's latest report with display fields, filtered by name, in list order."""
     return board.fleet_board(_history(spark, folder), search)
 
 
