@@ -115,3 +115,23 @@ def test_fleet_board_fields(spark):
     assert (n["status_label"], n["status_group"], n["heading"], n["time_text"], n["latitude_text"]) == (
         "N/A", "other", 0.0, "N/A", "N/A")
     assert (a["list_position"], n["list_position"]) == (1, 2)
+
+
+def test_port_calls_split_on_leaving_and_returning(spark):
+    from tidewater.operators.calls import port_calls
+
+    def r(imo, ts, port):
+        return silver_row(imo, ts=ts, port=port)
+
+    rows = [r(1, "2024-01-01T00:00:00Z", "A - X"), r(1, "2024-01-01T01:00:00Z", "A - X"),
+            r(1, "2024-01-01T02:00:00Z", None), r(1, "2024-01-01T03:00:00Z", "A - X"),
+            r(1, "2024-01-01T04:00:00Z", "B - Y"), r(1, "2024-01-01T05:00:00+02:00", "B - Y"),
+            r(1, None, "B - Y"), r(2, "2024-01-01T00:00:00Z", "A - X"), r(None, "2024-01-01T00:00:00Z", "A - X")]
+    got = sorted((c["imo"], c["current_port"], c["arrival_text"], c["departure_text"], c["reports"],
+                  c["first_report_index"]) for c in port_calls(spark.createDataFrame(rows, SILVER)).collect())
+    assert got == [
+        (1, "A - X", "2024-01-01T00:00:00Z", "2024-01-01T01:00:00Z", 2, 1),
+        (1, "A - X", "2024-01-01T03:00:00Z", "2024-01-01T03:00:00Z", 1, 4),
+        (1, "B - Y", "2024-01-01T05:00:00+02:00", "2024-01-01T04:00:00Z", 3, 5),
+        (2, "A - X", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z", 1, 1),
+    ]

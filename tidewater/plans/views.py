@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import board, trail
+from tidewater.operators import board, calls, trail
 from tidewater.operators.latest import latest_per_vessel as latest_rows
 from tidewater.operators.ordering import number_rows
 from tidewater.plans.silver import LATEST_ORDER_SQL
@@ -100,6 +100,11 @@ def fleet_board(spark: SparkSession, folder: str, search: str = "") -> DataFrame
     return board.fleet_board(_history(spark, folder), search)
 
 
+def port_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's visits to ports: runs of consecutive reports at one current port, with arrival and departure."""
+    return calls.port_calls(_history(spark, folder))
+
+
 LATEST_PER_VESSEL_SQL = f"""
 SELECT imo, vesselName, latitude, longitude, course, speed, navigationalStatus, timeStamp, ETA, destination,
        current_port
@@ -162,3 +167,28 @@ WITH latest AS ({LATEST_PER_VESSEL_SQL})
 SELECT imo, vesselName FROM latest
 WHERE contains(lower(coalesce(vesselName, '')), lower('{SEARCH_TEXT}'))
 """
+
+# Port calls by gaps and islands over each vessel's reports in time order.
+PORT_CALLS_SQL = f"""
+WITH r AS (
+  SELECT imo, timeStamp, current_port, {EVENT_TIME_SQL} AS event_time FROM position_history WHERE imo IS NOT NULL
+),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY imo ORDER BY event_time NULLS LAST, timeStamp NULLS LAST,
+                               current_port IS NULL, coalesce(current_port, '')) AS vp
+  FROM r
+),
+m AS (
+  SELECT *, vp - row_number() OVER (PARTITION BY imo, coalesce(current_port, ''), current_port IS NULL
+                                    ORDER BY vp) AS run
+  FROM n
+)
+SELECT imo, current_port,
+       arg_min(timeStamp, vp) FILTER (WHERE timeStamp IS NOT NULL) AS arrival_text,
+       arg_max(timeStamp, vp) FILTER (WHERE timeStamp IS NOT NULL) AS departure_text,
+       arg_min(event_time, vp) FILTER (WHERE event_time IS NOT NULL) AS arrival_time,
+       arg_max(event_time, vp) FILTER (WHERE event_time IS NOT NULL) AS departure_time,
+       count(*) AS reports, min(vp) AS first_report_index
+FROM m WHERE current_port IS NOT NULL
+GROUP BY imo, current_port, run
+"""
