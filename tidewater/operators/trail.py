@@ -61,18 +61,26 @@ def trail_points(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> DataFram
 
 
 def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> DataFrame:
-    """Points per vessel (null imo as its own group) and in total, with how many remain as trail points."""
+    """Points per vessel (null imo as its own group) and in total, with how many remain as trail points.
+
+    The per-vessel counts are a partial/final aggregate; the total row is
+    summed from that small table, so it exists even for an empty history.
+    """
     cur = current_positions(history)
     lat, lon = F.col("latitude"), F.col("longitude")
     flagged = history.select("imo", "latitude", "longitude").join(cur, on="imo", how="left")
     kept = (F.col("imo").isNotNull() & lat.isNotNull() & lon.isNotNull() & ~_at_current_spot(eps)).cast("long")
     counted = flagged.withColumn("_kept", F.coalesce(kept, F.lit(0)))
-    rolled = counted.rollup("imo").agg(
-        (F.grouping("imo") == 1).alias("is_total"),
-        F.count(F.lit(1)).alias("points"),
-        F.sum("_kept").alias("trail_points"),
+    per_vessel = materialize(
+        counted.groupBy("imo").agg(F.count(F.lit(1)).alias("points"), F.sum("_kept").alias("trail_points"))
+    )
+    total = per_vessel.agg(
+        F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
+        F.coalesce(F.sum("trail_points"), F.lit(0)).alias("trail_points"),
+    )
+    return per_vessel.select(F.lit(False).alias("is_total"), "imo", "points", "trail_points").unionByName(
+        total.select(F.lit(True).alias("is_total"), F.lit(None).cast("int").alias("imo"), "points", "trail_points")
     )
-    return rolled.select("is_total", "imo", "points", "trail_points")
 
 
 def newest_first(df: DataFrame, name: str = "point_index") -> DataFrame:

@@ -159,7 +159,7 @@ WITH {CURRENT_POSITIONS_SQL}
 SELECT false AS is_total, imo, count(*) AS points, sum(CAST(kept AS BIGINT)) AS trail_points
 FROM flagged GROUP BY imo
 UNION ALL
-SELECT true, NULL, count(*), sum(CAST(kept AS BIGINT)) FROM flagged
+SELECT true, NULL, count(*), coalesce(sum(CAST(kept AS BIGINT)), 0) FROM flagged
 """
 
 VESSEL_NAME_SEARCH_SQL = f"""
