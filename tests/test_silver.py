@@ -116,3 +116,29 @@ def test_latest_aggregates_before_the_shuffle(spark, small_folder):
 
     plan = plan_text(views.latest_per_vessel(spark, small_folder))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_shuffle_path_when_dimensions_are_too_large(spark, small_folder, monkeypatch):
+    """Beyond the broadcast bounds the joins shuffle, and the results stay the same."""
+    from tidewater import session
+    from tidewater.operators import ports as pm
+    from tidewater.plans.silver import dimensions
+    from tidewater.session import read_table
+
+    from helpers import assert_same_rows
+
+    locodes, ports = dimensions(spark, small_folder)
+    bronze = read_table(spark, small_folder, "bronze_reports").select("value")
+    want = enrich_reports(bronze, locodes, ports).collect()
+    monkeypatch.setattr(session, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(pm, "MAX_BROADCAST_PORTS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich_reports(bronze, locodes, ports)
+        plan = plan_text(shuffled)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert_same_rows(shuffled.collect(), want)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

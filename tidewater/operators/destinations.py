@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.destination import destination_codes
-from tidewater.session import bounded_broadcast
+from tidewater.session import bounded_broadcast, spread_null_key
 
 
 def with_destination_codes(df: DataFrame, text_col: str = "destinationFromAIS") -> DataFrame:
+    """Adds ``_dest_country`` and ``_dest_locode``; a text without both codes gets a never-matching locode
+    spread over the shuffle (see ``spread_null_key``)."""
     country, locode = destination_codes(F.col(text_col))
-    return df.withColumn("_dest_country", country).withColumn("_dest_locode", locode)
+    key = F.when(country.isNotNull(), locode)
+    return df.withColumn("_dest_country", country).withColumn(
+        "_dest_locode", spread_null_key(key, F.col(text_col), *[F.col(c) for c in df.columns[:3]], sentinel="\u0000")
+    )
 
 
 def resolve_destinations(df: DataFrame, locodes: DataFrame, text_col: str = "destinationFromAIS",

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import haversine_km, in_box
+from tidewater.session import spread_null_key
 
 PORT_FIELDS = ["port_latitude", "port_longitude", "city", "current_country"]
 PAIR_COLUMNS = ["imo", "latitude", "longitude", "timeStamp", *PORT_FIELDS]
@@ -99,7 +100,10 @@ def with_port_candidates(reports: DataFrame, ports_dim: DataFrame, degrees: floa
     ok = lat.isNotNull() & lon.isNotNull()
     if eligible is not None:
         ok = ok & F.coalesce(eligible, F.lit(False))
-    keyed = reports.withColumn("_cell_lat", F.when(ok, cell_lat)).withColumn("_cell_lon", F.when(ok, cell_lon))
+    # Reports that cannot match get sentinel cells spread over the shuffle, in
+    # case the cell table is too large to broadcast.
+    salted_lat = spread_null_key(F.when(ok, cell_lat), lat, lon, *[F.col(c) for c in reports.columns[:3]])
+    keyed = reports.withColumn("_cell_lat", salted_lat).withColumn("_cell_lon", F.when(ok, cell_lon))
     cells = _cells_side(ports_dim, degrees, wrap)
     joined = keyed.join(cells, on=["_cell_lat", "_cell_lon"], how="left")
     candidates = F.filter(

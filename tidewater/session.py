@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TABLE_SCHEMAS
@@ -47,6 +47,26 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
+NULL_KEY_BUCKETS = 1024
+
+
+def spread_null_key(key: Column, *salt: Column, sentinel: str | int = -(1 << 62)) -> Column:
+    """``key``, or a never-matching sentinel spread over buckets where it is null.
+
+    A left join on a key that is often null would send all those rows to one
+    shuffle partition. Giving them distinct sentinel values (a hash of
+    ``salt`` modulo ``NULL_KEY_BUCKETS``, below any real key for numbers and
+    prefixed with a NUL character for text) spreads them over the shuffle,
+    while the left join still finds no match and keeps each row once.
+    """
+    bucket = F.pmod(F.xxhash64(*salt), F.lit(NULL_KEY_BUCKETS))
+    if isinstance(sentinel, str):
+        filler = F.concat(F.lit(sentinel), bucket.cast("string"))
+    else:
+        filler = F.lit(sentinel) - bucket
+    return F.when(key.isNotNull(), key).otherwise(filler)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -80,13 +100,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the side is unexpectedly large; beyond the bound the join is left to the
     planner (shuffle join, with adaptive skew handling).
     """
+    if max_rows is None:
+        max_rows = DEFAULT_BROADCAST_ROWS
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df)
