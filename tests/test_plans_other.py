@@ -142,3 +142,10 @@ def test_ingest_timestamp_defaults_to_now(spark, odd_folder):
     stamped = publishing.ingest_timestamp(spark, odd_folder)
     assert stamped.select("createdAt").distinct().count() == 1
     assert stamped.where(F.col("createdAt").isNull()).count() == 0
+
+
+def test_snapshots_to_bronze_lands_every_published_message(spark, odd_folder):
+    landed = streams.snapshots_to_bronze(spark, odd_folder)
+    published = publishing.keyed_json_encode(spark, odd_folder)
+    assert_same_rows(landed.select("key", "value").collect(), decode_messages(published).collect())
+    assert landed.where(F.col("createdAt").isNull()).count() == 0
