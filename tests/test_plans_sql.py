@@ -8,7 +8,8 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows
 
-MODULES = ["destinations", "display", "exports", "ports", "publishing", "reports", "silver", "status", "views"]
+MODULES = ["destinations", "display", "exports", "ports", "publishing", "reports", "silver", "status", "streams",
+           "views"]
 
 # Jobs whose statement is shared with another job of the same result.
 SHARED = {
@@ -37,7 +38,7 @@ PAIRS = pairs()
 
 
 def test_most_jobs_have_a_statement():
-    assert len(PAIRS) >= 40
+    assert len(PAIRS) >= 48
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

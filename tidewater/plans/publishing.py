@@ -79,3 +79,20 @@ SELECT snapshot_id, CAST(element_index AS INTEGER) AS element_index, element FRO
 BRONZE_DECODE_SQL = """
 SELECT decode(key) AS key, decode(value) AS value FROM vessel_messages
 """
+
+KEYED_JSON_ENCODE_SQL = f"""
+WITH {PUBLISHABLE_ELEMENTS_SQL.replace("WHERE json_valid(body)", "WHERE http_status = 200 AND json_valid(body)")}
+SELECT snapshot_id, CAST(element_index AS INTEGER) AS element_index, encode(imo_text) AS key, encode(element) AS value
+FROM publishable
+"""
+
+SNAPSHOT_PUBLISH_SQL = f"""
+WITH {PUBLISHABLE_ELEMENTS_SQL.replace("WHERE json_valid(body)", "WHERE http_status = 200 AND json_valid(body)")}
+SELECT snapshot_id, CAST(element_index AS INTEGER) AS element_index, imo_text AS key, element AS value
+FROM publishable
+"""
+
+KEYED_MESSAGE_SINK_SQL = f"""
+WITH {PUBLISHABLE_ELEMENTS_SQL.replace("WHERE json_valid(body)", "WHERE http_status = 200 AND json_valid(body)")}
+SELECT encode(imo_text) AS key, encode(element) AS value FROM publishable
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.dimensions import locode_dimension
 from tidewater.operators.snapshots import encode_messages
 from tidewater.plans.publishing import TOPIC
-from tidewater.plans.silver import dimensions, snapshot_messages
+from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
+from tidewater.plans.reports import PARSED_BRONZE_SQL
+from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
 from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import read_table, run_dir, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
@@ -67,8 +69,10 @@ def stream_batch_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch enrichment with one replay-safe output folder per batch id."""
     run = run_dir(spark, "batch-enrich")
     locodes, ports = dimensions(spark, folder)
-    stream = bronze_stream(spark, table_path(folder, "bronze_reports"))
-    jobs.run_to_end(jobs.enrich_each_batch(stream, locodes, ports, f"{run}/batches", f"{run}/checkpoint"))
+    source = table_path(folder, "bronze_reports")
+    stream = bronze_stream(spark, source)
+    jobs.run_to_end(jobs.enrich_each_batch(stream, locodes, ports, f"{run}/batches", f"{run}/checkpoint",
+                                           spread_to=_spread_for(spark, source)))
     return spark.read.schema(SILVER_SCHEMA).parquet(f"{run}/batches").select(*SILVER_SCHEMA.fieldNames())
 
 
@@ -76,7 +80,8 @@ def stream_static_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Destination names for bronze read as a stream, joined to the static location list."""
     run = run_dir(spark, "destinations")
     locodes = locode_dimension(read_table(spark, folder, "locations"))
-    stream = jobs.resolve_destination_stream(bronze_stream(spark, table_path(folder, "bronze_reports")), locodes)
+    source = table_path(folder, "bronze_reports")
+    stream = jobs.resolve_destination_stream(bronze_stream(spark, source), locodes, _spread_for(spark, source))
     jobs.run_to_end(jobs.stream_to_table(stream, f"{run}/data", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/data").select("key", "destinationFromAIS", "destination_name")
 
@@ -92,11 +97,14 @@ def latest_per_vessel_stream(spark: SparkSession, folder: str) -> DataFrame:
 def messages_to_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Topic to bronze to silver as two chained streaming queries, each with its own checkpoint."""
     run = run_dir(spark, "system")
-    stream = message_stream(spark, table_path(folder, "vessel_messages"))
+    source = table_path(folder, "vessel_messages")
+    stream = message_stream(spark, source)
     jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoints/bronze"))
     locodes, ports = dimensions(spark, folder)
     bronze = bronze_stream(spark, f"{run}/bronze")
-    jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, f"{run}/silver", f"{run}/checkpoints/silver"))
+    # bronze written from a single-file topic has as few files as the topic had partitions
+    jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, f"{run}/silver", f"{run}/checkpoints/silver",
+                                          spread_to=_spread_for(spark, source)))
     return read_silver(spark, f"{run}/silver")
 
 
@@ -113,3 +121,41 @@ def snapshots_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     stream = message_stream(spark, f"{run}/topic")
     jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoint"))
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/bronze")
+
+
+MESSAGE_STREAM_SOURCE_SQL = "SELECT * FROM vessel_messages"
+
+BRONZE_STREAM_SINK_SQL = "SELECT key, value, createdAt FROM bronze_reports"
+
+MESSAGES_TO_SILVER_STREAM_SQL = f"""
+WITH raw_values AS (SELECT decode(key) AS key, decode(value) AS value FROM vessel_messages),
+{ENRICH_VALUES_SQL}
+SELECT * FROM silver
+"""
+
+STREAM_STATIC_LOOKUP_SQL = f"""
+WITH {PARSED_BRONZE_SQL},
+dim AS ({LOCODE_DIMENSION_SQL}),
+legs AS (
+  SELECT key, destinationFromAIS,
+         CASE WHEN strpos(destinationFromAIS, ' > ') > 0
+              THEN substr(destinationFromAIS, 1, strpos(destinationFromAIS, ' > ') - 1)
+              ELSE destinationFromAIS END AS first_leg
+  FROM parsed
+),
+tok AS (
+  SELECT *, string_split(first_leg, ' ')[1] AS country_token,
+         CASE WHEN len(string_split(first_leg, ' ')) >= 2 THEN string_split(first_leg, ' ')[2] END AS locode_token
+  FROM legs
+),
+coded AS (
+  SELECT *,
+    CASE WHEN locode_token IS NULL AND length(country_token) = 5 THEN substr(country_token, 1, 2)
+         ELSE country_token END AS d_country,
+    CASE WHEN locode_token IS NULL AND length(country_token) = 5 THEN substr(country_token, 3, 3)
+         ELSE locode_token END AS d_locode
+  FROM tok
+)
+SELECT c.key, c.destinationFromAIS, d.destination_name
+FROM coded c LEFT JOIN dim d ON d.country = c.d_country AND d.locode = c.d_locode
+"""

@@ -74,10 +74,13 @@ def enrich_to_silver(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame
 
 
 def enrich_each_batch(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame, out_path: str,
-                      checkpoint: str, trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
+                      checkpoint: str, trigger: dict | None = None, fmt: str = "parquet",
+                      spread_to: int | None = None) -> StreamingQuery:
     """Per micro-batch enrichment written to ``out_path/batch_id=N``, overwritten on replay."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if spread_to:
+            batch = batch.repartition(spread_to)
         enriched = enrich_reports(batch, locodes, ports_dim)
         enriched.write.format(fmt).mode("overwrite").save(f"{out_path}/batch_id={batch_id}")
 
@@ -89,8 +92,10 @@ def enrich_each_batch(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFram
     )
 
 
-def resolve_destination_stream(bronze: DataFrame, locodes: DataFrame) -> DataFrame:
+def resolve_destination_stream(bronze: DataFrame, locodes: DataFrame, spread_to: int | None = None) -> DataFrame:
     """Bronze rows with their parsed destination text and its place name (stream-static left join)."""
+    if spread_to:
+        bronze = bronze.repartition(spread_to)
     flat = flat_reports(bronze, keep=["key"])
     resolved = resolve_destinations(flat, locodes, "destinationFromAIS", "destination_name")
     return resolved.select("key", "destinationFromAIS", "destination_name")
