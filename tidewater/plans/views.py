@@ -192,3 +192,40 @@ SELECT imo, current_port,
 FROM m WHERE current_port IS NOT NULL
 GROUP BY imo, current_port, run
 """
+
+# List order: lower-cased latest name in the Unicode root collation ('en' in DuckDB), then imo.
+VESSELS_BY_NAME_SQL = f"""
+WITH latest AS ({LATEST_PER_VESSEL_SQL})
+SELECT imo, vesselName,
+       row_number() OVER (ORDER BY lower(coalesce(vesselName, '')) COLLATE en, imo NULLS LAST) AS list_position
+FROM latest
+"""
+
+FLEET_BOARD_SQL = f"""
+WITH latest AS ({LATEST_PER_VESSEL_SQL})
+SELECT imo, vesselName,
+       CASE WHEN contains(navigationalStatus, 'Under way') THEN '#059669'
+            WHEN navigationalStatus = 'At anchor' THEN '#eab308'
+            WHEN navigationalStatus = 'Moored' THEN '#ea580c'
+            WHEN navigationalStatus = 'Not under command' THEN '#7c3aed'
+            ELSE '#4b5563' END AS color,
+       CASE WHEN navigationalStatus IS NULL OR navigationalStatus = '' THEN 'N/A'
+            ELSE navigationalStatus END AS status_label,
+       CASE WHEN contains(navigationalStatus, 'Under way') THEN 'under_way'
+            WHEN navigationalStatus = 'At anchor' THEN 'at_anchor'
+            WHEN navigationalStatus = 'Moored' THEN 'moored'
+            ELSE 'other' END AS status_group,
+       CASE WHEN course IS NULL OR isnan(course) THEN 0.0 ELSE course END AS heading,
+       CASE WHEN timeStamp IS NULL OR timeStamp = '' THEN 'N/A' ELSE timeStamp END AS time_text,
+       CASE WHEN ETA IS NULL OR ETA = '' THEN 'N/A' ELSE ETA END AS eta_text,
+       CASE WHEN current_port IS NULL OR current_port = '' THEN 'N/A' ELSE current_port END AS port_text,
+       CASE WHEN destination IS NULL OR destination = '' THEN 'N/A' ELSE destination END AS destination_text,
+       CASE WHEN speed IS NULL OR isnan(speed) THEN 'N/A'
+            ELSE regexp_replace(CAST(speed AS VARCHAR), '\\.0$', '') || ' kts' END AS speed_text,
+       CASE WHEN course IS NULL OR isnan(course) THEN 'N/A'
+            ELSE regexp_replace(CAST(course AS VARCHAR), '\\.0$', '') || '°' END AS course_text,
+       CASE WHEN latitude IS NULL OR isnan(latitude) THEN 'N/A' ELSE printf('%.6f', latitude) END AS latitude_text,
+       CASE WHEN longitude IS NULL OR isnan(longitude) THEN 'N/A' ELSE printf('%.6f', longitude) END AS longitude_text,
+       row_number() OVER (ORDER BY lower(coalesce(vesselName, '')) COLLATE en, imo NULLS LAST) AS list_position
+FROM latest
+"""
