@@ -83,18 +83,29 @@ def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> Da
     )
 
 
-def newest_first(df: DataFrame, name: str = "point_index") -> DataFrame:
-    """Numbers each vessel's rows 1, 2, ... by report instant, newest first, rows without an instant last."""
+def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str] | None = None) -> DataFrame:
+    """Numbers each vessel's rows 1, 2, ... by report instant, newest first, rows without an instant last.
+
+    ``tie_break`` columns (ascending, nulls first) order rows with equal
+    instants; when they cover every output column the numbering is the same
+    on every run, since only identical rows remain tied.
+    """
     with_time = df.withColumn("event_time", event_time(F.col("timeStamp")))
-    return number_rows(with_time, [F.col("event_time").desc_nulls_last()], ["imo"], name)
+    order = [F.col("event_time").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break or []]]
+    return number_rows(with_time, order, ["imo"], name)
+
+
+TRAIL_COLUMNS = ["timeStamp", "latitude", "longitude", "navigationalStatus", "speed", "course"]
 
 
 def vessel_trail(history: DataFrame, imo: int | None = None, eps: float = SAME_SPOT_DEGREES) -> DataFrame:
     """Trail points of every vessel, or of one, numbered newest first.
 
     A single vessel is selected before anything else, so the filter reaches
-    the scan.
+    the scan. Points with equal instants are ordered by their time text,
+    position, status, speed and course.
     """
     if imo is not None:
         history = history.where(F.col("imo") == F.lit(imo))
-    return newest_first(trail_points(history, eps))
+    points = trail_points(history, eps).select("imo", *TRAIL_COLUMNS)
+    return newest_first(points, tie_break=TRAIL_COLUMNS)

@@ -10,6 +10,8 @@ from tidewater.functions.status import status_color
 from tidewater.operators.export import json_records
 from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.ordering import number_rows
+from tidewater.plans.status import STATUS_COLOR_CASE_SQL
+from tidewater.plans.views import LATEST_PER_VESSEL_SQL
 from tidewater.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from tidewater.session import run_dir, table_path
 from tidewater.sources.files import read_json_records, read_silver, write_json_records
@@ -36,12 +38,14 @@ def records_json_export(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_records_export(spark: SparkSession, folder: str) -> DataFrame:
     """The map view's two record sets, written as JSON lines and read back.
 
-    ``history``: every silver row numbered newest first by time text;
+    ``history``: every silver row numbered newest first by time text, rows
+    with equal text ordered by their other columns;
     ``latest``: the latest row per vessel. Both carry the status colour.
     """
     silver = read_silver(spark, table_path(folder, "position_history"))
     colored = silver.withColumn("color", status_color(F.col("navigationalStatus")))
-    history = number_rows(colored, [F.col("timeStamp").desc_nulls_last()]).select(
+    ties = [F.col(c).asc_nulls_first() for c in SILVER_COLUMNS if c != "timeStamp"]
+    history = number_rows(colored, [F.col("timeStamp").desc_nulls_last(), *ties]).select(
         F.lit("history").alias("set"), "position", *SILVER_COLUMNS, "color"
     )
     latest = latest_per_vessel(silver).select(
@@ -57,3 +61,15 @@ def dashboard_records_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SILVER_SNAPSHOT_SCAN_SQL = "SELECT * FROM position_history"
+
+_COLUMNS_SQL = ", ".join(SILVER_COLUMNS)
+_TIES_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SILVER_COLUMNS if c != "timeStamp")
+
+DASHBOARD_RECORDS_EXPORT_SQL = f"""
+WITH latest AS ({LATEST_PER_VESSEL_SQL})
+SELECT 'history' AS set, row_number() OVER (ORDER BY timeStamp DESC NULLS LAST, {_TIES_SQL}) AS position,
+       {_COLUMNS_SQL}, {STATUS_COLOR_CASE_SQL} AS color
+FROM position_history
+UNION ALL
+SELECT 'latest', NULL, {_COLUMNS_SQL}, {STATUS_COLOR_CASE_SQL} FROM latest
+"""

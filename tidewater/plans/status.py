@@ -79,13 +79,15 @@ SELECT DISTINCT navigationalStatus AS status_code, l.label,
 FROM parsed LEFT JOIN labels l ON l.code = parsed.navigationalStatus
 """
 
-STATUS_COLOR_SQL = """
-SELECT navigationalStatus,
-       CASE WHEN contains(navigationalStatus, 'Under way') THEN '#059669'
+# Marker colour of a status label, first matching rule wins.
+STATUS_COLOR_CASE_SQL = """CASE WHEN contains(navigationalStatus, 'Under way') THEN '#059669'
             WHEN navigationalStatus = 'At anchor' THEN '#eab308'
             WHEN navigationalStatus = 'Moored' THEN '#ea580c'
             WHEN navigationalStatus = 'Not under command' THEN '#7c3aed'
-            ELSE '#4b5563' END AS color
+            ELSE '#4b5563' END"""
+
+STATUS_COLOR_SQL = f"""
+SELECT navigationalStatus, {STATUS_COLOR_CASE_SQL} AS color
 FROM (SELECT DISTINCT navigationalStatus FROM position_history)
 """
 

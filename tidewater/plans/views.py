@@ -64,16 +64,23 @@ def trail_point_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole history numbered newest first by time text, rows without a time last."""
-    history = _history(spark, folder).select("imo", "vesselName", "latitude", "longitude", "timeStamp")
-    numbered = number_rows(history, [F.col("timeStamp").desc_nulls_last()])
+    """The whole history numbered newest first by time text, rows without a time last.
+
+    Rows with equal text are ordered by their other columns, so only
+    identical rows remain tied and the numbering is the same on every run.
+    """
+    cols = ["imo", "vesselName", "latitude", "longitude"]
+    history = _history(spark, folder).select(*cols, "timeStamp")
+    ties = [F.col(c).asc_nulls_first() for c in cols]
+    numbered = number_rows(history, [F.col("timeStamp").desc_nulls_last(), *ties])
     return numbered.select("position", "imo", "vesselName", "latitude", "longitude", "timeStamp")
 
 
 def trail_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's reports numbered newest first by instant."""
     history = _history(spark, folder).where(F.col("imo").isNotNull())
-    numbered = trail.newest_first(history.select("imo", "timeStamp", "latitude", "longitude"))
+    numbered = trail.newest_first(history.select("imo", "timeStamp", "latitude", "longitude"),
+                                  tie_break=["timeStamp", "latitude", "longitude"])
     return numbered.select("imo", "point_index", "timeStamp", "event_time", "latitude", "longitude")
 
 
@@ -229,3 +236,32 @@ SELECT imo, vesselName,
        row_number() OVER (ORDER BY lower(coalesce(vesselName, '')) COLLATE en, imo NULLS LAST) AS list_position
 FROM latest
 """
+
+HISTORY_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY timeStamp DESC NULLS LAST, imo ASC NULLS FIRST, vesselName ASC NULLS FIRST,
+                          latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS position,
+       imo, vesselName, latitude, longitude, timeStamp
+FROM position_history
+"""
+
+TRAIL_NEWEST_FIRST_SQL = f"""
+SELECT imo, row_number() OVER (PARTITION BY imo ORDER BY event_time DESC NULLS LAST, timeStamp ASC NULLS FIRST,
+                               latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS point_index,
+       timeStamp, event_time, latitude, longitude
+FROM (SELECT imo, timeStamp, latitude, longitude, {EVENT_TIME_SQL} AS event_time
+      FROM position_history WHERE imo IS NOT NULL)
+"""
+
+VESSEL_TRAIL_SQL = f"""
+WITH {CURRENT_POSITIONS_SQL},
+points AS (
+  SELECT imo, timeStamp, latitude, longitude, navigationalStatus, speed, course, {EVENT_TIME_SQL} AS event_time
+  FROM flagged WHERE kept
+)
+SELECT imo, row_number() OVER (PARTITION BY imo ORDER BY event_time DESC NULLS LAST, timeStamp ASC NULLS FIRST,
+                               latitude ASC NULLS FIRST, longitude ASC NULLS FIRST,
+                               navigationalStatus ASC NULLS FIRST, speed ASC NULLS FIRST,
+                               course ASC NULLS FIRST) AS point_index,
+       latitude, longitude, timeStamp, navigationalStatus, speed, course
+FROM points
+"""
