@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 
 from tidewater.session import bounded_broadcast, materialize
 
+MAX_BROADCAST_OFFSETS = 5_000_000
+
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
-                name: str = "position") -> DataFrame:
+                name: str = "position", max_groups: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each ``partition_by`` group in ``order_by`` order.
 
     Rows equal on every sort key take their positions in any order. Null
-    group keys form one group.
+    group keys form one group. The offset table has at most one row per
+    partition plus one per group; it is broadcast without a count when that
+    bound is known to be small (no groups, or ``max_groups`` given by a
+    caller that has counted them), and behind a bounded count otherwise.
     """
     keys = [F.col(k).asc_nulls_last() for k in partition_by] + list(order_by)
     ordered = materialize(df.orderBy(*keys).withColumn("_row_id", F.monotonically_increasing_id()))
@@ -41,9 +46,13 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     cond = F.col("_part") == F.col("_opart")
     for i, k in enumerate(partition_by):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_g{i}"))
-    numbered = ordered.withColumn("_part", part).join(
-        bounded_broadcast(offsets.withColumnRenamed("_part", "_opart")), on=cond, how="inner"
-    )
+    offsets = offsets.withColumnRenamed("_part", "_opart")
+    known = 0 if not partition_by else max_groups
+    if known is not None and known + ordered.rdd.getNumPartitions() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    else:
+        offsets = bounded_broadcast(offsets, MAX_BROADCAST_OFFSETS)
+    numbered = ordered.withColumn("_part", part).join(offsets, on=cond, how="inner")
     position = F.col("_offset") + F.col("_row_id") - F.col("_first") + 1
     drop = ["_row_id", "_part", "_opart", "_first", "_offset", *[f"_g{i}" for i in range(len(partition_by))]]
     return numbered.withColumn(name, position).drop(*drop)

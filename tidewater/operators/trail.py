@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.instants import event_time
 from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.ordering import number_rows
-from tidewater.session import bounded_broadcast, materialize
+from tidewater.session import materialize
 
 SAME_SPOT_DEGREES = 0.00001
 MAX_BROADCAST_VESSELS = 5_000_000
@@ -21,18 +21,19 @@ def exclude_position(df: DataFrame, lat0: float, lon0: float, eps: float = SAME_
     return df.where(lat.isNotNull() & lon.isNotNull() & ~same)
 
 
-def current_positions(history: DataFrame) -> DataFrame:
-    """``imo, _cur_lat, _cur_lon`` of each vessel's latest report, ready to join.
+def current_positions(history: DataFrame) -> tuple[DataFrame, int]:
+    """``imo, _cur_lat, _cur_lon`` of each vessel's latest report, ready to join, and the vessel count.
 
     The table has one row per vessel. It is checkpointed to the shared folder
-    and broadcast only when a bounded count proves it small, so the history
+    and broadcast only when its count is within the bound, so the history
     side of the join is not shuffled.
     """
     latest = latest_per_vessel(history.where(F.col("imo").isNotNull()))
     cur = materialize(
         latest.select("imo", F.col("latitude").alias("_cur_lat"), F.col("longitude").alias("_cur_lon"))
     )
-    return bounded_broadcast(cur, MAX_BROADCAST_VESSELS)
+    n = cur.count()
+    return (F.broadcast(cur) if n <= MAX_BROADCAST_VESSELS else cur), n
 
 
 def _at_current_spot(eps: float):
@@ -53,11 +54,15 @@ def trail_points(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> DataFram
     position lacks a coordinate, no point of that vessel is excluded. Earlier
     visits to the current spot are excluded too.
     """
-    cur = current_positions(history)
+    return _trail_points(history, eps)[0]
+
+
+def _trail_points(history: DataFrame, eps: float) -> tuple[DataFrame, int]:
+    cur, vessels = current_positions(history)
     lat, lon = F.col("latitude"), F.col("longitude")
     points = history.where(F.col("imo").isNotNull() & lat.isNotNull() & lon.isNotNull())
     joined = points.join(cur, on="imo", how="inner")
-    return joined.where(~_at_current_spot(eps)).drop("_cur_lat", "_cur_lon")
+    return joined.where(~_at_current_spot(eps)).drop("_cur_lat", "_cur_lon"), vessels
 
 
 def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> DataFrame:
@@ -66,7 +71,7 @@ def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> Da
     The per-vessel counts are a partial/final aggregate; the total row is
     summed from that small table, so it exists even for an empty history.
     """
-    cur = current_positions(history)
+    cur, _ = current_positions(history)
     lat, lon = F.col("latitude"), F.col("longitude")
     flagged = history.select("imo", "latitude", "longitude").join(cur, on="imo", how="left")
     kept = (F.col("imo").isNotNull() & lat.isNotNull() & lon.isNotNull() & ~_at_current_spot(eps)).cast("long")
@@ -83,7 +88,8 @@ def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> Da
     )
 
 
-def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str] | None = None) -> DataFrame:
+def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str] | None = None,
+                 max_vessels: int | None = None) -> DataFrame:
     """Numbers each vessel's rows 1, 2, ... by report instant, newest first, rows without an instant last.
 
     ``tie_break`` columns (ascending, nulls first) order rows with equal
@@ -92,7 +98,7 @@ def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str]
     """
     with_time = df.withColumn("event_time", event_time(F.col("timeStamp")))
     order = [F.col("event_time").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break or []]]
-    return number_rows(with_time, order, ["imo"], name)
+    return number_rows(with_time, order, ["imo"], name, max_groups=max_vessels)
 
 
 TRAIL_COLUMNS = ["timeStamp", "latitude", "longitude", "navigationalStatus", "speed", "course"]
@@ -107,5 +113,5 @@ def vessel_trail(history: DataFrame, imo: int | None = None, eps: float = SAME_S
     """
     if imo is not None:
         history = history.where(F.col("imo") == F.lit(imo))
-    points = trail_points(history, eps).select("imo", *TRAIL_COLUMNS)
-    return newest_first(points, tie_break=TRAIL_COLUMNS)
+    points, vessels = _trail_points(history, eps)
+    return newest_first(points.select("imo", *TRAIL_COLUMNS), tie_break=TRAIL_COLUMNS, max_vessels=vessels)
