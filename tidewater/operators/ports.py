@@ -146,10 +146,12 @@ def nearest_port(reports: DataFrame, ports_dim: DataFrame, degrees: float = 1.0,
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     with_c = with_port_candidates(reports, ports_dim, degrees, wrap, eligible)
-    best = F.array_min(F.transform(F.col("_candidates"), lambda p: _ranked(lat, lon, p)))
     cols = [c for c in with_c.columns if c != "_candidates"]
-    return with_c.select(
-        *cols, *[best[c].alias(c) for c in PORT_FIELDS], best["distance_km"].alias("distance_km")
+    # The choice is its own column: fields read from it below do not re-run the lambdas.
+    best = F.array_min(F.transform(F.col("_candidates"), lambda p: _ranked(lat, lon, p)))
+    chosen = with_c.select(*cols, best.alias("_best"))
+    return chosen.select(
+        *cols, *[F.col(f"_best.{c}").alias(c) for c in PORT_FIELDS], F.col("_best.distance_km").alias("distance_km")
     )
 
 
