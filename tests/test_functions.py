@@ -173,3 +173,17 @@ def test_missing_as_na_and_port_label(spark):
     assert na == ["N/A", "N/A", "  ", "t"]
     labels = [r[0] for r in df.select(display.port_label(F.col("city"), F.col("country"))).collect()]
     assert labels == ["", " - X", "A", ""]
+
+
+def test_spread_null_key_keeps_keys_and_spreads_nulls(spark):
+    from tidewater.session import NULL_KEY_BUCKETS, spread_null_key
+
+    rows = [(i, None if i % 2 else i) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k long")
+    got = df.select("id", "k", spread_null_key(F.col("k"), F.col("id")).alias("s")).collect()
+    assert all(r["s"] == r["k"] for r in got if r["k"] is not None)
+    fillers = {r["s"] for r in got if r["k"] is None}
+    assert len(fillers) > 50 and all(-(1 << 62) - NULL_KEY_BUCKETS < f <= -(1 << 62) for f in fillers)
+    text = spark.createDataFrame([("a",), (None,)], "t string").select(
+        spread_null_key(F.col("t"), F.lit(1), sentinel="\u0000").alias("s")).collect()
+    assert text[0]["s"] == "a" and text[1]["s"].startswith("\u0000")
