@@ -9,6 +9,7 @@ def snapshots(spark, bodies):
 
 
 def test_explode_only_json_arrays(spark):
+    # made-up response bodies: arrays, an empty array, an error object, an HTML error page, no body
     bodies = [
         '[{"imo": 1}, {"imo": 1}, {"x": 2}]',
         "[]",
@@ -23,6 +24,7 @@ def test_explode_only_json_arrays(spark):
 
 
 def test_explode_keeps_non_finite_numbers_and_nan_strings(spark):
+    # made-up element with non-finite number tokens and look-alike text
     body = '[{"imo": 1, "position": {"course": NaN, "speed": "NaN"}, "d": -Infinity, "n": "a: NaN, b"}]'
     element = explode_snapshots(snapshots(spark, [body])).first()["element"]
     assert '"course":NaN' in element and '"speed":"NaN"' in element and '"d":-Infinity' in element
