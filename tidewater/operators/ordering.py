@@ -8,6 +8,10 @@ plus the number of rows of the same group in earlier partitions, taken from a
 small table of per-partition counts (at most one row per partition and group
 boundary). The sorted rows are checkpointed once to the shared folder, so the
 numbering and the counts read the same rows even if tasks are retried.
+
+The range partitioning has at least as many partitions as the input has
+splits, so each sorted partition stays about one input split in size however
+large the table is (a fixed ``spark.sql.shuffle.partitions`` would not).
 """
 
 from __future__ import annotations
@@ -33,7 +37,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     caller that has counted them), and behind a bounded count otherwise.
     """
     keys = [F.col(k).asc_nulls_last() for k in partition_by] + list(order_by)
-    ordered = materialize(df.orderBy(*keys).withColumn("_row_id", F.monotonically_increasing_id()))
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ordered = materialize(ranged.withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), 33)
     group_keys = [F.col(k).alias(f"_g{i}") for i, k in enumerate(partition_by)]
     counts = ordered.groupBy(part.alias("_part"), *group_keys).agg(

@@ -99,12 +99,14 @@ def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "par
 
     Messages are range-partitioned and sorted by snapshot and element, so
     each writer task emits whole snapshots in order and a later snapshot is
-    never written ahead of an earlier one by the same task. With
+    never written ahead of an earlier one by the same task. The range has at
+    least as many partitions as the input, so writer tasks stay small. With
     ``fmt='kafka'`` the rows go to the named topic (``target`` is then the
     bootstrap servers); otherwise ``target`` is a folder holding the topic's
     key and value columns.
     """
-    ordered = messages.repartitionByRange("snapshot_id").sortWithinPartitions("snapshot_id", "element_index")
+    parts = max(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), messages.rdd.getNumPartitions())
+    ordered = messages.repartitionByRange(parts, "snapshot_id").sortWithinPartitions("snapshot_id", "element_index")
     out = ordered.select("key", "value")
     options = dict(options or {})
     if fmt == "kafka":
