@@ -14,7 +14,7 @@ def _known(value):
     return F.when(value.isNotNull(), F.col("_vessel_pos"))
 
 
-def port_calls(history: DataFrame) -> DataFrame:
+def port_calls(history: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per call: a maximal run of a vessel's reports, in time order, sharing one current port.
 
     Reports are ordered per vessel by the instant of their time text (rows
@@ -38,8 +38,9 @@ def port_calls(history: DataFrame) -> DataFrame:
     )
     order = [F.col("event_time").asc_nulls_last(), F.col("timeStamp").asc_nulls_last(), F.col("_no_port"),
              F.col("_port")]
-    by_vessel = number_rows(reports, order, ["imo"], "_vessel_pos")
-    by_port = number_rows(by_vessel, order + [F.col("_vessel_pos")], ["imo", "_port", "_no_port"], "_port_pos")
+    by_vessel = number_rows(reports, order, ["imo"], "_vessel_pos", partitions=partitions)
+    by_port = number_rows(by_vessel, order + [F.col("_vessel_pos")], ["imo", "_port", "_no_port"], "_port_pos",
+                          partitions=partitions)
     runs = by_port.where(~F.col("_no_port")).withColumn("_run", F.col("_vessel_pos") - F.col("_port_pos"))
     calls = runs.groupBy("imo", F.col("_port").alias("current_port"), "_run").agg(
         F.min("_vessel_pos").alias("_first"),

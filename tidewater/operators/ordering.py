@@ -9,9 +9,10 @@ small table of per-partition counts (at most one row per partition and group
 boundary). The sorted rows are checkpointed once to the shared folder, so the
 numbering and the counts read the same rows even if tasks are retried.
 
-The range partitioning has at least as many partitions as the input has
-splits, so each sorted partition stays about one input split in size however
-large the table is (a fixed ``spark.sql.shuffle.partitions`` would not).
+Given the input's split count, the range partitioning uses at least that
+many partitions, so each sorted partition stays about one input split in
+size however large the table is (a fixed ``spark.sql.shuffle.partitions``
+would not).
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import bounded_broadcast, materialize
+from tidewater.session import bounded_broadcast, materialize, scan_partitions
 
 MAX_BROADCAST_OFFSETS = 5_000_000
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
-                name: str = "position", max_groups: int | None = None) -> DataFrame:
+                name: str = "position", max_groups: int | None = None, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each ``partition_by`` group in ``order_by`` order.
 
     Rows equal on every sort key take their positions in any order. Null
@@ -35,9 +36,11 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     partition plus one per group; it is broadcast without a count when that
     bound is known to be small (no groups, or ``max_groups`` given by a
     caller that has counted them), and behind a bounded count otherwise.
+    ``partitions`` is the input's split count when the caller knows it; the
+    range partitioning uses at least that many partitions.
     """
     keys = [F.col(k).asc_nulls_last() for k in partition_by] + list(order_by)
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     ordered = materialize(ranged.withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), 33)
@@ -54,7 +57,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
         cond = cond & F.col(k).eqNullSafe(F.col(f"_g{i}"))
     offsets = offsets.withColumnRenamed("_part", "_opart")
     known = 0 if not partition_by else max_groups
-    if known is not None and known + ordered.rdd.getNumPartitions() <= MAX_BROADCAST_OFFSETS:
+    if known is not None and known + scan_partitions(ordered) <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
     else:
         offsets = bounded_broadcast(offsets, MAX_BROADCAST_OFFSETS)

@@ -89,7 +89,7 @@ def trail_point_counts(history: DataFrame, eps: float = SAME_SPOT_DEGREES) -> Da
 
 
 def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str] | None = None,
-                 max_vessels: int | None = None) -> DataFrame:
+                 max_vessels: int | None = None, partitions: int | None = None) -> DataFrame:
     """Numbers each vessel's rows 1, 2, ... by report instant, newest first, rows without an instant last.
 
     ``tie_break`` columns (ascending, nulls first) order rows with equal
@@ -98,13 +98,14 @@ def newest_first(df: DataFrame, name: str = "point_index", tie_break: list[str]
     """
     with_time = df.withColumn("event_time", event_time(F.col("timeStamp")))
     order = [F.col("event_time").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break or []]]
-    return number_rows(with_time, order, ["imo"], name, max_groups=max_vessels)
+    return number_rows(with_time, order, ["imo"], name, max_groups=max_vessels, partitions=partitions)
 
 
 TRAIL_COLUMNS = ["timeStamp", "latitude", "longitude", "navigationalStatus", "speed", "course"]
 
 
-def vessel_trail(history: DataFrame, imo: int | None = None, eps: float = SAME_SPOT_DEGREES) -> DataFrame:
+def vessel_trail(history: DataFrame, imo: int | None = None, eps: float = SAME_SPOT_DEGREES,
+                 partitions: int | None = None) -> DataFrame:
     """Trail points of every vessel, or of one, numbered newest first.
 
     A single vessel is selected before anything else, so the filter reaches
@@ -114,4 +115,5 @@ def vessel_trail(history: DataFrame, imo: int | None = None, eps: float = SAME_S
     if imo is not None:
         history = history.where(F.col("imo") == F.lit(imo))
     points, vessels = _trail_points(history, eps)
-    return newest_first(points.select("imo", *TRAIL_COLUMNS), tie_break=TRAIL_COLUMNS, max_vessels=vessels)
+    return newest_first(points.select("imo", *TRAIL_COLUMNS), tie_break=TRAIL_COLUMNS, max_vessels=vessels,
+                        partitions=partitions)

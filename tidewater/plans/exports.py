@@ -13,7 +13,7 @@ from tidewater.operators.ordering import number_rows
 from tidewater.plans.status import STATUS_COLOR_CASE_SQL
 from tidewater.plans.views import LATEST_PER_VESSEL_SQL
 from tidewater.schemas import SILVER_COLUMNS, SILVER_SCHEMA
-from tidewater.session import run_dir, table_path
+from tidewater.session import run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_json_records, read_silver, write_json_records
 
 DASHBOARD_SCHEMA = T.StructType(
@@ -45,7 +45,8 @@ def dashboard_records_export(spark: SparkSession, folder: str) -> DataFrame:
     silver = read_silver(spark, table_path(folder, "position_history"))
     colored = silver.withColumn("color", status_color(F.col("navigationalStatus")))
     ties = [F.col(c).asc_nulls_first() for c in SILVER_COLUMNS if c != "timeStamp"]
-    history = number_rows(colored, [F.col("timeStamp").desc_nulls_last(), *ties]).select(
+    history = number_rows(colored, [F.col("timeStamp").desc_nulls_last(), *ties],
+                          partitions=scan_partitions(silver)).select(
         F.lit("history").alias("set"), "position", *SILVER_COLUMNS, "color"
     )
     latest = latest_per_vessel(silver).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.messages import decode_messages, stamp_ingest
 from tidewater.operators.snapshots import encode_messages, explode_snapshots, message_columns, publishable
 from tidewater.plans.silver import PUBLISHABLE_ELEMENTS_SQL, snapshot_messages
-from tidewater.session import read_table, run_dir, spread
+from tidewater.session import read_table, run_dir, scan_partitions, spread
 from tidewater.sources.files import read_messages, write_messages
 
 TOPIC = "fleet-positions"
@@ -21,6 +21,10 @@ def _successful_elements(spark: SparkSession, folder: str) -> DataFrame:
     return explode_snapshots(snapshots)
 
 
+def _snapshot_splits(spark: SparkSession, folder: str) -> int:
+    return scan_partitions(read_table(spark, folder, "api_snapshots"))
+
+
 def snapshot_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every landed response that is a JSON array, all statuses."""
     return explode_snapshots(spread(read_table(spark, folder, "api_snapshots")))
@@ -42,14 +46,16 @@ def snapshot_publish(spark: SparkSession, folder: str, target: str | None = None
     Returns the published messages with text key and value.
     """
     messages = snapshot_messages(spark, folder)
-    write_messages(encode_messages(messages), target or run_dir(spark, "topic"), TOPIC)
+    write_messages(encode_messages(messages), target or run_dir(spark, "topic"), TOPIC,
+                   partitions=_snapshot_splits(spark, folder))
     return messages
 
 
 def keyed_message_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the keyed messages to a topic-shaped folder and reads them back unchanged."""
     target = run_dir(spark, "topic")
-    write_messages(encode_messages(snapshot_messages(spark, folder)), target, TOPIC)
+    write_messages(encode_messages(snapshot_messages(spark, folder)), target, TOPIC,
+                   partitions=_snapshot_splits(spark, folder))
     return read_messages(spark, target, TOPIC)
 
 

@@ -17,7 +17,7 @@ from tidewater.plans.publishing import TOPIC
 from tidewater.plans.reports import PARSED_BRONZE_SQL
 from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
 from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
-from tidewater.session import read_table, run_dir, table_path
+from tidewater.session import read_table, run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
 from tidewater.streaming.sources import bronze_stream, is_single_file, message_stream, table_stream
@@ -117,7 +117,8 @@ def snapshots_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     decoded to text and stamped with its ingest time, to bronze.
     """
     run = run_dir(spark, "snapshots-to-bronze")
-    write_messages(encode_messages(snapshot_messages(spark, folder)), f"{run}/topic", TOPIC)
+    splits = scan_partitions(read_table(spark, folder, "api_snapshots"))
+    write_messages(encode_messages(snapshot_messages(spark, folder)), f"{run}/topic", TOPIC, partitions=splits)
     stream = message_stream(spark, f"{run}/topic")
     jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoint"))
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/bronze")

@@ -9,7 +9,7 @@ from tidewater.operators import board, calls, trail
 from tidewater.operators.latest import latest_per_vessel as latest_rows
 from tidewater.operators.ordering import number_rows
 from tidewater.plans.silver import LATEST_ORDER_SQL
-from tidewater.session import read_table
+from tidewater.session import read_table, scan_partitions
 
 # Example parameters: a busy vessel, a search text and a spot visited twice.
 BUSY_VESSEL = 9314575
@@ -72,7 +72,8 @@ def history_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["imo", "vesselName", "latitude", "longitude"]
     history = _history(spark, folder).select(*cols, "timeStamp")
     ties = [F.col(c).asc_nulls_first() for c in cols]
-    numbered = number_rows(history, [F.col("timeStamp").desc_nulls_last(), *ties])
+    numbered = number_rows(history, [F.col("timeStamp").desc_nulls_last(), *ties],
+                           partitions=scan_partitions(history))
     return numbered.select("position", "imo", "vesselName", "latitude", "longitude", "timeStamp")
 
 
@@ -80,13 +81,15 @@ def trail_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's reports numbered newest first by instant."""
     history = _history(spark, folder).where(F.col("imo").isNotNull())
     numbered = trail.newest_first(history.select("imo", "timeStamp", "latitude", "longitude"),
-                                  tie_break=["timeStamp", "latitude", "longitude"])
+                                  tie_break=["timeStamp", "latitude", "longitude"],
+                                  partitions=scan_partitions(history))
     return numbered.select("imo", "point_index", "timeStamp", "event_time", "latitude", "longitude")
 
 
 def vessel_trail(spark: SparkSession, folder: str, imo: int | None = None) -> DataFrame:
     """Trail points of every vessel (or of one), newest first."""
-    points = trail.vessel_trail(_history(spark, folder), imo)
+    history = _history(spark, folder)
+    points = trail.vessel_trail(history, imo, partitions=scan_partitions(history))
     return points.select("imo", "point_index", "latitude", "longitude", "timeStamp", "navigationalStatus",
                          "speed", "course")
 
@@ -109,7 +112,8 @@ def fleet_board(spark: SparkSession, folder: str, search: str = "") -> DataFrame
 
 def port_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's visits to ports: runs of consecutive reports at one current port, with arrival and departure."""
-    return calls.port_calls(_history(spark, folder))
+    history = _history(spark, folder)
+    return calls.port_calls(history, partitions=scan_partitions(history))
 
 
 LATEST_PER_VESSEL_SQL = f"""

@@ -30,18 +30,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
+    """Round-robin ``df`` (a table scan) over the cluster's cores when it has fewer partitions.
 
     A small table stored as one or two row groups scans in one or two tasks,
     which leaves CPU-heavy parsing on a few cores. Large inputs already have
     more partitions than cores and are returned as they are, with no shuffle.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if scan_partitions(df) < target:
         return df.repartition(target)
     return df
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Partition count of a plain table scan (file splits), without running anything.
+
+    Only for scans and narrow transformations of them: on a plan with
+    exchanges, adaptive execution would run the upstream stages to answer.
+    """
+    return df.rdd.getNumPartitions()
+
+
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``read_table`` followed by ``spread``."""
     return spread(read_table(spark, folder, name))

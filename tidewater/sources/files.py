@@ -94,18 +94,19 @@ def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> None:
+                   options: dict[str, str] | None = None, partitions: int | None = None) -> None:
     """Publishes keyed messages (``key``, ``value`` as bytes) to one topic.
 
     Messages are range-partitioned and sorted by snapshot and element, so
     each writer task emits whole snapshots in order and a later snapshot is
-    never written ahead of an earlier one by the same task. The range has at
-    least as many partitions as the input, so writer tasks stay small. With
+    never written ahead of an earlier one by the same task. ``partitions``
+    (the input's split count, when known) sets a floor on the number of
+    writer tasks, so they stay small for large inputs. With
     ``fmt='kafka'`` the rows go to the named topic (``target`` is then the
     bootstrap servers); otherwise ``target`` is a folder holding the topic's
     key and value columns.
     """
-    parts = max(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), messages.rdd.getNumPartitions())
+    parts = max(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
     ordered = messages.repartitionByRange(parts, "snapshot_id").sortWithinPartitions("snapshot_id", "element_index")
     out = ordered.select("key", "value")
     options = dict(options or {})
