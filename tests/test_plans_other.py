@@ -149,3 +149,18 @@ def test_snapshots_to_bronze_lands_every_published_message(spark, odd_folder):
     published = publishing.keyed_json_encode(spark, odd_folder)
     assert_same_rows(landed.select("key", "value").collect(), decode_messages(published).collect())
     assert landed.where(F.col("createdAt").isNull()).count() == 0
+
+
+def test_silver_jobs_write_to_a_given_table(spark, small_folder, scratch):
+    import os
+
+    target = f"{scratch}/silver-table"
+    first = silver.bronze_silver_enrich(spark, small_folder, target=target).collect()
+    files = sorted(os.listdir(target))
+    again = silver.bronze_silver_enrich(spark, small_folder, target=target).collect()
+    assert sorted(os.listdir(target)) == files
+    assert_same_rows(first, again)
+    compat = f"{scratch}/compat-table"
+    one = silver.bronze_silver_enrich_compat(spark, small_folder, target=compat).count()
+    two = silver.bronze_silver_enrich_compat(spark, small_folder, target=compat).count()
+    assert two == 2 * one

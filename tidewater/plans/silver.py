@@ -34,17 +34,25 @@ def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: st
     return read_silver(spark, target)
 
 
-def bronze_silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver from raw bronze: parse, decode status, resolve destination, nearest port per report."""
+def bronze_silver_enrich(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Silver from raw bronze: parse, decode status, resolve destination, nearest port per report.
+
+    Written to ``target`` (a fresh folder under the work folder by default);
+    a rerun over the same bronze leaves a complete table there unchanged.
+    """
     bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
-    return build_silver(spark, folder, bronze, run_dir(spark, "silver"))
+    return build_silver(spark, folder, bronze, target or run_dir(spark, "silver"))
 
 
-def bronze_silver_enrich_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver under the compatibility rule with all of bronze as one batch, appended to a new table."""
+def bronze_silver_enrich_compat(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Silver under the compatibility rule with all of bronze as one batch, appended to ``target``.
+
+    By default ``target`` is a new table under the work folder; an existing
+    table given as ``target`` keeps its rows and gains this batch.
+    """
     bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     locodes, ports = dimensions(spark, folder)
-    target = run_dir(spark, "silver-compat")
+    target = target or run_dir(spark, "silver-compat")
     append_silver(enrich_batch_compat(bronze, locodes, ports), target)
     return read_silver(spark, target)
 
@@ -62,10 +70,10 @@ def snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
     return message_columns(publishable(explode_snapshots(snapshots)))
 
 
-def snapshot_silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_silver_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Silver straight from landed API responses, as if every published message had passed through bronze."""
     messages = snapshot_messages(spark, folder).select("value")
-    return build_silver(spark, folder, messages, run_dir(spark, "silver-backfill"))
+    return build_silver(spark, folder, messages, target or run_dir(spark, "silver-backfill"))
 
 
 # DuckDB statement of the documented enrichment of a ``raw_values`` relation:
