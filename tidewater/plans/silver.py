@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.dimensions import locode_dimension, port_dimension
-from tidewater.operators.latest import latest_per_vessel
+from tidewater.operators.reports import decode_status, flat_reports
 from tidewater.operators.silver import enrich_batch_compat, enrich_reports
 from tidewater.operators.snapshots import explode_snapshots, message_columns, publishable
 from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.reports import PARSED_VALUES_SQL
 from tidewater.plans.status import STATUS_LABELS_VALUES_SQL
 from tidewater.session import read_table, run_dir, spread
-from tidewater.sources.files import append_silver, read_silver, write_once
+from tidewater.sources.files import add_missing_silver, append_silver, read_silver
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -23,14 +23,13 @@ def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return locodes, ports
 
 
-def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: str) -> DataFrame:
-    """Enriches report ``values`` and writes them as the silver table at ``target``.
+def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: str, writer: str) -> DataFrame:
+    """Enriches report ``values`` and adds them to the silver table at ``target``, which is returned.
 
-    A complete table already at ``target`` is kept as it is, so rerunning
-    over the same input leaves it unchanged; the table is returned.
+    Rows that ``writer`` added before are not added again.
     """
     locodes, ports = dimensions(spark, folder)
-    write_once(enrich_reports(values, locodes, ports), target)
+    add_missing_silver(enrich_reports(values, locodes, ports), target, writer)
     return read_silver(spark, target)
 
 
@@ -38,10 +37,11 @@ def bronze_silver_enrich(spark: SparkSession, folder: str, target: str | None =
     """Silver from raw bronze: parse, decode status, resolve destination, nearest port per report.
 
     Written to ``target`` (a fresh folder under the work folder by default);
-    a rerun over the same bronze leaves a complete table there unchanged.
+    a rerun over the same bronze changes nothing there, and one over grown
+    bronze adds the new rows.
     """
     bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
-    return build_silver(spark, folder, bronze, target or run_dir(spark, "silver"))
+    return build_silver(spark, folder, bronze, target or run_dir(spark, "silver"), "bronze")
 
 
 def bronze_silver_enrich_compat(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -58,10 +58,17 @@ def bronze_silver_enrich_compat(spark: SparkSession, folder: str, target: str |
 
 
 def fleet_latest_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each vessel is now, straight from raw bronze: the latest silver row per vessel."""
+    """Where each vessel is now, straight from raw bronze: the latest silver row per vessel.
+
+    The latest report of each vessel is found first, by what the message
+    states, and only that is enriched.
+    """
     bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
     locodes, ports = dimensions(spark, folder)
-    return latest_per_vessel(enrich_reports(bronze, locodes, ports))
+    reports = decode_status(flat_reports(bronze, keep=["value"], require_imo=True))
+    stated = ["timeStamp", "vesselName", "latitude", "longitude", "course", "speed", "navigationalStatus", "ETA"]
+    latest = reports.groupBy("imo").agg(F.max(F.struct(*stated, "destinationFromAIS", "value")).alias("latest"))
+    return enrich_reports(latest.select("latest.value"), locodes, ports)
 
 
 def snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +80,7 @@ def snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_silver_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Silver straight from landed API responses, as if every published message had passed through bronze."""
     messages = snapshot_messages(spark, folder).select("value")
-    return build_silver(spark, folder, messages, target or run_dir(spark, "silver-backfill"))
+    return build_silver(spark, folder, messages, target or run_dir(spark, "silver-backfill"), "backfill")
 
 
 # DuckDB statement of the documented enrichment of a ``raw_values`` relation:

@@ -1,9 +1,11 @@
 """Streaming jobs over the folder's tables, each run to the end of its input.
 
-Each job starts its query with an available-now trigger, waits for it to
-catch up, and returns the sink's content read back as a batch. Sinks and
-checkpoints live in a fresh folder under the shared work folder, one
-checkpoint per query.
+Each job starts its query, waits for it to end, and returns the sink's content
+read back as a batch. By default a job processes what is there and stops, with
+its table and checkpoint in a fresh folder under the shared work folder. Given
+the ``target`` and ``checkpoint`` of an earlier run, it goes on where that run
+ended; with a ``trigger`` such as ``{"processingTime": "30 seconds"}`` it runs
+until stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from tidewater.plans.publishing import TOPIC
 from tidewater.plans.reports import PARSED_BRONZE_SQL
 from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
 from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
-from tidewater.session import read_table, run_dir, scan_partitions, table_path
+from tidewater.session import materialize, read_table, run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
 from tidewater.streaming.sources import bronze_stream, is_single_file, message_stream, table_stream
@@ -28,84 +30,98 @@ def _spread_for(spark: SparkSession, source: str) -> int | None:
     return spark.sparkContext.defaultParallelism if is_single_file(source) else None
 
 
-def message_stream_source(spark: SparkSession, folder: str) -> DataFrame:
+def message_stream_source(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
     """Every record of the message topic, from the earliest, with its metadata."""
     run = run_dir(spark, "messages")
+    target, checkpoint = target or f"{run}/data", checkpoint or f"{run}/checkpoint"
     stream = message_stream(spark, table_path(folder, "vessel_messages"))
-    jobs.run_to_end(jobs.stream_to_table(stream, f"{run}/data", f"{run}/checkpoint"))
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/data")
+    jobs.run_to_end(jobs.stream_to_table(stream, target, checkpoint, trigger))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(target)
 
 
-def bronze_stream_sink(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_stream_sink(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """Streams the bronze rows into a new unpartitioned bronze table, exactly once."""
     run = run_dir(spark, "bronze")
+    target, checkpoint = target or f"{run}/data", checkpoint or f"{run}/checkpoint"
     stream = bronze_stream(spark, table_path(folder, "bronze_reports"))
-    jobs.run_to_end(jobs.copy_bronze(stream, f"{run}/data", f"{run}/checkpoint"))
-    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{run}/data")
+    jobs.run_to_end(jobs.copy_bronze(stream, target, checkpoint, trigger))
+    return spark.read.schema(BRONZE_SCHEMA).parquet(target)
 
 
-def message_bronze_ingest(spark: SparkSession, folder: str, bronze_path: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+def message_bronze_ingest(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
     """The topic, read from its earliest record, appended to bronze with the ingest time."""
     run = run_dir(spark, "ingest")
-    bronze_path = bronze_path or f"{run}/bronze"
+    target, checkpoint = target or f"{run}/bronze", checkpoint or f"{run}/checkpoint"
     stream = message_stream(spark, table_path(folder, "vessel_messages"))
-    jobs.run_to_end(jobs.ingest_bronze(stream, bronze_path, checkpoint or f"{run}/checkpoint"))
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    jobs.run_to_end(jobs.ingest_bronze(stream, target, checkpoint, trigger))
+    return spark.read.schema(BRONZE_SCHEMA).parquet(target)
 
 
-def bronze_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_silver_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """The documented enrichment run continuously on bronze read as a stream."""
     run = run_dir(spark, "silver-stream")
-    locodes, ports = dimensions(spark, folder)
+    target, checkpoint = target or f"{run}/silver", checkpoint or f"{run}/checkpoint"
+    locodes, ports = (materialize(d) for d in dimensions(spark, folder))
     source = table_path(folder, "bronze_reports")
     stream = bronze_stream(spark, source)
-    jobs.run_to_end(jobs.enrich_to_silver(stream, locodes, ports, f"{run}/silver", f"{run}/checkpoint",
+    jobs.run_to_end(jobs.enrich_to_silver(stream, locodes, ports, target, checkpoint, trigger,
                                           spread_to=_spread_for(spark, source)))
-    return read_silver(spark, f"{run}/silver")
+    return read_silver(spark, target)
 
 
-def stream_batch_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def stream_batch_enrich(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Per micro-batch enrichment with one replay-safe output folder per batch id."""
     run = run_dir(spark, "batch-enrich")
-    locodes, ports = dimensions(spark, folder)
+    target, checkpoint = target or f"{run}/batches", checkpoint or f"{run}/checkpoint"
+    locodes, ports = (materialize(d) for d in dimensions(spark, folder))
     source = table_path(folder, "bronze_reports")
     stream = bronze_stream(spark, source)
-    jobs.run_to_end(jobs.enrich_each_batch(stream, locodes, ports, f"{run}/batches", f"{run}/checkpoint",
+    jobs.run_to_end(jobs.enrich_each_batch(stream, locodes, ports, target, checkpoint, trigger,
                                            spread_to=_spread_for(spark, source)))
-    return spark.read.schema(SILVER_SCHEMA).parquet(f"{run}/batches").select(*SILVER_SCHEMA.fieldNames())
+    return spark.read.schema(SILVER_SCHEMA).parquet(target).select(*SILVER_SCHEMA.fieldNames())
 
 
-def stream_static_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_static_lookup(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Destination names for bronze read as a stream, joined to the static location list."""
     run = run_dir(spark, "destinations")
+    target, checkpoint = target or f"{run}/data", checkpoint or f"{run}/checkpoint"
     locodes = locode_dimension(read_table(spark, folder, "locations"))
     source = table_path(folder, "bronze_reports")
     stream = jobs.resolve_destination_stream(bronze_stream(spark, source), locodes, _spread_for(spark, source))
-    jobs.run_to_end(jobs.stream_to_table(stream, f"{run}/data", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/data").select("key", "destinationFromAIS", "destination_name")
+    jobs.run_to_end(jobs.stream_to_table(stream, target, checkpoint, trigger))
+    return spark.read.parquet(target).select("key", "destinationFromAIS", "destination_name")
 
 
-def latest_per_vessel_stream(spark: SparkSession, folder: str) -> DataFrame:
+def latest_per_vessel_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                             trigger: dict | None = None) -> DataFrame:
     """Each vessel's latest report kept up to date as silver rows stream in."""
     run = run_dir(spark, "latest")
+    target, checkpoint = target or f"{run}/latest", checkpoint or f"{run}/checkpoint"
     silver = table_stream(spark, table_path(folder, "position_history"), SILVER_SCHEMA)
-    jobs.run_to_end(jobs.latest_state(silver, f"{run}/latest", f"{run}/checkpoint"))
-    return read_latest_batch(spark, f"{run}/latest", SILVER_SCHEMA)
+    jobs.run_to_end(jobs.latest_state(silver, target, checkpoint, trigger))
+    return read_latest_batch(spark, target, SILVER_SCHEMA)
 
 
-def messages_to_silver_stream(spark: SparkSession, folder: str) -> DataFrame:
+def messages_to_silver_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                              trigger: dict | None = None) -> DataFrame:
     """Topic to bronze to silver as two chained streaming queries, each with its own checkpoint."""
     run = run_dir(spark, "system")
+    target, checkpoint = target or f"{run}/silver", checkpoint or f"{run}/checkpoint"
     source = table_path(folder, "vessel_messages")
     stream = message_stream(spark, source)
-    jobs.run_to_end(jobs.ingest_bronze(stream, f"{run}/bronze", f"{run}/checkpoints/bronze"))
-    locodes, ports = dimensions(spark, folder)
-    bronze = bronze_stream(spark, f"{run}/bronze")
+    jobs.run_to_end(jobs.ingest_bronze(stream, f"{checkpoint}/bronze-table", f"{checkpoint}/bronze", trigger))
+    locodes, ports = (materialize(d) for d in dimensions(spark, folder))
+    bronze = bronze_stream(spark, f"{checkpoint}/bronze-table")
     # bronze written from a single-file topic has as few files as the topic had partitions
-    jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, f"{run}/silver", f"{run}/checkpoints/silver",
+    jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, target, f"{checkpoint}/silver", trigger,
                                           spread_to=_spread_for(spark, source)))
-    return read_silver(spark, f"{run}/silver")
+    return read_silver(spark, target)
 
 
 def snapshots_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.export import JSON_KEEP_NULLS
+from tidewater.operators.export import JSON_KEEP_NULLS, without_nan
 from tidewater.schemas import LOCATION_SCHEMA, PORT_SCHEMA, SILVER_SCHEMA
+from tidewater.session import reducers
 
 
 def read_locode_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +40,8 @@ def write_locode_csv(locations: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -47,33 +52,42 @@ def read_ports_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The whole silver history, with its fixed column types."""
-    return spark.read.format(fmt).schema(SILVER_SCHEMA).load(path)
+    """The whole silver history, whoever wrote it, with its fixed column types."""
+    return spark.read.format(fmt).schema(SILVER_SCHEMA).option("recursiveFileLookup", True).load(path)
 
 
-def append_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Appends one batch to the silver table; earlier batches are never touched."""
-    df.write.format(fmt).mode("append").save(path)
+def silver_batch(path: str, writer: str, batch: str | int) -> str:
+    """Folder of one writer's batch in the silver table at ``path``.
 
+    Batch jobs, backfills and streams each write folders of their own, so none
+    can hide or replace another's rows, and ``read_silver`` sees them all.
+    """
+    return f"{path.rstrip('/')}/writer={writer}/batch={batch}"
 
-def table_complete(spark: SparkSession, path: str) -> bool:
-    """True when a finished write left its success marker in ``path``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+
+def append_silver(df: DataFrame, path: str, fmt: str = "parquet", writer: str = "append") -> None:
+    """Appends one batch to the silver table; earlier batches are never touched."""
+    if fmt == "parquet":
+        df.write.mode("errorifexists").parquet(silver_batch(path, writer, uuid.uuid4().hex))
+    else:
+        df.write.format(fmt).mode("append").save(path)
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Writes ``df`` as the table at ``path`` unless a complete table is already there.
+def add_missing_silver(df: DataFrame, path: str, writer: str) -> None:
+    """Appends the rows of ``df`` that ``writer`` has not yet written to the silver table at ``path``.
 
-    Rerunning a job over the same input therefore leaves its table
-    unchanged. Nothing is ever deleted: a folder left incomplete by a failed
-    run makes the write fail rather than be replaced.
+    Rows are compared as a multiset: running a job again over the same input
+    adds nothing, and over grown input exactly the new rows. Rows of other
+    writers play no part.
     """
-    if not table_complete(df.sparkSession, path):
-        df.write.format(fmt).mode("errorifexists").save(path)
+    try:
+        written = read_silver(df.sparkSession, f"{path.rstrip('/')}/writer={writer}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        df = df.exceptAll(written)
+    append_silver(df, path, writer=writer)
 
 
 def read_latest_batch(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
@@ -85,8 +99,8 @@ def read_latest_batch(spark: SparkSession, path: str, schema, fmt: str = "parque
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """JSON lines, one object per row, null fields written as JSON null."""
-    df.write.mode("errorifexists").options(**JSON_KEEP_NULLS).json(path)
+    """JSON lines, one object per row, null and NaN fields written as JSON null."""
+    without_nan(df).write.mode("errorifexists").options(**JSON_KEEP_NULLS).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -97,17 +111,16 @@ def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "par
                    options: dict[str, str] | None = None, partitions: int | None = None) -> None:
     """Publishes keyed messages (``key``, ``value`` as bytes) to one topic.
 
-    Messages are range-partitioned and sorted by snapshot and element, so
-    each writer task emits whole snapshots in order and a later snapshot is
-    never written ahead of an earlier one by the same task. ``partitions``
-    (the input's split count, when known) sets a floor on the number of
-    writer tasks, so they stay small for large inputs. With
-    ``fmt='kafka'`` the rows go to the named topic (``target`` is then the
-    bootstrap servers); otherwise ``target`` is a folder holding the topic's
-    key and value columns.
+    With ``fmt='kafka'`` the rows go to the named topic (``target`` is then the
+    bootstrap servers). They are partitioned by key and sorted by snapshot, so
+    one writer task sends all messages of a vessel, in order. Otherwise
+    ``target`` is a folder holding the topic's key and value columns, with
+    files in snapshot order. ``partitions`` (the input's split count, when
+    known) raises the number of writer tasks for large inputs.
     """
-    parts = max(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
-    ordered = messages.repartitionByRange(parts, "snapshot_id").sortWithinPartitions("snapshot_id", "element_index")
+    parts = reducers(messages.sparkSession, partitions)
+    dealt = messages.repartition(parts, "key") if fmt == "kafka" else messages.repartitionByRange(parts, "snapshot_id")
+    ordered = dealt.sortWithinPartitions("snapshot_id", "element_index")
     out = ordered.select("key", "value")
     options = dict(options or {})
     if fmt == "kafka":

@@ -18,6 +18,7 @@ from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.messages import to_bronze
 from tidewater.operators.reports import flat_reports
 from tidewater.operators.silver import enrich_reports
+from tidewater.sources.files import silver_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -67,10 +68,27 @@ def enrich_to_silver(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame
     the final table is the same under any micro-batching. ``spread_to``
     round-robins each micro-batch over that many tasks before parsing, for
     sources whose batches arrive as one or two large files.
+
+    Each batch is a folder of its own in the silver table, named by the
+    query's id, which lives in the checkpoint. A replayed batch replaces only
+    its own folder, and rows of other writers stay as they are.
     """
-    if spread_to:
-        bronze = bronze.repartition(spread_to)
-    return _start(enrich_reports(bronze, locodes, ports_dim), silver_path, checkpoint, trigger, fmt, None)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        enriched = enrich_reports(batch.repartition(spread_to) if spread_to else batch, locodes, ports_dim)
+        if fmt == "parquet":
+            enriched.write.mode("overwrite").parquet(silver_batch(silver_path, f"stream-{query_id}", batch_id))
+        else:
+            replay_safe = {"txnAppId": query_id, "txnVersion": batch_id}
+            enriched.write.format(fmt).mode("append").options(**replay_safe).save(silver_path)
+
+    return (
+        bronze.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
 
 
 def enrich_each_batch(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame, out_path: str,
