@@ -8,6 +8,7 @@ from conftest import duck
 from helpers import assert_same_rows
 from tidewater.operators.messages import decode_messages
 from tidewater.operators.silver import enrich_reports
+from tidewater.operators.export import without_nan
 from tidewater.plans import exports, ports, publishing, reports, silver, streams, views
 from tidewater.schemas import SILVER_SCHEMA
 from tidewater.session import read_table
@@ -67,20 +68,20 @@ def test_dashboard_export_round_trips(spark, odd_folder):
     out = exports.dashboard_records_export(spark, odd_folder)
     history = read_table(spark, odd_folder, "position_history")
     h = out.where(F.col("set") == "history")
-    assert_same_rows(h.select(*SILVER_SCHEMA.fieldNames()).collect(), history.collect())
+    assert_same_rows(h.select(*SILVER_SCHEMA.fieldNames()).collect(), without_nan(history).collect())
     assert sorted(r[0] for r in h.select("position").collect()) == list(range(1, history.count() + 1))
     latest = out.where(F.col("set") == "latest")
     assert latest.where(F.col("position").isNotNull()).count() == 0
     assert_same_rows(latest.select(*SILVER_SCHEMA.fieldNames()).collect(),
-                     views.latest_per_vessel(spark, odd_folder).collect())
+                     without_nan(views.latest_per_vessel(spark, odd_folder)).collect())
 
 
 def test_records_export_parses_back(spark, odd_folder):
     records = exports.records_json_export(spark, odd_folder)
     parsed = records.select(F.from_json("record", SILVER_SCHEMA).alias("r")).select("r.*")
-    assert_same_rows(parsed.collect(), read_table(spark, odd_folder, "position_history").collect())
-    first = json.loads(records.first()["record"].replace("NaN", "null"))
-    assert list(first) == SILVER_SCHEMA.fieldNames()
+    assert_same_rows(parsed.collect(), without_nan(read_table(spark, odd_folder, "position_history")).collect())
+    for r in records.collect():
+        assert "NaN" not in r["record"] and list(json.loads(r["record"])) == SILVER_SCHEMA.fieldNames()
 
 
 def test_messages_encode_publish_and_sink_agree(spark, odd_folder):
@@ -118,9 +119,9 @@ def test_silver_job_is_idempotent(spark, small_folder, scratch):
 
     target = f"{scratch}/silver"
     bronze = read_table(spark, small_folder, "bronze_reports").select("value")
-    first = silver.build_silver(spark, small_folder, bronze, target).collect()
+    first = silver.build_silver(spark, small_folder, bronze, target, "bronze").collect()
     files = sorted(os.listdir(target))
-    second = silver.build_silver(spark, small_folder, bronze, target).collect()
+    second = silver.build_silver(spark, small_folder, bronze, target, "bronze").collect()
     assert_same_rows(first, second)
     assert sorted(os.listdir(target)) == files
 

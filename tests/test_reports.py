@@ -58,7 +58,7 @@ def test_require_imo_drops_unparsed_and_null_imo(spark):
     df = spark.createDataFrame(rows, "value string")
     got = sorted(r["imo"] for r in flat_reports(df, require_imo=True).collect())
     assert got == [1, 3, 3]
-    assert plan_text(flat_reports(df, require_imo=True)).count("from_json(StructField(imo") == 1
+    assert plan_text(flat_reports(df, require_imo=True)).count("from_json(") == 1
 
 
 def test_is_json_object(spark):

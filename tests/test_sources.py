@@ -3,7 +3,7 @@ import os
 
 
 from helpers import assert_same_rows
-from tidewater.operators.export import json_records
+from tidewater.operators.export import json_records, without_nan
 from tidewater.schemas import LOCATION_COLUMNS, LOCATION_SCHEMA, SILVER_SCHEMA
 from tidewater.sources.files import (
     append_silver,
@@ -74,7 +74,7 @@ def test_json_records_keep_nulls(spark, scratch):
     assert list(rec) == [f.name for f in SILVER_SCHEMA.fields] and all(v is None for v in rec.values())
     path = os.path.join(scratch, "records")
     write_json_records(df, path)
-    assert_same_rows(read_json_records(spark, path, SILVER_SCHEMA).collect(), silver_rows()[1:])
+    assert_same_rows(read_json_records(spark, path, SILVER_SCHEMA).collect(), without_nan(df).collect())
 
 
 def test_message_folder_round_trip(spark, scratch):

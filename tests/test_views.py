@@ -132,6 +132,6 @@ def test_port_calls_split_on_leaving_and_returning(spark):
     assert got == [
         (1, "A - X", "2024-01-01T00:00:00Z", "2024-01-01T01:00:00Z", 2, 1),
         (1, "A - X", "2024-01-01T03:00:00Z", "2024-01-01T03:00:00Z", 1, 4),
-        (1, "B - Y", "2024-01-01T05:00:00+02:00", "2024-01-01T04:00:00Z", 3, 5),
+        (1, "B - Y", "2024-01-01T05:00:00+02:00", "2024-01-01T04:00:00Z", 2, 5),
         (2, "A - X", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z", 1, 1),
     ]

@@ -52,7 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="extra job parameter key=value")
     args = parser.parse_args(argv)
     job = find_job(args.job)
-    spark = SparkSession.builder.appName(f"tidewater {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tidewater {args.job}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     result = job(spark, args.folder, **parse_params(args.param))
     result.write.format(args.format).mode("errorifexists").save(args.output)
 

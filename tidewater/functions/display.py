@@ -23,8 +23,10 @@ def _missing(x: Column) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Shortest decimal text of a double without a trailing '.0' (12.0 -> '12')."""
-    return F.regexp_replace(x.cast("string"), r"\.0$", "")
+    """Shortest decimal text of a double, without a trailing '.0' (12.0 -> '12') or an exponent."""
+    text = (x + F.lit(0.0)).cast("string")
+    plain = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def speed_text(speed: Column) -> Column:

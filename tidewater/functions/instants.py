@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted report time forms: date, 'T' or one space, time, an optional
 # fraction of 1-6 digits and an optional 'Z' or +hh:mm / -hh:mm offset.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def event_time(text: Column) -> Column:

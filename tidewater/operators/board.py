@@ -18,8 +18,8 @@ def name_search(latest: DataFrame, text: str = "") -> DataFrame:
     text matches every vessel. Apply it to the latest reports so a former
     name no longer matches.
     """
-    name = F.lower(F.coalesce(F.col("vesselName"), F.lit("")))
-    return latest.where(name.contains(F.lower(F.lit(text))))
+    name = F.collate(F.coalesce(F.col("vesselName"), F.lit("")), "UTF8_LCASE")
+    return latest.where(name.contains(F.collate(F.lit(text), "UTF8_LCASE")))
 
 
 def list_order() -> list[Column]:

@@ -17,8 +17,8 @@ def _known(value):
 def port_calls(history: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per call: a maximal run of a vessel's reports, in time order, sharing one current port.
 
-    Reports are ordered per vessel by the instant of their time text (rows
-    without an instant last), then by the text and the port, so reports tied
+    Reports are ordered per vessel by the instant of their time text (those
+    without one are left out), then by the text and the port, so reports tied
     in time are ordered the same way on every run. A run ends when the next
     report names another port or none, so leaving a port and coming back
     makes two calls. Rows with a null imo or no current port belong to no
@@ -35,7 +35,7 @@ def port_calls(history: DataFrame, partitions: int | None = None) -> DataFrame:
     reports = history.where(F.col("imo").isNotNull()).select(
         "imo", "timeStamp", F.coalesce(F.col("current_port"), F.lit("")).alias("_port"),
         F.col("current_port").isNull().alias("_no_port"), event_time(F.col("timeStamp")).alias("event_time"),
-    )
+    ).where(F.col("event_time").isNotNull())
     order = [F.col("event_time").asc_nulls_last(), F.col("timeStamp").asc_nulls_last(), F.col("_no_port"),
              F.col("_port")]
     by_vessel = number_rows(reports, order, ["imo"], "_vessel_pos", partitions=partitions)

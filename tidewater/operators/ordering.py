@@ -9,10 +9,9 @@ small table of per-partition counts (at most one row per partition and group
 boundary). The sorted rows are checkpointed once to the shared folder, so the
 numbering and the counts read the same rows even if tasks are retried.
 
-Given the input's split count, the range partitioning uses at least that
-many partitions, so each sorted partition stays about one input split in
-size however large the table is (a fixed ``spark.sql.shuffle.partitions``
-would not).
+Given the input's split count, the number of range partitions grows with it,
+at a fraction of its size, so sorted partitions stay about 1 GB however large
+the table is (a fixed ``spark.sql.shuffle.partitions`` would not).
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import bounded_broadcast, materialize, scan_partitions
+from tidewater.session import bounded_broadcast, materialize, reducers, scan_partitions
 
 MAX_BROADCAST_OFFSETS = 5_000_000
 
@@ -36,11 +35,10 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     partition plus one per group; it is broadcast without a count when that
     bound is known to be small (no groups, or ``max_groups`` given by a
     caller that has counted them), and behind a bounded count otherwise.
-    ``partitions`` is the input's split count when the caller knows it; the
-    range partitioning uses at least that many partitions.
+    ``partitions`` is the input's split count when the caller knows it.
     """
     keys = [F.col(k).asc_nulls_last() for k in partition_by] + list(order_by)
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
+    parts = reducers(df.sparkSession, partitions)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     ordered = materialize(ranged.withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), 33)

@@ -10,7 +10,6 @@ from tidewater.functions.status import status_label
 from tidewater.schemas import REPORT_SCHEMA
 
 REPORT_FIELDS = [f.name for f in REPORT_SCHEMA.fields]
-_PARSE_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
 POSITION_FIELDS = ["latitude", "longitude", "course", "speed", "navigationalStatus", "timeStamp"]
 
 
@@ -28,21 +27,19 @@ def parse_reports(df: DataFrame, value_col: str = "value", require_imo: bool = F
     """Adds the report fields parsed permissively from ``value_col``.
 
     Unknown fields are ignored and names match case-sensitively; a mistyped
-    field is null on its own, and text that is not a JSON object gives nulls
-    in every field. The typed parse records a corrupt record both for
-    malformed text and for a mistyped field, so only those few rows are
-    checked again to tell the two apart.
+    field is null on its own, and text that is not one complete JSON object
+    gives nulls in every field. The text is parsed once, as the only element
+    of an array, so that anything after the object makes the array invalid.
 
     With ``require_imo`` only rows whose imo parses are kept. That filter is
     applied inside a generator, where the optimizer cannot push it below the
     parse and evaluate the JSON parse a second time for it.
     """
     value = F.col(value_col)
-    parsed = df.withColumn(
-        "_parsed", F.from_json(value, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    )
-    whole = F.col("_parsed._corrupt_record").isNull() | is_json_object(value)
-    checked = parsed.withColumn("_report", F.when(value.isNotNull() & whole, F.col("_parsed")))
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(REPORT_SCHEMA))
+    parsed = df.withColumn("_parsed", alone)
+    whole = (F.size("_parsed") == 1) & F.endswith(F.btrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    checked = parsed.withColumn("_report", F.when(whole, F.get("_parsed", F.lit(0))))
     fields = [F.col(f"_report.{f}").alias(f) for f in REPORT_FIELDS]
     keep = [F.col(c) for c in df.columns]
     if not require_imo:

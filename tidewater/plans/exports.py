@@ -68,9 +68,13 @@ _TIES_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SILVER_COLUMNS if c != "ti
 
 DASHBOARD_RECORDS_EXPORT_SQL = f"""
 WITH latest AS ({LATEST_PER_VESSEL_SQL})
+SELECT * REPLACE (CASE WHEN isnan(course) THEN NULL ELSE course END AS course,
+                  CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed)
+FROM (
 SELECT 'history' AS set, row_number() OVER (ORDER BY timeStamp DESC NULLS LAST, {_TIES_SQL}) AS position,
        {_COLUMNS_SQL}, {STATUS_COLOR_CASE_SQL} AS color
 FROM position_history
 UNION ALL
 SELECT 'latest', NULL, {_COLUMNS_SQL}, {STATUS_COLOR_CASE_SQL} FROM latest
+)
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.instants import event_time
 from tidewater.operators import board, calls, trail
 from tidewater.operators.latest import latest_per_vessel as latest_rows
 from tidewater.operators.ordering import number_rows
@@ -89,7 +90,7 @@ def trail_newest_first(spark: SparkSession, folder: str) -> DataFrame:
 def vessel_trail(spark: SparkSession, folder: str, imo: int | None = None) -> DataFrame:
     """Trail points of every vessel (or of one), newest first."""
     history = _history(spark, folder)
-    points = trail.vessel_trail(history, imo, partitions=scan_partitions(history))
+    points = trail.vessel_trail(history, imo, partitions=scan_partitions(history) if imo is None else None)
     return points.select("imo", "point_index", "latitude", "longitude", "timeStamp", "navigationalStatus",
                          "speed", "course")
 
@@ -110,6 +111,22 @@ def fleet_board(spark: SparkSession, folder: str, search: str = "") -> DataFrame
     return board.fleet_board(_history(spark, folder), search)
 
 
+def vessel_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel and UTC day, report counts and speed statistics, to spot stale feeds."""
+    history = _history(spark, folder).select("imo", "speed", event_time(F.col("timeStamp")).alias("event_time"))
+    speed = F.nullif(F.col("speed"), F.lit(float("nan")))
+    return history.groupBy("imo", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("event_time").alias("report_times"),
+        F.max("event_time").alias("last_report"),
+        F.count(speed).alias("speed_reports"),
+        F.min(speed).alias("min_speed"),
+        F.avg(speed).alias("avg_speed"),
+        F.median(speed).alias("median_speed"),
+        F.max(speed).alias("max_speed"),
+    )
+
+
 def port_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's visits to ports: runs of consecutive reports at one current port, with arrival and departure."""
     history = _history(spark, folder)
@@ -182,7 +199,8 @@ WHERE contains(lower(coalesce(vesselName, '')), lower('{SEARCH_TEXT}'))
 # Port calls by gaps and islands over each vessel's reports in time order.
 PORT_CALLS_SQL = f"""
 WITH r AS (
-  SELECT imo, timeStamp, current_port, {EVENT_TIME_SQL} AS event_time FROM position_history WHERE imo IS NOT NULL
+  SELECT * FROM (SELECT imo, timeStamp, current_port, {EVENT_TIME_SQL} AS event_time FROM position_history)
+  WHERE imo IS NOT NULL AND event_time IS NOT NULL
 ),
 n AS (
   SELECT *, row_number() OVER (PARTITION BY imo ORDER BY event_time NULLS LAST, timeStamp NULLS LAST,
@@ -204,6 +222,16 @@ FROM m WHERE current_port IS NOT NULL
 GROUP BY imo, current_port, run
 """
 
+VESSEL_SPEED_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT imo, CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed, {EVENT_TIME_SQL} AS event_time FROM position_history
+)
+SELECT imo, CAST(event_time AS DATE) AS day, count(*) AS reports, count(DISTINCT event_time) AS report_times,
+       max(event_time) AS last_report, count(speed) AS speed_reports, min(speed) AS min_speed, avg(speed) AS avg_speed,
+       median(speed) AS median_speed, max(speed) AS max_speed
+FROM r GROUP BY ALL
+"""
+
 # List order: lower-cased latest name in the Unicode root collation ('en' in DuckDB), then imo.
 VESSELS_BY_NAME_SQL = f"""
 WITH latest AS ({LATEST_PER_VESSEL_SQL})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import tempfile
 import uuid
 
@@ -51,6 +52,19 @@ def scan_partitions(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+SPLITS_PER_REDUCER = 8
+
+
+def reducers(spark: SparkSession, splits: int | None = None) -> int:
+    """Number of tasks to sort an input of ``splits`` file splits with.
+
+    Each task takes several splits (about 1 GB at the default split size) and
+    spills, which keeps the number of shuffle blocks within what a driver can
+    track for very large tables.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((splits or 0) / SPLITS_PER_REDUCER))
+
+
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``read_table`` followed by ``spread``."""
     return spread(read_table(spark, folder, name))
