@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.spans import text_blocks
+from tidewater.llm.word_cache import WordCache
 from tidewater.session import read_table, spread
 
 # How byte-level tokenizers cut a text into words before merging.
@@ -31,7 +32,6 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BETWEEN_WORDS = "Ā"
 NEVER = 1 << 40
-KEPT_WORDS = 400_000
 
 
 class ByteBpe:
@@ -69,7 +69,7 @@ class ByteBpe:
         for token in [*self.token_of_byte.tolist(), *merged[sound[merged]].tolist()]:
             self.words.add_word(self.bytes_of[token].decode("latin-1"), token)
         self.words.make_automaton()
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(self.encode_words)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of merging each pair (``NEVER`` if it isn't merged) and the merge's place in ``results``."""
@@ -149,7 +149,7 @@ class ByteBpe:
         again = np.flatnonzero(failed).tolist()
         for i, ids in zip(again, self._merge([raw[i] for i in again])):
             out[i] = ids.astype("<u4").tobytes()
-        return out
+        return [self.special.get(w, ids) for w, ids in zip(words, out)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -160,13 +160,7 @@ class ByteBpe:
                 cut.append([w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORD.findall(part))])
             else:
                 cut.append(WORD.findall(text))
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        self.known |= self.special
-        new = list(set().union(*cut).difference(self.known))
-        if new:
-            self.known.update(zip(new, self.encode_words(new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        return self.known.joined(cut)
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -194,6 +188,7 @@ def bpe_encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
             for first, end, _, _ in text_blocks(texts):
                 ids = bpe.encode(texts[first:end].to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(ids, pa.binary())], ["id", "ids"])
+        bpe.known.forget()
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")

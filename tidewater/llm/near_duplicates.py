@@ -33,7 +33,7 @@ from tidewater.llm.spans import FOLDED_BYTE_VALUES, WHITE_SPACE, mixed, span_has
 from tidewater.session import materialize, read_table
 
 CIRCLE = 1 << 22
-TILE_SHINGLES = 1 << 21
+TILE_SHINGLES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm.spans import text_blocks
+from tidewater.llm.word_cache import WordCache
 from tidewater.session import read_table
 
-KEPT_WORDS = 400_000
 WINDOW_TOKENS = 1 << 21
 
 
 class WordIds:
     """Token ids of texts under a tokenizer that drops white space, so that a text's ids are those of its words in turn.
 
-    Words recur: each new one is encoded once, many in one call, and kept.
+    Words recur, also capitalised or before a comma or full stop. Each is
+    encoded once, many in one call, and kept.
     """
 
     def __init__(self, definition: str):
@@ -42,25 +43,51 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.marks = {m: self._encode([m])[0] for m in ",."}
+        self.bare, self.known = WordCache(self._encode), WordCache(self._with_marks)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word: those of letters alone end with the one token that closes a word, others are told apart by place."""
+        plain = [w for w in words if w.isalpha()]
+        known: dict[str, bytes] = {}
+        for i in range(0, len(plain), 20_000):
+            part = plain[i : i + 20_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(part):
+                known.update(zip(part, self._cut(ids, np.concatenate([[0], ends]))))
+        others = [w for w in words if w not in known]
+        for i in range(0, len(others), 20_000):
+            part = others[i : i + 20_000]
             encoding = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             begins = np.array([a for a, _ in encoding.offsets], np.int64)
             ends = np.cumsum([len(w) + 1 for w in part])
-            bounds = 4 * np.concatenate([[0], np.searchsorted(begins, ends)])
-            flat = np.array(encoding.ids, "<u4").tobytes()
-            self.known.update(zip(part, (flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))))
+            known.update(zip(part, self._cut(np.array(encoding.ids, "<u4"), np.concatenate([[0], np.searchsorted(begins, ends)]))))
+        return [known[w] for w in words]
+
+    @staticmethod
+    def _cut(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        flat, places = ids.tobytes(), (4 * bounds).tolist()
+        return [flat[a:b] for a, b in zip(places[:-1], places[1:])]
+
+    def _with_marks(self, words: list[str]) -> list[bytes]:
+        """A comma or full stop after a letter or digit is a word of its own, and the case of A-Z doesn't matter."""
+        marks = [w[-1] if w[-1:] in self.marks and w[-2:-1].isalnum() else "" for w in words]
+        bare = [w[:-1] if m else w for w, m in zip(words, marks)]
+        found = self.bare.each([w.lower() if w.isascii() else w for w in bare])
+        return [ids + self.marks[m] if m else ids for ids, m in zip(found, marks)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [[t] if any(s in t for s in self.special) else t.split(" ") for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        self._learn(list(set().union(*cut).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        return self.known.joined([[t] if any(s in t for s in self.special) else t.split(" ") for t in texts])
+
+    def forget(self) -> None:
+        """Free the kept words, at the end of a task."""
+        self.known.forget()
+        self.bare.forget()
 
 
 @cache
@@ -143,6 +170,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
                     rows, window, sequence = packed(window, False, sequence)
                     tokens = sum(len(w[2]) // 4 for w in window)
                     yield to_batch(rows)
+        encoder.forget()
         if window:
             yield to_batch(packed(window, True, sequence)[0])
 

@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 HASH_BYTES = 1 << 20
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
