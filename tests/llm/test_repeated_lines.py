@@ -1,4 +1,6 @@
-from tidewater.llm.repeated_lines import common_blocks, without_repeated_lines
+import numpy as np
+
+from tidewater.llm.repeated_lines import common_lines, run_hashes, without_repeated_lines
 
 # A made-up passage of four lines, 28 words, with a blank line inside.
 PASSAGE = [f"line {n} of a passage that recurs" for n in range(2)] + [""] + [f"more of it in line number {n}" for n in range(2)]
@@ -8,11 +10,35 @@ def text(*lines):
     return "\n".join(lines)
 
 
-def test_alignment_is_in_order():
-    assert common_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
-    assert common_blocks([1, 2, 3, 7, 8], [7, 8, 1, 2, 3]) == [(2, 5)]
-    assert common_blocks([5, 1, 5, 2], [5, 1, 5, 2, 5]) == [(0, 4)]
-    assert common_blocks([5, 5], [5, 5]) == [] == common_blocks([], [1])
+def shared(earlier, later):
+    return common_lines(earlier, earlier, later, later)
+
+
+def test_alignment():
+    assert shared([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [1, 2, 4]
+    assert shared([5, 1, 5, 2], [5, 1, 5, 2, 5]) == [0, 1, 2, 3, 4]
+    assert shared([], [1]) == [] == shared([1], [2])
+
+
+def test_moved_and_recurring_passages_are_aligned():
+    assert shared([1, 2, 3, 7, 8], [7, 8, 1, 2, 3]) == [0, 1, 2, 3, 4]
+    assert shared([6, 1, 2], [1, 2, 9, 1, 2, 1]) == [0, 1, 3, 4, 5]
+    assert shared([5], [5] * 50_000) == list(range(50_000))
+
+
+def test_runs_have_enough_words_and_end_with_their_text():
+    hashes, words = np.array([11, 0, 12, 13, 11, 0, 12, 13]), np.array([3, 0, 2, 4, 3, 0, 2, 4])
+    runs = run_hashes(hashes, words, np.array([0, 4, 8]), 5).tolist()
+    assert runs[:4] == runs[4:] and runs[1] == 0 == runs[3] and 0 != runs[0] != runs[2] != 0
+    assert run_hashes(hashes, words, np.array([0, 4, 8]), 10).tolist() == [0] * 8
+    assert run_hashes(hashes[:0], words[:0], np.array([0]), 5).tolist() == []
+
+
+def test_passage_of_lines_that_each_occur_elsewhere_first(spark):
+    lines = [f"{word} is the first of ten or more words in this line" for word in ("one", "two", "three")]
+    rows = list(enumerate(lines)) + [(7, text(*lines, "seven")), (8, text("eight", *lines))]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {8: "eight"}
 
 
 def test_passages_stay_in_the_first_document_only(spark):

@@ -1,11 +1,14 @@
 """Removal of passages that a document shares, line by line, with an earlier one.
 
-Documents that share a line are found by its hash: each later document is
-paired with the first one that has the line, so a passage in thousands of
-documents gives thousands of pairs and not millions. Each pair is aligned by
-patience diff: lines that are unique in both documents and in the same order
-anchor the alignment, which then grows over equal neighbours. Aligned blocks of
-enough words are deleted from the later document.
+A passage is a run of successive lines with enough words. Documents that share
+one are found by the hash of its lines: each later document is paired with the
+first one that has the run, so a passage in thousands of documents gives
+thousands of pairs and not millions, and a short common line gives none. Each
+pair is aligned by patience diff: runs that are unique in both documents and in
+the same order anchor the alignment, which then grows over equal neighbours.
+Runs that the order leaves out, because a passage moved or recurs within the
+text, are matched after that. Aligned blocks are deleted from the later
+document.
 """
 
 from __future__ import annotations
@@ -24,10 +27,28 @@ from tidewater.llm.tables import stored
 from tidewater.session import read_table
 
 BLOCK_WORDS = 20
+# An odd number, so that its powers have inverses among 64-bit integers.
+BASE = 0x9E3779B97F4A7C15
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, hashes, words)``: per text, a hash and the number of words of each line; blank lines have the hash 0."""
+def run_hashes(hashes: np.ndarray, words: np.ndarray, place: np.ndarray, block_words: int) -> np.ndarray:
+    """Per line, a hash of the shortest run of lines from it on that has ``block_words`` words.
+
+    ``place`` holds the first line of each text, and the number of lines. The
+    hash is 0 at blank lines and where the text has too few words left.
+    """
+    n = len(hashes)
+    powers = np.cumprod(np.full(n, BASE, np.uint64))
+    inverse = np.cumprod(np.full(n, pow(BASE, -1, 2**64), np.uint64))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes.view(np.uint64) * powers)])
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    end = np.searchsorted(before, before[:-1] + block_words)
+    whole = (end <= np.repeat(place[1:], np.diff(place))) & (words > 0)
+    return np.where(whole, (sums[np.minimum(end, n)] - sums[:-1]) * inverse, np.uint64(0)).view(np.int64)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
+    """``(id, hashes, runs)``: per text, a hash of each line, 0 if blank, and of the run of lines from it on."""
     for batch in batches:
         for first, end, data, offsets in text_blocks(batch.column(1)):
             feeds = np.flatnonzero(LINE_FEED[data])
@@ -42,15 +63,31 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(words, line_of(start, row), 1)
             hashes[words == 0] = 0
             at = pa.array(place.astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[first:end], pa.ListArray.from_arrays(at, pa.array(hashes)), pa.ListArray.from_arrays(at, pa.array(words))], ["id", "hashes", "words"]
-            )
+            lists = [pa.ListArray.from_arrays(at, pa.array(values)) for values in (hashes, run_hashes(hashes, words, place, block_words))]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], *lists], ["id", "hashes", "runs"])
+
+
+def common_lines(earlier: list[int], earlier_runs: list[int], later: list[int], later_runs: list[int]) -> list[int]:
+    """The lines of ``later`` in blocks that it shares with ``earlier``; both are given by the hashes of ``_lines``."""
+    places = {run: j for j, run in reversed(list(enumerate(earlier_runs))) if run}
+    shared = [(i, places[run]) for i, run in enumerate(later_runs) if run in places]
+    counts = Counter(earlier_runs), Counter(later_runs)
+    unique = [(i, j) for i, j in shared if all(count[later_runs[i]] == 1 for count in counts)]
+    found = [False] * len(later)
+    for i, j in _in_order(unique) + shared:
+        if found[i]:
+            continue
+        start, other = i, j
+        while start and other and not found[start - 1] and later[start - 1] == earlier[other - 1]:
+            start, other = start - 1, other - 1
+        while start < len(later) and other < len(earlier) and not found[start] and later[start] == earlier[other]:
+            found[start] = True
+            start, other = start + 1, other + 1
+    return [i for i, is_shared in enumerate(found) if is_shared]
 
 
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Line ranges ``(start, end)`` of ``later`` that a patience alignment matches with ``earlier``; blank lines are 0."""
-    places = _once(earlier)
-    anchors = sorted((i, places[h]) for h, i in _once(later).items() if h in places)
+def _in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest chain of ``anchors (i, j)``, given by rising ``i``, in which ``j`` rises too."""
     tails, ends, previous = [], [], []
     for n, (_, place) in enumerate(anchors):
         at = bisect_left(tails, place)
@@ -60,58 +97,35 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]
     while n >= 0:
         chain.append(anchors[n])
         n = previous[n]
-    blocks: list[tuple[int, int]] = []
-    used = 0
-    for i, j in reversed(chain):
-        if blocks and i < blocks[-1][1]:
-            continue
-        start, other = i, j
-        while start > (blocks[-1][1] if blocks else 0) and other > used and later[start - 1] == earlier[other - 1]:
-            start, other = start - 1, other - 1
-        end, other = i + 1, j + 1
-        while end < len(later) and other < len(earlier) and later[end] == earlier[other]:
-            end, other = end + 1, other + 1
-        used = other
-        if blocks and start == blocks[-1][1]:
-            start = blocks.pop()[0]
-        blocks.append((start, end))
-    return blocks
-
-
-def _once(lines: list[int]) -> dict[int, int]:
-    """The place of each line that occurs once."""
-    counts = Counter(lines)
-    return {h: i for i, h in enumerate(lines) if h and counts[h] == 1}
+    return chain[::-1]
 
 
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, removed)``: line numbers (from 0) to delete, for each document that repeats passages of earlier ones.
 
     A passage is a block of successive lines, with at least ``block_words``
-    words, aligned with a document of a smaller id. Lines are parted by line
-    feeds and compared exactly. Blank lines are deleted only within a passage.
+    words, that a document of a smaller id has too. Lines are parted by line
+    feeds and compared by 64-bit hashes. Blank lines are deleted only with a
+    passage.
     Null and empty texts and null ids take no part; rows that repeat an id are
     not compared with each other.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text <> ''")
-    lines = stored(texts.mapInArrow(_lines, "id long, hashes array<long>, words array<int>"), "lines")
-    each = lines.select("id", F.explode(F.array_distinct("hashes")).alias("hash")).where("hash <> 0")
-    shared = each.groupBy("hash").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
-    pairs = each.join(shared, "hash").where("earlier < id").select("id", "earlier").distinct()
-    met = pairs.join(lines.select(F.col("id").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier").join(lines, "id")
+    lines = stored(texts.mapInArrow(lambda batches: _lines(batches, block_words), "id long, hashes array<long>, runs array<long>"), "lines")
+    each = lines.select("id", F.explode(F.array_distinct("runs")).alias("run")).where("run <> 0")
+    shared = each.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
+    pairs = each.join(shared, "run").where("earlier < id").select("id", "earlier").distinct()
+    first = lines.select(F.col("id").alias("earlier"), F.col("hashes").alias("earlier_hashes"), F.col("runs").alias("earlier_runs"))
+    met = pairs.join(first, "earlier").join(lines, "id")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                ids, removed = [], []
-                for key, earlier, later, words in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)):
-                    found = [n for a, b in common_blocks(earlier, later) if sum(words[a:b]) >= block_words for n in range(a, b)]
-                    if found:
-                        ids.append(key)
-                        removed.append(found)
+                ids, *lists = (column.to_pylist() for column in batch.slice(at, 1000).columns)
+                removed = [common_lines(*pair) for pair in zip(*lists)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], ["id", "removed"])
 
-    blocks = met.select("id", "earlier_hashes", "hashes", "words").mapInArrow(align, "id long, removed array<int>")
+    blocks = met.select("id", "earlier_hashes", "earlier_runs", "hashes", "runs").mapInArrow(align, "id long, removed array<int>")
     return blocks.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
 
 
