@@ -140,7 +140,8 @@ def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, id_c
     removed = repeated_lines(docs, block_words, id_column, text_column)
     removed = stored(removed.select(F.col("id").alias("_id"), F.col("removed").alias("removed_lines")), "removed-lines")
     kept = F.array_join(F.filter(F.split(text_column, "\n", -1), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
-    joined = docs.join(removed, F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
+    # The table of deleted lines grows with the documents, so it is merged with them at every size.
+    joined = docs.join(removed.hint("merge"), F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
     return joined.withColumn(text_column, F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(kept))
 
 
