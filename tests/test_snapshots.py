@@ -23,6 +23,15 @@ def test_explode_only_json_arrays(spark):
     assert got == [(0, 0, {"imo": 1}), (0, 1, {"imo": 1}), (0, 2, {"x": 2}), (5, 0, {"imo": 5, "vesselName": "Å"})]
 
 
+def test_elements_of_any_type_are_json_text(spark):
+    # made-up bodies: an array of mixed elements, text that looks like an object, and two that are not one array
+    mixed = ["a", None, 5, 2.5, True, {"imo": 1}, [1, "b"], "é", '"']
+    bodies = [json.dumps(mixed), json.dumps(['{"imo": 1}', {"imo": 2}]), '[{"imo": 9}] trailing', '[{"imo": 9}], [{"imo": 8}]']
+    rows = explode_snapshots(snapshots(spark, bodies)).collect()
+    assert [json.loads(r["element"]) for r in rows] == [*mixed, '{"imo": 1}', {"imo": 2}]
+    assert [r["element_index"] for r in rows] == [*range(len(mixed)), 0, 1]
+
+
 def test_explode_keeps_non_finite_numbers_and_nan_strings(spark):
     # made-up element with non-finite number tokens and look-alike text
     body = '[{"imo": 1, "position": {"course": NaN, "speed": "NaN"}, "d": -Infinity, "n": "a: NaN, b"}]'

@@ -21,18 +21,32 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
 
     ``element_index`` is the 0-based place in the array and ``element`` the
     element re-serialised as compact JSON (unknown fields and non-ASCII text
-    kept). Any other body - null, an error object, HTML, an empty array -
-    gives no rows.
+    kept). Any other body - null, an error object, HTML, an empty array, an
+    array with text after it - gives no rows.
     """
     marked = F.regexp_replace(F.col("body"), NON_FINITE_TOKEN, f'$1"{_MARK}$2{_MARK}"')
-    exploded = snapshots.select(
+    # Inside one more pair of brackets, text after the array spoils the parse or makes a second element.
+    arrays = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<array<string>>")
+    exploded = snapshots.withColumn("_texts", F.when(F.size(arrays) == 1, F.get(arrays, F.lit(0)))).select(
         "snapshot_id",
-        F.posexplode(F.from_json(marked, "array<string>")).alias("element_index", "element"),
+        F.posexplode(_as_json("_texts", marked)).alias("element_index", "element"),
     )
     restored = F.regexp_replace(F.col("element"), f'"{_MARK}(NaN|-?Infinity){_MARK}"', "$1")
     return exploded.withColumn("element", restored)
 
 
+def _as_json(texts: str, body: Column) -> Column:
+    """The array column ``texts`` with quotes around its strings and ``null`` for its nulls.
+
+    Parsing to text loses both. Only bodies that may hold such elements are
+    parsed again, with the types kept.
+    """
+    odd = F.exists(texts, lambda text: text.isNull() | ~text.startswith("{")) | F.regexp_like(body, F.lit(r'[\[,]\s*"\s*\{'))
+    typed = F.coalesce(F.when(odd, F.from_json(body, "array<variant>")), F.from_json(F.lit("[]"), "array<variant>"))
+    lost = lambda text, value: value.isNotNull() & (text.isNull() | (F.schema_of_variant(value) == "STRING"))
+    return F.zip_with(texts, typed, lambda text, value: F.when(lost(text, value), F.to_json(value)).otherwise(text))
+
+
 def imo_text(element: Column) -> Column:
     """The element's imo as text: digits for an integer, a string as itself, a float as written."""
     return F.from_json(element, "imo string")["imo"]

@@ -43,12 +43,13 @@ def keyed_json_encode(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publishes every snapshot's messages to the topic folder, snapshot by snapshot.
 
-    Returns the published messages with text key and value.
+    Returns the messages as the topic folder holds them, with text key and value.
     """
-    messages = snapshot_messages(spark, folder)
-    write_messages(encode_messages(messages), target or run_dir(spark, "topic"), TOPIC,
+    target = target or run_dir(spark, "topic")
+    write_messages(encode_messages(snapshot_messages(spark, folder)), target, TOPIC,
                    partitions=_snapshot_splits(spark, folder))
-    return messages
+    text = [F.decode(name, "UTF-8").alias(name) for name in ("key", "value")]
+    return spark.read.parquet(target).select("snapshot_id", "element_index", *text)
 
 
 def keyed_message_sink(spark: SparkSession, folder: str) -> DataFrame:

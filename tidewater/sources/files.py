@@ -114,21 +114,21 @@ def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "par
     With ``fmt='kafka'`` the rows go to the named topic (``target`` is then the
     bootstrap servers). They are partitioned by key and sorted by snapshot, so
     one writer task sends all messages of a vessel, in order. Otherwise
-    ``target`` is a folder holding the topic's key and value columns, with
-    files in snapshot order. ``partitions`` (the input's split count, when
+    ``target`` is a folder holding the messages with their place in the
+    snapshots, with files in snapshot order. ``partitions`` (the input's split count, when
     known) raises the number of writer tasks for large inputs.
     """
     parts = reducers(messages.sparkSession, partitions)
     dealt = messages.repartition(parts, "key") if fmt == "kafka" else messages.repartitionByRange(parts, "snapshot_id")
     ordered = dealt.sortWithinPartitions("snapshot_id", "element_index")
-    out = ordered.select("key", "value")
     options = dict(options or {})
     if fmt == "kafka":
-        out.write.format("kafka").option("kafka.bootstrap.servers", target).option("topic", topic).options(
+        ordered.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", target).option("topic", topic).options(
             **options
         ).save()
     else:
-        out.withColumn("topic", F.lit(topic)).write.format(fmt).mode("errorifexists").options(**options).save(
+        out = ordered.select("snapshot_id", "element_index", "key", "value", F.lit(topic).alias("topic"))
+        out.write.format(fmt).mode("errorifexists").options(**options).save(
             target
         )
 
