@@ -7,8 +7,8 @@ import pytest
 
 from tidewater.schemas import TABLE_SCHEMAS
 
-MODULES = ["destinations", "display", "exports", "ports", "publishing", "reports", "silver", "status", "streams",
-           "views"]
+MODULES = ["destinations", "display", "exports", "movements", "ports", "publishing", "reports", "silver", "status",
+           "streams", "views"]
 
 
 def jobs():

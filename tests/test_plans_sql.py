@@ -8,8 +8,8 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows
 
-MODULES = ["destinations", "display", "exports", "ports", "publishing", "reports", "silver", "status", "streams",
-           "views"]
+MODULES = ["destinations", "display", "exports", "movements", "ports", "publishing", "reports", "silver", "status",
+           "streams", "views"]
 
 # Jobs whose statement is shared with another job of the same result.
 SHARED = {

@@ -28,3 +28,14 @@ def in_box(lat1: Column, lon1: Column, lat2: Column, lon2: Column, degrees: floa
            wrap: bool = False) -> Column:
     """Both coordinate differences strictly under ``degrees``; null or NaN fails."""
     return (F.abs(lat1 - lat2) < degrees) & (longitude_gap(lon1, lon2, wrap) < degrees)
+
+
+def position(lat: Column, lon: Column) -> Column:
+    """The two coordinates as one struct; null if either is null, NaN or off the globe."""
+    known = lat.between(-90, 90) & lon.between(-180, 180)
+    return F.when(known, F.struct(lat.alias("latitude"), lon.alias("longitude")))
+
+
+def position_gap_km(start: Column, end: Column) -> Column:
+    """Great-circle distance between two ``position`` structs."""
+    return haversine_km(start["latitude"], start["longitude"], end["latitude"], end["longitude"])

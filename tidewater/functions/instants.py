@@ -18,3 +18,13 @@ def event_time(text: Column) -> Column:
     """
     zoned = F.when(text.rlike(ZONE_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(TIME_TEXT_PATTERN), F.try_to_timestamp(zoned))
+
+
+def utc_date(instant: Column) -> Column:
+    """UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.destination import destination_codes
+from tidewater.operators.dimensions import locode_dimension
 from tidewater.session import bounded_broadcast, spread_null_key
 
 
@@ -37,3 +38,32 @@ def resolve_destinations(df: DataFrame, locodes: DataFrame, text_col: str = "des
     coded = with_destination_codes(df, text_col)
     joined = coded.join(bounded_broadcast(dim), on=["_dest_country", "_dest_locode"], how="left")
     return joined.drop("_dest_country", "_dest_locode")
+
+
+def _words(text: Column) -> Column:
+    """The text's words in lower case, split at spaces."""
+    return F.filter(F.split(F.lower(text), " +"), lambda word: word != "")
+
+
+def suggest_locations(texts: DataFrame, locations: DataFrame) -> DataFrame:
+    """The locations that each distinct ``destination_text`` may mean, in any case of letters.
+
+    Only the part before the first '>' counts. Its first word, or first two
+    words, may be a country and location code; if no code fits, the whole part
+    may be a location's name. Adds ``country``, ``locode``,
+    ``suggested_name`` and ``matched_by``, all null for a text without a match.
+    """
+    words = _words(F.substring_index("destination_text", ">", 1))
+    first, second = F.get(words, F.lit(0)), F.get(words, F.lit(1))
+    parts = texts.select("destination_text", F.array(first, F.concat_ws(" ", first, second)).alias("codes"), F.array_join(words, " ").alias("name"))
+    names = locations.where(F.col("Location").isNotNull()).select(
+        F.col("Country").alias("country"), F.col("Location").alias("locode"), F.explode(F.array("Name", "NameWoDiacritics")).alias("name"))
+    names = names.select("country", "locode", F.array_join(_words(F.col("name")), " ").alias("name")).where("name <> ''").distinct()
+    listed = locode_dimension(locations).withColumnRenamed("destination_name", "suggested_name")
+    codes = listed.select("*", F.explode(F.array(F.lower(F.concat("country", "locode")), F.lower(F.concat_ws(" ", "country", "locode")))).alias("code"))
+    found = ["destination_text", "country", "locode", "suggested_name"]
+    by_code = parts.select("destination_text", F.explode(F.array_distinct("codes")).alias("code")).join(codes, "code").select(found).distinct()
+    unmatched = parts.join(by_code, "destination_text", "left_anti")
+    by_name = unmatched.join(names, "name").join(listed, ["country", "locode"]).select(found)
+    suggested = by_code.withColumn("matched_by", F.lit("code")).unionByName(by_name.withColumn("matched_by", F.lit("name")))
+    return texts.join(suggested, "destination_text", "left")

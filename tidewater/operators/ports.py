@@ -21,6 +21,7 @@ numbered modulo their count, so boxes wrap across longitude 180.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,8 +156,8 @@ def nearest_port(reports: DataFrame, ports_dim: DataFrame, degrees: float = 1.0,
     )
 
 
-def closest_pair_per_group(pairs: DataFrame, group: str, carry: list[str]) -> DataFrame:
-    """Per ``group`` value (null is one group) the pair with the least distance.
+def closest_pair_per_group(pairs: DataFrame, group: str, carry: list[str], batch_cols: Sequence[str] = ()) -> DataFrame:
+    """Per ``group`` value (null is one group) of each batch the pair with the least distance.
 
     ``pairs`` must hold ``latitude, longitude`` and the port columns. The
     minimum runs as a partial aggregate before the shuffle, so a group that
@@ -168,5 +169,5 @@ def closest_pair_per_group(pairs: DataFrame, group: str, carry: list[str]) -> Da
     ranked = pairs.withColumn("distance_km", d).withColumn("_rounded", F.round(d, 6))
     order = ["_rounded", *carry, *PORT_FIELDS, "distance_km"]
     key = F.struct(*[F.col(c) for c in order])
-    best = ranked.groupBy(group).agg(F.min(key).alias("_best"))
-    return best.select(group, *[F.col(f"_best.{c}").alias(c) for c in order if c != "_rounded"])
+    best = ranked.groupBy(*batch_cols, group).agg(F.min(key).alias("_best"))
+    return best.select(*batch_cols, group, *[F.col(f"_best.{c}").alias(c) for c in order if c != "_rounded"])

@@ -23,23 +23,30 @@ def is_json_object(text: Column) -> Column:
     return text.isNotNull() & check["_corrupt_record"].isNull()
 
 
+def with_report(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``_report``, the parsed report; null where the text is not one complete JSON object.
+
+    The text is parsed once, as the only element of an array, so that anything
+    after the object makes the array invalid.
+    """
+    value = F.col(value_col)
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(REPORT_SCHEMA))
+    whole = (F.size("_parsed") == 1) & F.endswith(F.btrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    return df.withColumn("_parsed", alone).withColumn("_report", F.when(whole, F.get("_parsed", F.lit(0)))).drop("_parsed")
+
+
 def parse_reports(df: DataFrame, value_col: str = "value", require_imo: bool = False) -> DataFrame:
     """Adds the report fields parsed permissively from ``value_col``.
 
     Unknown fields are ignored and names match case-sensitively; a mistyped
     field is null on its own, and text that is not one complete JSON object
-    gives nulls in every field. The text is parsed once, as the only element
-    of an array, so that anything after the object makes the array invalid.
+    gives nulls in every field.
 
     With ``require_imo`` only rows whose imo parses are kept. That filter is
     applied inside a generator, where the optimizer cannot push it below the
     parse and evaluate the JSON parse a second time for it.
     """
-    value = F.col(value_col)
-    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(REPORT_SCHEMA))
-    parsed = df.withColumn("_parsed", alone)
-    whole = (F.size("_parsed") == 1) & F.endswith(F.btrim(value, F.lit(" \t\r\n")), F.lit("}"))
-    checked = parsed.withColumn("_report", F.when(whole, F.get("_parsed", F.lit(0))))
+    checked = with_report(df, value_col)
     fields = [F.col(f"_report.{f}").alias(f) for f in REPORT_FIELDS]
     keep = [F.col(c) for c in df.columns]
     if not require_imo:

@@ -11,13 +11,15 @@ and every status but 'Under way using engine' shows the port.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.display import port_label
 from tidewater.functions.status import PORT_STATUS_CODES, UNDER_WAY_USING_ENGINE
 from tidewater.operators.destinations import resolve_destinations
-from tidewater.operators.ports import closest_pair_per_group, nearest_port, port_candidates
+from tidewater.operators.ports import closest_pair_per_group, nearest_port
 from tidewater.operators.reports import decode_status, flat_reports
 from tidewater.schemas import SILVER_COLUMNS
 
@@ -26,11 +28,11 @@ REPORT_COLUMNS = ["imo", "vesselName", "latitude", "longitude", "course", "speed
 
 
 def prepared_reports(values: DataFrame, locodes: DataFrame, value_col: str = "value",
-                     require_imo: bool = False) -> DataFrame:
-    """Parsed reports with status label, raw ``status_code`` and resolved ``destination``."""
-    flat = decode_status(flat_reports(values, value_col, require_imo=require_imo))
+                     require_imo: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed reports with status label, raw ``status_code``, resolved ``destination`` and the input's ``keep`` columns."""
+    flat = decode_status(flat_reports(values, value_col, keep=list(keep), require_imo=require_imo))
     resolved = resolve_destinations(flat.drop("destination"), locodes, "destinationFromAIS", "destination")
-    return resolved.select(*REPORT_COLUMNS, "status_code")
+    return resolved.select(*keep, *REPORT_COLUMNS, "status_code")
 
 
 def enrich_reports(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, value_col: str = "value",
@@ -56,10 +58,20 @@ def enrich_batch_compat(values: DataFrame, locodes: DataFrame, ports_dim: DataFr
     the distance to six decimals are broken by the report's own columns, then
     the port's, so the result is deterministic.
     """
-    reports = prepared_reports(values, locodes, value_col).drop("status_code")
-    pairs = port_candidates(reports, ports_dim, degrees, wrap=False)
-    carry = [c for c in REPORT_COLUMNS if c != "imo"]
-    best = closest_pair_per_group(pairs, "imo", carry)
+    return enrich_groups_compat(values, locodes, ports_dim, [], value_col, degrees).select(*SILVER_COLUMNS)
+
+
+def enrich_groups_compat(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, batch_cols: Sequence[str],
+                         value_col: str = "value", degrees: float = 1.0) -> DataFrame:
+    """The compatibility rule, applied to each value of ``batch_cols`` as a batch of its own.
+
+    Besides those and the silver columns, ``distance_km`` says how far the
+    port is, rounded to six decimals.
+    """
+    reports = prepared_reports(values, locodes, value_col, keep=batch_cols)
+    # A report's nearest port is all that can win, so pairs with its other ports are not built.
+    pairs = nearest_port(reports.drop("status_code"), ports_dim, degrees).where(F.col("distance_km").isNotNull())
+    best = closest_pair_per_group(pairs, "imo", [c for c in REPORT_COLUMNS if c != "imo"], batch_cols)
     shown = ~F.col("navigationalStatus").eqNullSafe(F.lit(UNDER_WAY_USING_ENGINE))
     current_port = F.when(shown, port_label(F.col("city"), F.col("current_country")))
-    return best.select(*REPORT_COLUMNS, current_port.alias("current_port")).select(*SILVER_COLUMNS)
+    return best.select(*batch_cols, *REPORT_COLUMNS, current_port.alias("current_port"), F.round("distance_km", 6).alias("distance_km"))

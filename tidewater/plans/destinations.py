@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.destination import compact_code_split, first_leg, leg_tokens
 from tidewater.functions.instants import event_time
-from tidewater.operators.destinations import resolve_destinations
+from tidewater.operators.destinations import resolve_destinations, suggest_locations
 from tidewater.operators.dimensions import locode_dimension as build_locode_dimension
 from tidewater.operators.reports import flat_reports
 from tidewater.plans.reports import PARSED_BRONZE_SQL
-from tidewater.session import read_table, spread
+from tidewater.session import materialize, read_table, spread
 
 
 def destination_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +77,13 @@ def destination_lookup(spark: SparkSession, folder: str) -> DataFrame:
                            "destination_name", "reports")
 
 
+def destination_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For destination texts that the lookup misses, the locations they most likely mean, to mend its coverage."""
+    missed = destination_lookup(spark, folder).where(F.col("destination_name").isNull())
+    suggested = suggest_locations(materialize(missed.select("destination_text", "reports")), read_table(spark, folder, "locations"))
+    return suggested.select("destination_text", "country", "locode", "suggested_name", "matched_by", "reports")
+
+
 # DuckDB statement of the destination parsing shared by the queries below:
 # first leg before ' > ', tokens on single spaces, compact five-character codes.
 DESTINATION_CODES_SQL = f"""
@@ -127,3 +134,28 @@ dim AS ({LOCODE_DIMENSION_SQL})
 SELECT c.destination_text, c.country, c.locode, d.destination_name, c.reports
 FROM codes c LEFT JOIN dim d ON c.country = d.country AND c.locode = d.locode
 """
+
+DESTINATION_SUGGESTIONS_SQL = f"""
+WITH looked_up AS ({DESTINATION_LOOKUP_SQL}),
+missed AS (
+  SELECT destination_text, reports,
+         list_filter(string_split(lower(string_split(destination_text, '>')[1]), ' '), lambda w: w <> '') AS words
+  FROM looked_up WHERE destination_name IS NULL
+),
+dim AS ({LOCODE_DIMENSION_SQL}),
+by_code AS (
+  SELECT m.destination_text, d.*, 'code' AS matched_by FROM missed m JOIN dim d
+  ON lower(d.country || d.locode) = words[1] OR (lower(d.country) = words[1] AND lower(d.locode) = words[2])
+),
+names AS (
+  SELECT DISTINCT Country, Location, list_filter(string_split(lower(n), ' '), lambda w: w <> '') AS words
+  FROM (SELECT Country, Location, unnest([Name, NameWoDiacritics]) AS n FROM locations)
+),
+by_name AS (
+  SELECT m.destination_text, d.*, 'name' AS matched_by FROM missed m JOIN names n ON n.words = m.words AND len(m.words) > 0
+  JOIN dim d ON d.country = n.Country AND d.locode = n.Location
+  WHERE m.destination_text NOT IN (SELECT destination_text FROM by_code)
+)
+SELECT m.destination_text, s.country, s.locode, s.destination_name AS suggested_name, s.matched_by, m.reports
+FROM missed m LEFT JOIN (SELECT * FROM by_code UNION ALL SELECT * FROM by_name) s USING (destination_text)
+"""

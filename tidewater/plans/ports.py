@@ -84,7 +84,7 @@ def nearest_port_wrap(spark: SparkSession, folder: str) -> DataFrame:
 
 def closest_pair_per_vessel(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel the report and port pair with the least distance, as the compatibility rule ranks a batch."""
-    pairs = pm.port_candidates(_history_reports(spark, folder), _ports(spark, folder))
+    pairs = pm.nearest_port(_history_reports(spark, folder), _ports(spark, folder)).where(F.col("distance_km").isNotNull())
     best = pm.closest_pair_per_group(pairs, "imo", ["latitude", "longitude", "timeStamp"])
     return best.select(*NEAREST_COLUMNS)
 

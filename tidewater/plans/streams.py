@@ -18,7 +18,7 @@ from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.publishing import TOPIC
 from tidewater.plans.reports import PARSED_BRONZE_SQL
 from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
-from tidewater.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from tidewater.schemas import BRONZE_SCHEMA, DAILY_SILVER_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import materialize, read_table, run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
@@ -73,6 +73,18 @@ def bronze_silver_stream(spark: SparkSession, folder: str, target: str | None =
     return read_silver(spark, target)
 
 
+def bronze_silver_compat_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                                trigger: dict | None = None) -> DataFrame:
+    """Silver under the compatibility rule on a running stream: per day of arrival and vessel, the report closest to any port."""
+    run = run_dir(spark, "silver-compat-stream")
+    target, checkpoint = target or f"{run}/silver", checkpoint or f"{run}/checkpoint"
+    locodes, ports = (materialize(d) for d in dimensions(spark, folder))
+    source = table_path(folder, "bronze_reports")
+    jobs.run_to_end(jobs.enrich_days_compat(bronze_stream(spark, source), locodes, ports, target, checkpoint, trigger,
+                                            spread_to=_spread_for(spark, source)))
+    return jobs.closest_per_day(read_silver(spark, target, schema=DAILY_SILVER_SCHEMA))
+
+
 def stream_batch_enrich(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
                         trigger: dict | None = None) -> DataFrame:
     """Per micro-batch enrichment with one replay-safe output folder per batch id."""

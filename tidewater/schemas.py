@@ -128,3 +128,8 @@ TABLE_SCHEMAS = {
     "locations": LOCATION_SCHEMA,
     "ports": PORT_LIST_SCHEMA,
 }
+
+# Silver under the compatibility rule, one batch per day of arrival.
+DAILY_SILVER_SCHEMA = T.StructType([
+    T.StructField("batch_day", T.DateType()), *SILVER_SCHEMA.fields, T.StructField("distance_km", T.DoubleType()),
+])

@@ -51,9 +51,9 @@ def read_ports_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PORT_SCHEMA).option("multiLine", True).json(path)
 
 
-def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_silver(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
     """The whole silver history, whoever wrote it, with its fixed column types."""
-    return spark.read.format(fmt).schema(SILVER_SCHEMA).option("recursiveFileLookup", True).load(path)
+    return spark.read.format(fmt).schema(schema).option("recursiveFileLookup", True).load(path)
 
 
 def silver_batch(path: str, writer: str, batch: str | int) -> str:

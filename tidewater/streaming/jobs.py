@@ -11,13 +11,15 @@ output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.instants import utc_date
 from tidewater.operators.destinations import resolve_destinations
 from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.messages import to_bronze
 from tidewater.operators.reports import flat_reports
-from tidewater.operators.silver import enrich_reports
+from tidewater.operators.silver import enrich_groups_compat, enrich_reports
 from tidewater.sources.files import silver_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -110,6 +112,37 @@ def enrich_each_batch(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFram
     )
 
 
+def enrich_days_compat(bronze: DataFrame, locodes: DataFrame, ports_dim: DataFrame, target: str, checkpoint: str,
+                       trigger: dict | None = None, spread_to: int | None = None) -> StreamingQuery:
+    """The compatibility rule on a bronze stream, with each UTC day of ``createdAt`` as a batch of its own.
+
+    A micro-batch appends one row per day and vessel in it, in a folder that
+    only a replay of the same micro-batch rewrites. A day that came in several
+    micro-batches has several rows for a vessel; ``closest_per_day`` keeps the
+    one that counts.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        days = batch.withColumn("batch_day", utc_date(F.col("createdAt")))
+        enriched = enrich_groups_compat(days.repartition(spread_to) if spread_to else days, locodes, ports_dim, ["batch_day"])
+        enriched.write.mode("overwrite").parquet(silver_batch(target, f"stream-{query_id}", batch_id))
+
+    return (
+        bronze.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
+def closest_per_day(appended: DataFrame) -> DataFrame:
+    """The row closest to a port per ``batch_day`` and ``imo`` of what ``enrich_days_compat`` appended."""
+    rest = [c for c in appended.columns if c not in ("batch_day", "imo", "distance_km")]
+    best = appended.groupBy("batch_day", "imo").agg(F.min(F.struct("distance_km", *rest)).alias("best"))
+    return best.select("batch_day", "imo", *[f"best.{c}" for c in rest], "best.distance_km")
+
+
 def resolve_destination_stream(bronze: DataFrame, locodes: DataFrame, spread_to: int | None = None) -> DataFrame:
     """Bronze rows with their parsed destination text and its place name (stream-static left join)."""
     if spread_to:
