@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, near_duplicates, packing, repeated_lines, toxicity
@@ -17,22 +17,21 @@ from tidewater.llm.tables import stored
 from tidewater.session import read_table
 
 
-def without(docs: DataFrame, judged: DataFrame, rejected: str | Column) -> DataFrame:
-    """``docs`` without the ids that ``judged (id, ...)`` rejects; rows with a null id stay."""
-    gone = stored(judged.where(rejected).select(F.col("id").alias("_id")), "rejected")
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with each whole row in ``_row``, to be judged under that as its id, as document ids may be null or repeated."""
+    return docs.withColumn("_row", F.struct(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language; those without text or letters go."""
     model = language.learn(docs.where(~language.held_out()))
-    return without(docs, language.identify(docs, model), "lang_pred = 'und'")
+    return language.identify(with_row(docs), model, id_column="_row").where("lang_pred <> 'und'").select("id.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     insults = toxicity.learn_insults(toxicity.labelled_documents(docs, read_table(spark, folder, "labels")))
-    return without(docs, toxicity.score_toxicity(docs, insults), "score >= 0.5")
+    return toxicity.score_toxicity(with_row(docs), insults, id_column="_row").where("score < 0.5").select("id.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +43,14 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, over 5-word shingles at a similarity of 0.8."""
-    return without(docs, near_duplicates.near_duplicates(docs), "not kept")
+    """The document of the smallest id in each group of near-duplicates, over 5-word shingles at a similarity of 0.8."""
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(docs, id_column="_row").select("id", "component_id")
+    groups = stored(groups.join(docs.select(F.col("_row").alias("id"), "doc_id"), "id"), "groups")
+    first = F.min_by("id", F.struct(F.isnull("doc_id"), "doc_id", "id")).alias("first")
+    several = stored(groups.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1"), "several")
+    gone = stored(groups.join(several, "component_id").where("id <> first").select(F.col("id").alias("_row")), "rejected")
+    return docs.join(gone, "_row", "left_anti").drop("_row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

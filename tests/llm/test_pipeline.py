@@ -18,3 +18,24 @@ def test_runs_on_odd_and_empty_tables(spark, odd_folder, scratch):
     for table in ("documents", "labels"):
         read_table(spark, odd_folder, table).limit(0).write.parquet(f"{scratch}/{table}.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark, small_folder):
+    # Made-up documents: null and repeated ids, texts without letters and copies.
+    clean = [" ".join(f"{word}{n}" for n in range(40)) for word in ("tide", "harbour", "anchor")]
+    rows = [(None, clean[0]), (None, clean[0]), (None, "123 456"), (5, clean[1]), (5, clean[1]), (5, "789"), (5, clean[2]), (6, clean[2])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = lambda stage: sorted(((r.doc_id, r.text) for r in stage(spark, docs, small_folder).collect()), key=str)
+    lettered = sorted(((i, t) for i, t in rows if t[0].isalpha()), key=str)
+    assert kept(corpus_pipeline.known_language) == lettered
+    groups = kept(corpus_pipeline.one_of_each_group)
+    assert groups == sorted([(None, clean[0]), (None, "123 456"), (5, clean[1]), (5, "789"), (5, clean[2])], key=str)
+
+
+def test_toxic_documents_go_whatever_their_id(spark, scratch):
+    # Made-up texts with a threat.
+    bad, good = "i will kill you", "the ship has left the harbour"
+    rows = [(None, bad), (None, good), (5, bad), (5, good)]
+    spark.createDataFrame([(5, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    left = corpus_pipeline.not_toxic(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == [(5, good), (None, good)]
