@@ -36,7 +36,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages they repeat from earlier ones; those with nothing else go."""
-    cut = repeated_lines.without_repeated_lines(docs)
+    # Documents without an id come last.
+    placed = docs.withColumn("_place", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    cut = repeated_lines.without_repeated_lines(placed, id_column="_place")
     changed = F.col("removed_lines").isNotNull()
     cut = cut.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)

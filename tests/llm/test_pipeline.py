@@ -39,3 +39,10 @@ def test_toxic_documents_go_whatever_their_id(spark, scratch):
     spark.createDataFrame([(5, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     left = corpus_pipeline.not_toxic(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
     assert sorted(((r.doc_id, r.text) for r in left), key=str) == [(5, good), (None, good)]
+
+
+def test_passages_go_from_documents_without_an_id(spark, small_folder):
+    passage = "\n".join(f"line {n} of a made-up passage that recurs" for n in range(4))
+    docs = spark.createDataFrame([(None, f"{passage}\nown end", 1), (3, passage, 1), (None, "a text of its own", 17)], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.own_lines(spark, docs, small_folder).collect()
+    assert sorted((tuple(r) for r in got), key=str) == [(3, passage, 1), (None, "a text of its own", 17), (None, "own end", 7)]

@@ -62,5 +62,12 @@ def test_passages_stay_in_the_first_document_only(spark):
             assert got[i].text == own and got[i].removed_lines is None
 
 
+def test_texts_that_share_an_id_lose_their_own_repeats_only(spark):
+    own = text(*(f"line {n} of a text that nothing else has" for n in range(6)))
+    rows = [(1, text(*PASSAGE)), (2, text(*PASSAGE, "tail")), (2, own), (2, own)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in got) == [(1, text(*PASSAGE), None), (2, own, None), (2, own, None), (2, "tail", [0, 1, 2, 3, 4])]
+
+
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

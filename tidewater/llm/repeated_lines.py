@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.spans import LINE_FEED, WHITE_SPACE, span_hashes, split_spans, text_blocks
@@ -27,6 +27,7 @@ from tidewater.llm.tables import stored
 from tidewater.session import read_table
 
 BLOCK_WORDS = 20
+KEY = "struct<id: bigint, version: bigint>"
 # An odd number, so that its powers have inverses among 64-bit integers.
 BASE = 0x9E3779B97F4A7C15
 
@@ -100,18 +101,25 @@ def _in_order(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """What tells documents apart and orders them: the id, then a hash of the text, as an id may have several texts."""
+    return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("version"))
+
+
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, removed)``: line numbers (from 0) to delete, for each document that repeats passages of earlier ones.
 
     A passage is a block of successive lines, with at least ``block_words``
-    words, that a document of a smaller id has too. Lines are parted by line
-    feeds and compared by 64-bit hashes. Blank lines are deleted only with a
-    passage.
-    Null and empty texts and null ids take no part; rows that repeat an id are
-    not compared with each other.
+    words, that an earlier document has too. Lines are parted by line feeds
+    and compared by 64-bit hashes. Blank lines are deleted only with a passage.
+
+    The ``id`` returned is that of ``document_key``: different texts with one
+    id are documents of their own, ordered by their hashes, and rows that
+    repeat both id and text are one document. Null and empty texts and null
+    ids take no part.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text <> ''")
-    lines = stored(texts.mapInArrow(lambda batches: _lines(batches, block_words), "id long, hashes array<long>, runs array<long>"), "lines")
+    texts = docs.where(F.col(id_column).isNotNull() & (F.col(text_column) != "")).select(document_key(id_column, text_column).alias("id"), F.col(text_column).alias("text"))
+    lines = stored(texts.mapInArrow(lambda batches: _lines(batches, block_words), f"id {KEY}, hashes array<long>, runs array<long>"), "lines")
     each = lines.select("id", F.explode(F.array_distinct("runs")).alias("run")).where("run <> 0")
     shared = each.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last").drop("last")
     pairs = each.join(shared, "run").where("earlier < id").select("id", "earlier").distinct()
@@ -121,11 +129,11 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, id_column: s
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                ids, *lists = (column.to_pylist() for column in batch.slice(at, 1000).columns)
-                removed = [common_lines(*pair) for pair in zip(*lists)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.list_(pa.int32()))], ["id", "removed"])
+                ids, *lists = batch.slice(at, 1000).columns
+                removed = [common_lines(*pair) for pair in zip(*(column.to_pylist() for column in lists))]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(removed, pa.list_(pa.int32()))], ["id", "removed"])
 
-    blocks = met.select("id", "earlier_hashes", "earlier_runs", "hashes", "runs").mapInArrow(align, "id long, removed array<int>")
+    blocks = met.select("id", "earlier_hashes", "earlier_runs", "hashes", "runs").mapInArrow(align, f"id {KEY}, removed array<int>")
     return blocks.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
 
 
@@ -141,7 +149,7 @@ def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, id_c
     removed = stored(removed.select(F.col("id").alias("_id"), F.col("removed").alias("removed_lines")), "removed-lines")
     kept = F.array_join(F.filter(F.split(text_column, "\n", -1), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
     # The table of deleted lines grows with the documents, so it is merged with them at every size.
-    joined = docs.join(removed.hint("merge"), F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
+    joined = docs.join(removed.hint("merge"), document_key(id_column, text_column) == F.col("_id"), "left").drop("_id")
     return joined.withColumn(text_column, F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(kept))
 
 
