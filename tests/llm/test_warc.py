@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from tidewater.llm.warc import archive_pages, chunked, digest, read_archive, unchunked, write_archive
+from tidewater.llm.warc import archive_pages, chunked, digest, page_archive, read_archive, unchunked, write_archive
 
 
 def made_up_pages():
@@ -33,6 +33,15 @@ def test_round_trip(spark, scratch, segment_bytes):
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", f"urn:page:{first}", None)
 
 
+def test_pages_that_share_an_id(spark, scratch):
+    rows = [(7, "a" * 90_000), (7, "b" * 80_000), (7, "b" * 80_000), (8, "b" * 80_000), (9, "c")]
+    spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = page_archive(spark, scratch, f"{scratch}/w").select("page_id", "payload_bytes", "record_type", "refers_to", "intact").collect()
+    assert sorted(tuple(r) for r in got) == [(7, 80_000, "response", None, True)] * 2 + [(7, 90_000, "response", None, True), (8, 80_000, "revisit", 7, True), (9, 1, "response", None, True)]
+    records = {r.record_id: r for r in read_archive(spark, f"{scratch}/w").collect()}
+    assert len(records) == len(rows) and records[records["urn:page:8"].refers_to].payload_digest == records["urn:page:8"].payload_digest
+
+
 def test_small_payloads_are_kept_each_time(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "aa"), (2, "u", "aa"), (3, "u", "a" * 20), (4, "u", "a" * 20)], "page_id long, url string, html string")
     archive_pages(pages, f"{scratch}/w", least_bytes=10)

@@ -217,13 +217,27 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, segment_byt
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with
     the smallest id is the response and the others revisit it. Rows that
     repeat an id with an equal payload are all responses.
+
+    Records are named ``urn:page:<page_id>``. Where several rows have the id, a
+    number of its own follows for each: ``urn:page:<page_id>:<number>``.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
+    shared = stored(pages.groupBy(F.col("page_id").alias("_id")).count().where("count > 1").select("_id"), "shared-ids")
+    has_shared_id = F.col("page_id").eqNullSafe(F.col("_id"))
+    # Only rows with a shared id are written to be numbered.
+    several = stored(pages.join(shared, has_shared_id, "left_semi").withColumn("number", F.monotonically_increasing_id()), "pages-of-shared-ids")
+    pages = pages.join(shared, has_shared_id, "left_anti").withColumn("number", F.lit(None).cast("long")).union(several)
+
     repeated = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    repeated = stored(repeated.where("first < last").drop("last"), "repeated-payloads")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    repeated = repeated.where("first < last").drop("last")
+    numbers = several.groupBy("digest", F.col("page_id").alias("first")).agg(F.min("number").alias("first_number"))
+    repeated = stored(repeated.join(numbers, ["digest", "first"], "left"), "repeated-payloads")
+    name = lambda page, number: F.concat_ws(":", F.lit("urn:page"), F.col(page).cast("string"), F.col(number).cast("string"))
     responses = pages.join(repeated, "digest", "left").select(
-        name("page_id").alias("record_id"), F.col("url").alias("target_uri"), F.col("html").alias("payload"), F.when(F.col("first") < F.col("page_id"), name("first")).alias("refers_to")
+        name("page_id", "number").alias("record_id"),
+        F.col("url").alias("target_uri"),
+        F.col("html").alias("payload"),
+        F.when(F.col("first") < F.col("page_id"), name("first", "first_number")).alias("refers_to"),
     )
     write_archive(responses, path, segment_bytes)
 
@@ -232,7 +246,7 @@ def page_archive(spark: SparkSession, folder: str, path: str | None = None) -> D
     """Every page written to a web archive (``path``, or a new shared folder), as read back from it."""
     path = path or run_dir(spark, "archive")
     archive_pages(read_table(spark, folder, "pages"), path)
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.split_part(c, F.lit(":"), F.lit(3)).cast("long")
     return read_archive(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri", "intact"
     )
