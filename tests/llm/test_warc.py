@@ -42,6 +42,13 @@ def test_pages_that_share_an_id(spark, scratch):
     assert len(records) == len(rows) and records[records["urn:page:8"].refers_to].payload_digest == records["urn:page:8"].payload_digest
 
 
+def test_pages_without_an_id(spark, scratch):
+    for name, ids in (("one", [None, 3]), ("more", [None, None, 3])):
+        spark.createDataFrame([(i, "u", "d" * 70_000) for i in ids], "page_id long, url string, html string").write.parquet(f"{scratch}/{name}/pages.parquet")
+        got = page_archive(spark, f"{scratch}/{name}").select("page_id", "payload_bytes", "record_type", "refers_to", "intact").collect()
+        assert sorted((tuple(r) for r in got), key=str) == [(3, 70_000, "response", None, True)] + [(None, 70_000, "response", None, True)] * (len(ids) - 1)
+
+
 def test_small_payloads_are_kept_each_time(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "aa"), (2, "u", "aa"), (3, "u", "a" * 20), (4, "u", "a" * 20)], "page_id long, url string, html string")
     archive_pages(pages, f"{scratch}/w", least_bytes=10)

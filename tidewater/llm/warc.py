@@ -219,7 +219,8 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, segment_byt
     repeat an id with an equal payload are all responses.
 
     Records are named ``urn:page:<page_id>``. Where several rows have the id, a
-    number of its own follows for each: ``urn:page:<page_id>:<number>``.
+    number of its own follows for each: ``urn:page:<page_id>:<number>``. A null
+    id is written as ``none``; such rows are all responses.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     shared = stored(pages.groupBy(F.col("page_id").alias("_id")).count().where("count > 1").select("_id"), "shared-ids")
@@ -232,7 +233,7 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, segment_byt
     repeated = repeated.where("first < last").drop("last")
     numbers = several.groupBy("digest", F.col("page_id").alias("first")).agg(F.min("number").alias("first_number"))
     repeated = stored(repeated.join(numbers, ["digest", "first"], "left"), "repeated-payloads")
-    name = lambda page, number: F.concat_ws(":", F.lit("urn:page"), F.col(page).cast("string"), F.col(number).cast("string"))
+    name = lambda page, number: F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col(page).cast("string"), F.lit("none")), F.col(number).cast("string"))
     responses = pages.join(repeated, "digest", "left").select(
         name("page_id", "number").alias("record_id"),
         F.col("url").alias("target_uri"),
@@ -246,7 +247,7 @@ def page_archive(spark: SparkSession, folder: str, path: str | None = None) -> D
     """Every page written to a web archive (``path``, or a new shared folder), as read back from it."""
     path = path or run_dir(spark, "archive")
     archive_pages(read_table(spark, folder, "pages"), path)
-    page = lambda c: F.split_part(c, F.lit(":"), F.lit(3)).cast("long")
+    page = lambda c: F.split_part(c, F.lit(":"), F.lit(3)).try_cast("long")
     return read_archive(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri", "intact"
     )
