@@ -68,6 +68,11 @@ def test_forest_search_finds_most_neighbours(vectors, rows):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_blocks_of_queries_find_the_same(vectors):
+    found = lambda **options: sorted((r.query_id, r["rank"], r.id) for r in nearest_by_cosine(vectors, vectors.where("vec_id % 3 = 0"), leaf_rows=256, **options).collect())
+    assert found(query_components=16 * 100) == found()
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 1.0])], "vec_id long, embedding array<double>")
     for search in (largest_products, nearest_by_cosine):

@@ -14,6 +14,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from tidewater.session import read_table
 
 SAMPLE_ROWS = 20_000
 SAMPLE_PER_LEAF = 8
+QUERY_COMPONENTS = 1 << 22
+SCORED_ROWS = 1024
 
 
 @dataclass
@@ -95,6 +98,7 @@ def nearest_by_cosine(
     leaf_rows: int = 256,
     probe_share: float = 1.0,
     sample_rows: int = SAMPLE_ROWS,
+    query_components: int = QUERY_COMPONENTS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -111,6 +115,10 @@ def nearest_by_cosine(
     A query reaches ``probe_share`` times as many leaves as one tree has, over
     all trees. Vectors with little structure need a share near 1 for a recall
     above 0.9; clustered ones need far less.
+
+    Queries are dealt into blocks of about ``query_components`` vector
+    components, and each leaf meets each block on its own, so the memory of a
+    task doesn't grow with the number of queries.
     """
     some = F.exists("vector", lambda x: x != 0)
     vectors, queries = (usable_vectors(x, id_column, vector_column).where(some) for x in (vectors, queries))
@@ -120,6 +128,7 @@ def nearest_by_cosine(
 
     dimensions = max(1, most_components(vectors), most_components(queries))
     sample = entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toArrow().column(0).combine_chunks()
+    blocks = max(1, math.ceil(queries.count() * dimensions / query_components))
     depth = int(math.log2(max(1, min(vectors.count() / leaf_rows, len(sample) / SAMPLE_PER_LEAF))))
     probes = math.ceil(probe_share * 2**depth)
     forest = Forest.fit(_unit(matrix(sample, dimensions)) if len(sample) else np.zeros((0, dimensions)), trees, depth)
@@ -142,7 +151,7 @@ def nearest_by_cosine(
             yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(np.zeros(len(leaves), np.int32)), kept.column("ids"), kept.column("vector")], names)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Within a leaf the queries come first; its entries follow and are scored as they arrive."""
+        """Within a leaf and block the queries come first; the leaf's entries follow and are scored as they arrive."""
         current, asking, points = None, [], []
         for batch in batches:
             leaf, kind = batch.column("leaf").to_numpy(), batch.column("kind").to_numpy()
@@ -158,12 +167,12 @@ def nearest_by_cosine(
                 if not asking:
                     continue
                 points = [np.concatenate(points)]
-                for at in range(a, b, 1024):
-                    scores = points[0] @ rows[at : min(b, at + 1024)].T
+                for at, q in product(range(a, b, SCORED_ROWS), range(0, len(asking), SCORED_ROWS)):
+                    scores = points[0][q : q + SCORED_ROWS] @ rows[at : min(b, at + SCORED_ROWS)].T
                     best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.repeat(np.array(asking, np.int64), best.shape[1])),
+                            pa.array(np.repeat(np.array(asking[q : q + SCORED_ROWS], np.int64), best.shape[1])),
                             pa.array(np.take_along_axis(scores, best, 1).ravel()),
                             batch.column("ids").take(pa.array(best.ravel() + at)),
                         ],
@@ -174,7 +183,11 @@ def nearest_by_cosine(
     schema = "leaf long, kind int, ids array<long>, vector array<double>"
     indexed = entries.select("ids", "vector").mapInArrow(index, schema)
     asked = queries.select(F.array("id").alias("ids"), "vector").mapInArrow(ask, schema)
-    met = indexed.union(asked).repartition("leaf").sortWithinPartitions("leaf", "kind")
+    indexed = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"))
+    # One number for leaf and block.
+    met = indexed.union(asked).withColumn("leaf", F.col("leaf") * blocks + F.col("block")).drop("block")
+    met = met.repartition("leaf").sortWithinPartitions("leaf", "kind")
     found = met.mapInArrow(rank, "query_id long, score double, ids array<long>")
     found = found.select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
