@@ -27,6 +27,16 @@ def test_languages_and_spans(spark):
     assert identify(rows.limit(0), learn(train)).collect() == []
 
 
+def test_scripts_that_are_not_told_apart(spark):
+    # Made-up words in Latin, Bengali, Tamil, Georgian and Adlam letters.
+    syllables = {"aa": ["ka", "lo"], "bn": ["বাং", "লা", "কি"], "ta": ["தமி", "ழ்", "கா"], "ka": ["ქარ", "თუ", "ლი"], "ff": ["𞤆𞤵", "𞤤𞤢", "𞤪"]}
+    random.seed(2)
+    made = lambda x: " ".join("".join(random.choices(syllables[x], k=3)) for _ in range(20))
+    model = learn(spark.createDataFrame([(made(x), x) for x in syllables for _ in range(20)], "text string, lang string"))
+    got = identify(spark.createDataFrame([(x, made(x)) for x in syllables], "doc_id string, text string"), model).collect()
+    assert {r.id: r.lang_pred for r in got} == {x: x for x in syllables} and all(r.score > 0.99 for r in got)
+
+
 def test_best_path_equals_brute_force():
     random = np.random.default_rng(3)
     lengths = [0, 1, 5, 7, 0, 3]

@@ -1,13 +1,15 @@
 """Language identification of whole texts, with the spans of mixed-language ones.
 
 Each word is scored for every learned language by its byte trigrams; the
-scripts of its letters narrow the languages first. The best sequence of
+scripts of its letters narrow the languages first, if they are among those
+told apart here. The best sequence of
 languages over a text, with a penalty for each switch, gives its spans
 (Viterbi). The language with the largest part of the text is the prediction.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ SWITCH_PENALTY = 12.0
 OUT_OF_SCRIPT = -30.0
 # First and last code points of letters, by script.
 SCRIPTS = {
-    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x24F), (0x1E00, 0x1EFF)],
+    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x2AF), (0x1E00, 0x1EFF)],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F)],
     "Hebrew": [(0x590, 0x5FF)],
@@ -35,11 +37,16 @@ SCRIPTS = {
     "Kana": [(0x3040, 0x30FF)],
     "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
 }
+# The bit of letters in all other scripts. Any language may have them, so trigrams decide.
+OTHER_SCRIPT = 1 << 15
+# Letters end below this code point.
+CODE_POINTS = 0x33480
 
 
 def _script_table() -> np.ndarray:
-    """A bit per script for each code point of the basic plane."""
-    table = np.zeros(1 << 16, np.uint16)
+    """A bit per script for each code point."""
+    table = np.zeros(0x200000, np.uint16)
+    table[0x2B0:CODE_POINTS] = [OTHER_SCRIPT * (unicodedata.category(chr(c)) in ("Lu", "Ll", "Lo")) for c in range(0x2B0, CODE_POINTS)]
     for bit, ranges in enumerate(SCRIPTS.values()):
         for first, last in ranges:
             table[first : last + 1] = 1 << bit
@@ -70,7 +77,12 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         points[two] = (data[two] & 0x1F).astype(np.uint16) << 6 | data[two + 1] & 0x3F
         three = np.flatnonzero((data >= 0xE0) & (data < 0xF0))
         points[three] = (data[three] & 0xF).astype(np.uint16) << 12 | (data[three + 1] & 0x3F).astype(np.uint16) << 6 | data[three + 2] & 0x3F
-    scripts = np.bitwise_or.reduceat(SCRIPT_OF[points], start) if len(start) else np.zeros(0, np.uint16)
+    of_byte = SCRIPT_OF[points]
+    four = np.flatnonzero(data >= 0xF0)
+    if len(four):
+        low = [(data[four + n] & 0x3F).astype(np.uint32) for n in (1, 2, 3)]
+        of_byte[four] = SCRIPT_OF[(data[four] & 0x7).astype(np.uint32) << 18 | low[0] << 12 | low[1] << 6 | low[2]]
+    scripts = np.bitwise_or.reduceat(of_byte, start) if len(start) else np.zeros(0, np.uint16)
     return start, end, row, scripts, trigrams
 
 
@@ -126,7 +138,8 @@ def learn(docs: DataFrame, text_column: str = "text", language_column: str = "la
     trigrams, scripts = counts[:, :TRIGRAMS] + 0.5, counts[:, TRIGRAMS:]
     logs = np.log(trigrams / trigrams.sum(axis=1, keepdims=True))
     used = scripts >= 0.01 * scripts.sum(axis=1, keepdims=True).clip(1)
-    return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32) if languages else logs, (used << np.arange(len(SCRIPTS))).sum(axis=1).astype(np.uint16))
+    own = (used << np.arange(len(SCRIPTS))).sum(axis=1) | OTHER_SCRIPT
+    return LanguageModel(languages, (logs - logs.mean(axis=0)).astype(np.float32) if languages else logs, own.astype(np.uint16))
 
 
 def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
