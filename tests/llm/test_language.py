@@ -37,6 +37,15 @@ def test_scripts_that_are_not_told_apart(spark):
     assert {r.id: r.lang_pred for r in got} == {x: x for x in syllables} and all(r.score > 0.99 for r in got)
 
 
+def test_many_languages(spark):
+    # Made-up languages, each with letters of its own in one script.
+    languages = [f"x{i:03}" for i in range(160)]
+    word = lambda i: "".join(chr(0x4E00 + 3 * i + k % 3) for k in range(5))
+    model = learn(spark.createDataFrame([(" ".join([word(i)] * 5), x) for i, x in enumerate(languages)], "text string, lang string"))
+    got = identify(spark.createDataFrame([(x, word(i)) for i, x in enumerate(languages)], "doc_id string, text string"), model).collect()
+    assert all(r.lang_pred == r.id for r in got)
+
+
 def test_best_path_equals_brute_force():
     random = np.random.default_rng(3)
     lengths = [0, 1, 5, 7, 0, 3]

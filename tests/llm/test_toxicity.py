@@ -1,6 +1,6 @@
 import random
 
-from tidewater.llm.toxicity import Grammar, choose_stems, document_toxicity, learn_insults, score_toxicity
+from tidewater.llm.toxicity import CLASSES, NEGATION, THREAT, Grammar, choose_stems, compose, document_toxicity, learn_insults, score_toxicity
 
 # Made-up words stand for insults throughout.
 INSULTS = ["blorfen", "snivvy", "grotzka"]
@@ -24,13 +24,43 @@ def test_learned_insults_mark_new_texts(spark):
 
 
 def test_grammar_weighs_clauses():
-    rules = Grammar((("blorfen$", 4.0), ("sniv", 4.0)))
+    rules = Grammar((("blorfen$", 4.0), ("sniv", 4.0), (">zonk", 5.0)))
     weight = lambda text: sum(w for _, _, w in rules.matches(text))
     assert weight("a blorfen here") == 4.0 and weight("snivvy") == 4.0
-    assert weight("you blorfen") > weight("a blorfen") > weight("not a blorfen") > weight("he never said blorfen") / 1.5
-    assert weight("not this. a blorfen") == 4.0
-    assert weight("we kill time") == 0 and weight("i will kill you") > 0
+    assert weight("you blorfen") > weight("a blorfen") > weight("not a blorfen") > weight("she never said blorfen") / 1.5
+    assert weight("not this. a blorfen") == 4.0 == weight("this is not nice but a blorfen")
     assert weight("blorfenish unsnivvy") == 0
+    assert weight("a blorfen that is not") < weight("a blorfen") == weight("a blorfen do not come here again")
+    assert weight("a blorfen, said the man") < weight("a blorfen")
+    assert weight("x " * 3000 + "you" + " x" * 3000 + " blorfen") == 6.0
+
+
+def test_threats_need_a_writer_and_a_target():
+    rules = Grammar(((">zonk", 5.0),))
+    weight = lambda text: sum(w for _, _, w in rules.matches(text))
+    assert all(weight(t) > 0 for t in ["i will kill you", "we kill all of them", "je vais te tuer", "now i zonk you"])
+    clean = ["we kill time", "bleach will kill germs", "you know that bleach will kill germs", "the late frost may kill them all",
+             "i will not kill you", "he said i will kill you", "i kill germs for you"]
+    assert [t for t in clean if weight(t)] == []
+
+
+def test_composed_transducers_read_like_one_after_the_other():
+    random.seed(4)
+    for _ in range(200):
+        kinds = random.choices(CLASSES, k=8)
+        both, a, b = compose(NEGATION, THREAT), NEGATION.start, THREAT.start
+        state = both.start
+        for kind in kinds:
+            state, out, factor = both.read(state, kind)
+            a, between, one = NEGATION.read(a, kind)
+            b, want, two = THREAT.read(b, between)
+            assert (out, factor) == (want, one * two)
+
+
+def test_threat_words_are_learned(spark):
+    toxic = [(f"{text} i will zonk you", 1) for text, _ in made_up_texts(0, 60)]
+    found = learn_insults(spark.createDataFrame(toxic + made_up_texts(0, 300), "text string, toxic int"))
+    assert ">zonk" in found
 
 
 def test_stems_by_chance_are_not_chosen():

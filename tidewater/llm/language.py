@@ -153,7 +153,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     first, lengths = bounds[:-1][order], lengths[order]
     alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
     switched = np.zeros(scores.shape, bool)
-    source = np.zeros(len(scores), np.int8)
+    source = np.zeros(len(scores), np.int16)
     value = np.zeros((len(order), scores.shape[1]), np.float32)
     for t, n in enumerate(alive.tolist()):
         now, at = value[:n], first[:n] + t
@@ -164,7 +164,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
             np.maximum(now, other, out=now)
         now += scores[at]
     label = value.argmax(axis=1)
-    out = np.zeros(len(scores), np.int8)
+    out = np.zeros(len(scores), np.int16)
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
         at = first[:n] + t
@@ -173,8 +173,47 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     return out
 
 
+def language_of(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
+    """``(lang_pred, score, spans)`` of a text column, as ``identify`` returns them."""
+    shipped = SparkSession.active().sparkContext.broadcast(model)  # trigram weights per language
+    names = np.array([*model.languages, "und"], object)
+
+    def found(texts: pa.Array, lettered: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+        rows = len(texts)
+        start, stop, row, scripts, trigrams = word_features(data, offsets)
+        bounds = np.searchsorted(row, np.arange(rows + 1))
+        share = np.zeros((rows, len(model.languages) + 1))
+        share[:, -1] = 1e-9
+        label = np.zeros(len(start), np.int16)
+        if len(start) and model.languages:
+            label = best_path(shipped.value.word_scores(start, scripts, trigrams, ~WHITE_SPACE[data]), bounds, penalty)
+            np.add.at(share, (row, label), (stop - start) * (scripts > 0) + 1e-6)
+        best = np.where(lettered, share.argmax(axis=1), len(model.languages))
+        score = np.where(lettered, share[np.arange(rows), best] / share.sum(axis=1), 0.0).clip(0, 1)
+        kept = lettered[row]
+        fresh = np.ones(len(row), bool)
+        fresh[1:] = (row[1:] != row[:-1]) | (label[1:] != label[:-1])
+        opens = np.flatnonzero(fresh & kept)
+        closes = np.append(np.flatnonzero(fresh), len(row))
+        closes = closes[np.searchsorted(closes, opens, "right")]
+        spans = pa.StructArray.from_arrays(
+            [pa.array((opens - bounds[row[opens]]).astype(np.int32)), pa.array((closes - opens).astype(np.int32)), pa.array(names[label[opens]], pa.string())],
+            ["first_word", "words", "lang"],
+        )
+        at = np.searchsorted(row[opens], np.arange(rows + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(at), spans)], ["lang_pred", "score", "spans"])
+
+    @F.arrow_udf("lang_pred string, score double, spans array<struct<first_word: int, words: int, lang: string>>")
+    def language(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        lettered = has_letter.to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
+        parts = [found(texts[a:b], lettered[a:b], data, offsets) for a, b, data, offsets in text_blocks(texts)]
+        return pa.concat_arrays(parts) if parts else found(texts, lettered, np.zeros(0, np.uint8), np.zeros(1, np.int64))
+
+    return language(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``(id, lang_pred, score, spans)`` per document.
+    """``(id, lang_pred, score, spans)`` per document; rows that share an id are judged one by one.
 
     ``spans`` holds ``(first_word, words, lang)`` for each stretch in one
     language, words being parted by ASCII white space. ``score`` is the part of
@@ -182,44 +221,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     is null or has no letter is ``und`` with score 0 and no spans, and so is
     every text if no language was learned.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)  # trigram weights per language
-    names = np.array([*model.languages, "und"], object)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(1)):
-                rows = end - first
-                start, stop, row, scripts, trigrams = word_features(data, offsets)
-                lettered = batch.column(2)[first:end].to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
-                bounds = np.searchsorted(row, np.arange(rows + 1))
-                share = np.zeros((rows, len(model.languages) + 1))
-                share[:, -1] = 1e-9
-                label = np.zeros(len(start), np.int8)
-                if len(start) and model.languages:
-                    label = best_path(shipped.value.word_scores(start, scripts, trigrams, ~WHITE_SPACE[data]), bounds, penalty)
-                    np.add.at(share, (row, label), (stop - start) * (scripts > 0) + 1e-6)
-                best = np.where(lettered, share.argmax(axis=1), len(model.languages))
-                score = np.where(lettered, share[np.arange(rows), best] / share.sum(axis=1), 0.0).clip(0, 1)
-                kept = lettered[row]
-                fresh = np.ones(len(row), bool)
-                fresh[1:] = (row[1:] != row[:-1]) | (label[1:] != label[:-1])
-                opens = np.flatnonzero(fresh & kept)
-                closes = np.append(np.flatnonzero(fresh), len(row))
-                closes = closes[np.searchsorted(closes, opens, "right")]
-                spans = pa.StructArray.from_arrays(
-                    [pa.array((opens - bounds[row[opens]]).astype(np.int32)), pa.array((closes - opens).astype(np.int32)), pa.array(names[label[opens]], pa.string())],
-                    ["first_word", "words", "lang"],
-                )
-                at = np.searchsorted(row[opens], np.arange(rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(at), spans)],
-                    ["id", "lang_pred", "score", "spans"],
-                )
-
-    has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), has_letter.alias("has_letter"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<first_word: int, words: int, lang: string>>"
-    return rows.mapInArrow(run, schema)
+    return docs.select(F.col(id_column).alias("id"), language_of(F.col(text_column), model, penalty).alias("found")).select("id", "found.*")
 
 
 def held_out(id_column: str = "doc_id", folds: int = 3, fold: int = 1) -> Column:

@@ -24,18 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.spans import text_blocks
-from tidewater.llm.word_cache import WordCache
+from tidewater.llm.spans import WHITE_SPACE, span_hashes, split_spans, text_blocks
+from tidewater.llm.word_table import WordTable
 from tidewater.session import read_table
 
 WINDOW_TOKENS = 1 << 21
+LETTER_OR_DIGIT = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
 
 
 class WordIds:
     """Token ids of texts under a tokenizer that drops white space, so that a text's ids are those of its words in turn.
 
     Words recur, also capitalised or before a comma or full stop. Each is
-    encoded once, many in one call, and kept.
+    encoded once, many in one call, and kept under its 64-bit hash.
     """
 
     def __init__(self, definition: str):
@@ -46,8 +47,10 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.marks = {m: self._encode([m])[0] for m in ",."}
-        self.bare, self.known = WordCache(self._encode), WordCache(self._with_marks)
+        self.mark_id = np.zeros(256, "<u4")
+        for mark in ",.":
+            self.mark_id[ord(mark)] = np.frombuffer(self._encode([mark])[0], "<u4")[0]
+        self.known = WordTable()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word: those of letters alone end with the one token that closes a word, others are told apart by place."""
@@ -73,21 +76,56 @@ class WordIds:
         flat, places = ids.tobytes(), (4 * bounds).tolist()
         return [flat[a:b] for a, b in zip(places[:-1], places[1:])]
 
-    def _with_marks(self, words: list[str]) -> list[bytes]:
-        """A comma or full stop after a letter or digit is a word of its own, and the case of A-Z doesn't matter."""
-        marks = [w[-1] if w[-1:] in self.marks and w[-2:-1].isalnum() else "" for w in words]
-        bare = [w[:-1] if m else w for w, m in zip(words, marks)]
-        found = self.bare.each([w.lower() if w.isascii() else w for w in bare])
-        return [ids + self.marks[m] if m else ids for ids, m in zip(found, marks)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        return self.known.joined([[t] if any(s in t for s in self.special) else t.split(" ") for t in texts])
+    @staticmethod
+    def _fold(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """``data`` with A-Z in lower case, as the tokenizer sees it, but for words with letters beyond ASCII."""
+        plain = np.ones(len(start), bool)
+        plain[np.searchsorted(start, np.flatnonzero(data >= 0x80), "right") - 1] = False
+        upper = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+        folded = data.copy()
+        folded[upper[plain[np.searchsorted(start, upper, "right") - 1]]] += 32
+        return folded
 
-    def forget(self) -> None:
-        """Free the kept words, at the end of a task."""
-        self.known.forget()
-        self.bare.forget()
+    @staticmethod
+    def _texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[str]:
+        """The words at the given spans."""
+        size = end - start + 1
+        opens = np.cumsum(size) - size
+        at = np.arange(int(size.sum())) + np.repeat(start - opens, size)
+        flat = data[np.minimum(at, len(data) - 1)]
+        flat[opens[1:] - 1] = 32
+        return flat[:-1].tobytes().decode().split(" ") if len(start) else []
+
+    def encode(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Token ids of each text of a block as little-endian unsigned 32-bit integers."""
+        start, end, row = split_spans(data, offsets, WHITE_SPACE)
+        # A comma or full stop after a letter or digit is a word of its own.
+        closing = data[end - 1]
+        marked = (end - start > 1) & (self.mark_id[closing] > 0) & LETTER_OR_DIGIT[data[end - 2]]
+        stop = end - marked
+        folded = self._fold(data, start)
+        keys, sample, word = np.unique(span_hashes(folded, start, stop), return_index=True, return_inverse=True)
+        new = self.known.unknown(keys)
+        if len(new):
+            self.known.add(keys[new], self._encode(self._texts(folded, start[sample[new]], stop[sample[new]])))
+        first, count = (x[word] for x in self.known.places(keys))
+
+        size = count + marked
+        after = np.cumsum(size, dtype=np.int64)
+        ids = np.empty(int(after[-1]) if len(after) else 0, "<u4")
+        own = np.ones(len(ids), bool)
+        own[after[marked] - 1] = False
+        ids[~own] = self.mark_id[closing[marked]]
+        ids[own] = self.known.ids[np.arange(int(count.sum())) + np.repeat(first - (np.cumsum(count, dtype=np.int64) - count), count)]
+        flat = ids.tobytes()
+        bounds = (4 * np.concatenate([[0], after])[np.searchsorted(row, np.arange(len(texts) + 1))]).tolist()
+        found = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        whole = data.tobytes()
+        if any(s.encode() in whole for s in self.special):
+            for i, text in enumerate(texts.to_pylist()):
+                if any(s in text for s in self.special):
+                    found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
 
 @cache
@@ -162,15 +200,15 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
         for batch in batches:
             types = [batch.schema.types[0], pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             texts = batch.column(1).fill_null("")
-            for first, end, _, _ in text_blocks(texts):
-                for key, ids in zip(batch.column(0)[first:end].to_pylist(), encoder.encode(texts[first:end].to_pylist())):
+            for first, end, data, offsets in text_blocks(texts):
+                for key, ids in zip(batch.column(0)[first:end].to_pylist(), encoder.encode(texts[first:end], data, offsets)):
                     window.append((key, 0, ids + end_token, len(ids) // 4 + 1))
                     tokens += len(ids) // 4 + 1
                 if tokens >= window_tokens:
                     rows, window, sequence = packed(window, False, sequence)
                     tokens = sum(len(w[2]) // 4 for w in window)
                     yield to_batch(rows)
-        encoder.forget()
+        encoder.known.forget()
         if window:
             yield to_batch(packed(window, True, sequence)[0])
 
