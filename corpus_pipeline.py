@@ -17,21 +17,16 @@ from tidewater.llm.tables import stored
 from tidewater.session import read_table
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with each whole row in ``_row``, to be judged under that as its id, as document ids may be null or repeated."""
-    return docs.withColumn("_row", F.struct(*docs.columns))
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language; those without text or letters go."""
     model = language.learn(docs.where(~language.held_out()))
-    return language.identify(with_row(docs), model, id_column="_row").where("lang_pred <> 'und'").select("id.*")
+    return docs.where(language.language_of(F.col("text"), model)["lang_pred"] != "und")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     insults = toxicity.learn_insults(toxicity.labelled_documents(docs, read_table(spark, folder, "labels")))
-    return toxicity.score_toxicity(with_row(docs), insults, id_column="_row").where("score < 0.5").select("id.*")
+    return docs.where(toxicity.toxicity_of(F.col("text"), insults)["score"] < 0.5)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
