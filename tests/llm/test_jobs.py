@@ -1,6 +1,6 @@
 import pytest
 
-from tidewater.llm import bpe, exact_search, forest_search, language, near_duplicates, packing, repeated_lines, sharding, toxicity, warc
+from tidewater.llm import bpe, exact_search, forest_search, language, near_duplicates, packing, repeated_lines, resampling, secret_scan, sharding, toxicity, warc, whitening
 from tidewater.session import read_table
 
 JOBS = {
@@ -14,6 +14,9 @@ JOBS = {
     packing.packed_documents: None,
     language.document_languages: "documents",
     near_duplicates.document_near_duplicates: "documents",
+    whitening.whitened_embeddings: None,
+    resampling.resampled_documents: "documents",
+    secret_scan.document_secrets: "documents",
 }
 
 
@@ -21,6 +24,6 @@ JOBS = {
 def test_whole_tables_with_odd_rows_and_empty_tables(spark, odd_folder, scratch, job):
     rows = job(spark, odd_folder).count()
     assert rows == read_table(spark, odd_folder, JOBS[job]).count() if JOBS[job] else rows > 0
-    for table in ("documents", "labels", "pages", "embeddings"):
+    for table in ("documents", "labels", "pages", "embeddings", "benchmark"):
         read_table(spark, odd_folder, table).limit(0).write.parquet(f"{scratch}/{table}.parquet")
     assert job(spark, scratch).collect() == []
