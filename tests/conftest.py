@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["api_snapshots", "vessel_messages", "bronze_reports", "position_history", "locations", "ports"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -47,14 +44,6 @@ def odd_folder():
     return path
 
 
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)

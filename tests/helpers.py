@@ -5,6 +5,10 @@ import math
 from collections import Counter
 from decimal import Decimal
 
+import duckdb
+
+TABLES = ["api_snapshots", "vessel_messages", "bronze_reports", "position_history", "locations", "ports"]
+
 
 def norm(v, digits=6):
     if v is None:
@@ -43,3 +47,11 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain(mode="formatted")
     return buf.getvalue()
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

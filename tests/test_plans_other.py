@@ -1,15 +1,15 @@
 """Jobs whose result has no single SQL statement: orderings, exports, sinks and streams."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import duck
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 from tidewater.operators.messages import decode_messages
 from tidewater.operators.silver import enrich_reports
 from tidewater.operators.export import without_nan
-from tidewater.plans import exports, ports, publishing, reports, silver, streams, views
+from tidewater.plans import destinations, exports, ports, publishing, reports, silver, streams, views
 from tidewater.schemas import SILVER_SCHEMA
 from tidewater.session import read_table
 
@@ -114,18 +114,6 @@ def test_chained_streams_equal_batch_enrichment(spark, odd_folder):
     assert_same_rows(got.collect(), enrich_reports(decoded, locodes, port_dim).collect())
 
 
-def test_silver_job_is_idempotent(spark, small_folder, scratch):
-    import os
-
-    target = f"{scratch}/silver"
-    bronze = read_table(spark, small_folder, "bronze_reports").select("value")
-    first = silver.build_silver(spark, small_folder, bronze, target, "bronze").collect()
-    files = sorted(os.listdir(target))
-    second = silver.build_silver(spark, small_folder, bronze, target, "bronze").collect()
-    assert_same_rows(first, second)
-    assert sorted(os.listdir(target)) == files
-
-
 def test_parse_and_dimension_jobs_keep_every_row(spark, odd_folder):
     bronze = read_table(spark, odd_folder, "bronze_reports")
     parsed = reports.report_json_parse(spark, odd_folder)
@@ -165,3 +153,21 @@ def test_silver_jobs_write_to_a_given_table(spark, small_folder, scratch):
     one = silver.bronze_silver_enrich_compat(spark, small_folder, target=compat).count()
     two = silver.bronze_silver_enrich_compat(spark, small_folder, target=compat).count()
     assert two == 2 * one
+
+
+def test_days_are_utc_in_any_session(spark, small_folder):
+    profile = lambda: views.vessel_speed_profile(spark, small_folder).select("imo", "day", "reports").collect()
+    rates = lambda: destinations.destination_resolution_rate(spark, small_folder).collect()
+    want = profile(), rates()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = profile(), rates()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for g, w in zip(got, want):
+        assert_same_rows(g, w)
+    parsed = [json.loads(r.value) for r in read_table(spark, small_folder, "bronze_reports").where("value like '{%}'").collect()]
+    days = Counter((p.get("position") or {}).get("timeStamp", "")[:10] for p in parsed if type(p.get("imo")) is int and ((p.get("position") or {}).get("timeStamp") or "").endswith("Z"))
+    assert all(r.reports >= days[str(r.day)] > 0 for r in want[1] if r.day)
+    assert all(r.resolved <= r.with_text <= r.reports and r.resolution_rate == r.resolved / r.reports for r in want[1])

@@ -5,8 +5,7 @@ import inspect
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 
 MODULES = ["destinations", "display", "exports", "movements", "ports", "publishing", "reports", "silver", "status",
            "streams", "views"]

@@ -77,3 +77,11 @@ def test_decode_status_keeps_code(spark):
 def test_parse_keeps_input_columns(spark):
     df = spark.createDataFrame([("k", '{"imo": 1}')], "key string, value string")
     assert parse_reports(df).columns[:2] == ["key", "value"]
+
+
+def test_quoted_nan_is_no_number(spark):
+    # made-up report
+    text = r'{"imo": 1, "vesselName": "NaN", "destination": "x \"speed\": \"NaN\"", "position": {"latitude": "NaN", "longitude" : "-Infinity", "speed": "INF", "course": NaN}}'
+    row = parse_one(spark, text)[0]
+    assert (row["latitude"], row["longitude"], row["speed"]) == (None, None, None) and math.isnan(row["course"])
+    assert (row["vesselName"], row["destination"]) == ("NaN", 'x "speed": "NaN"')

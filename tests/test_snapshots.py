@@ -40,6 +40,16 @@ def test_explode_keeps_non_finite_numbers_and_nan_strings(spark):
     assert '"n":"a: NaN, b"' in element
 
 
+def test_non_finite_numbers_in_arrays_and_as_elements(spark):
+    # made-up bodies
+    body = '[{"imo": 1, "track": [NaN, 2,-Infinity], "n": "[NaN,\\"NaN"}, NaN, "NaN", -5]'
+    rows = [r["element"] for r in explode_snapshots(snapshots(spark, [body])).collect()]
+    assert rows == ['{"imo":1,"track":[NaN,2,-Infinity],"n":"[NaN,\\"NaN"}', "NaN", '"NaN"', "-5"]
+    many = "[" + ",".join(['{"name": "a long body", "x": [1, NaN]}'] * 20_000) + "]"
+    elements = explode_snapshots(snapshots(spark, [many]))
+    assert elements.where("element like '%[1,NaN]%'").count() == 20_000
+
+
 def test_publishable_truthiness(spark):
     objs = ['{"imo": 7}', '{"imo": "7"}', '{"imo": 0}', '{"imo": 0.0}', '{"imo": ""}', '{"imo": null}', '{"x": 1}',
             '{"imo": false}', '{"imo": true}', '{"imo": 4000314.0}', '{"imo": 12345678901}', '{"imo": "0"}', "5",

@@ -23,13 +23,23 @@ def is_json_object(text: Column) -> Column:
     return text.isNotNull() & check["_corrupt_record"].isNull()
 
 
+# A number field whose value is the text of a number that isn't finite.
+QUOTED_NON_FINITE = r'((?<!\\)"(?:latitude|longitude|course|speed)"\s*:\s*)"(?:NaN|[+-]?INF|[+-]?Infinity)"'
+
+
+def without_quoted_numbers(value: Column) -> Column:
+    """``value`` with null for quoted texts such as "NaN" in number fields, which Spark would read as numbers."""
+    may_hold = value.contains('NaN"') | value.contains('INF"') | value.contains('Infinity"')
+    return F.when(may_hold, F.regexp_replace(value, QUOTED_NON_FINITE, "$1null")).otherwise(value)
+
+
 def with_report(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_report``, the parsed report; null where the text is not one complete JSON object.
 
     The text is parsed once, as the only element of an array, so that anything
     after the object makes the array invalid.
     """
-    value = F.col(value_col)
+    value = without_quoted_numbers(F.col(value_col))
     alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(REPORT_SCHEMA))
     whole = (F.size("_parsed") == 1) & F.endswith(F.btrim(value, F.lit(" \t\r\n")), F.lit("}"))
     return df.withColumn("_parsed", alone).withColumn("_report", F.when(whole, F.get("_parsed", F.lit(0)))).drop("_parsed")

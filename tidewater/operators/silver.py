@@ -36,18 +36,19 @@ def prepared_reports(values: DataFrame, locodes: DataFrame, value_col: str = "va
 
 
 def enrich_reports(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, value_col: str = "value",
-                   degrees: float = 1.0, wrap: bool = False) -> DataFrame:
+                   degrees: float = 1.0, wrap: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Documented enrichment: one silver row per report whose value parses to a vessel number.
 
     The nearest port is looked up only for codes 1 and 5, the only reports
     that show one, so other reports skip the distance work. Stateless and
     row-by-row, so it gives the same rows in batch and in any micro-batching.
+    The input's ``keep`` columns follow the silver columns.
     """
-    reports = prepared_reports(values, locodes, value_col, require_imo=True)
+    reports = prepared_reports(values, locodes, value_col, require_imo=True, keep=keep)
     eligible = F.col("status_code").isin(*PORT_STATUS_CODES)
     matched = nearest_port(reports, ports_dim, degrees, wrap, eligible=eligible)
     current_port = F.when(F.col("distance_km").isNotNull(), port_label(F.col("city"), F.col("current_country")))
-    return matched.select(*REPORT_COLUMNS, current_port.alias("current_port")).select(*SILVER_COLUMNS)
+    return matched.select(*REPORT_COLUMNS, current_port.alias("current_port"), *keep).select(*SILVER_COLUMNS, *keep)
 
 
 def enrich_batch_compat(values: DataFrame, locodes: DataFrame, ports_dim: DataFrame, value_col: str = "value",

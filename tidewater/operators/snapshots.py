@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.reports import is_json_object
 
 
-# A NaN or Infinity number token after a field name. Spark would re-serialise
-# such a number as a quoted string, so it is wrapped in marker characters (a
-# private-use code point) before the array is split and unwrapped afterwards,
-# which keeps it a number and leaves genuine "NaN" strings alone.
-NON_FINITE_TOKEN = r'((?<!\\)"\s*:\s*)(NaN|-?Infinity)(?=\s*[,}\]])'
+# Everything up to the next NaN or Infinity number token, whole strings
+# included, and the token. Spark would re-serialise such a number as a quoted
+# string, so it is wrapped in marker characters (a private-use code point)
+# before the array is split and unwrapped afterwards, which keeps it a number
+# and leaves genuine "NaN" strings alone.
+NON_FINITE_TOKEN = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(NaN|-?Infinity)'
 _MARK = "\ue000"
 
 
-def explode_snapshots(snapshots: DataFrame) -> DataFrame:
+def explode_snapshots(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each response body that is a JSON array.
 
     ``element_index`` is the 0-based place in the array and ``element`` the
     element re-serialised as compact JSON (unknown fields and non-ASCII text
     kept). Any other body - null, an error object, HTML, an empty array, an
-    array with text after it - gives no rows.
+    array with text after it - gives no rows. ``keep`` names further input
+    columns to carry along.
     """
-    marked = F.regexp_replace(F.col("body"), NON_FINITE_TOKEN, f'$1"{_MARK}$2{_MARK}"')
+    body = F.col("body")
+    marked = F.when(body.contains("NaN") | body.contains("Infinity"), F.regexp_replace(body, NON_FINITE_TOKEN, f'$1"{_MARK}$2{_MARK}"')).otherwise(body)
     # Inside one more pair of brackets, text after the array spoils the parse or makes a second element.
     arrays = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<array<string>>")
     exploded = snapshots.withColumn("_texts", F.when(F.size(arrays) == 1, F.get(arrays, F.lit(0)))).select(
+        *keep,
         "snapshot_id",
         F.posexplode(_as_json("_texts", marked)).alias("element_index", "element"),
     )
@@ -68,9 +74,10 @@ def publishable(elements: DataFrame) -> DataFrame:
     return elements.where(is_json_object(element) & ~F.coalesce(falsy, F.lit(False)))
 
 
-def message_columns(publishable_elements: DataFrame) -> DataFrame:
-    """``key`` (the imo as text) and ``value`` (the element JSON) as text."""
+def message_columns(publishable_elements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``key`` (the imo as text) and ``value`` (the element JSON) as text, and the input's ``keep`` columns."""
     return publishable_elements.select(
+        *keep,
         "snapshot_id",
         "element_index",
         imo_text(F.col("element")).alias("key"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.destination import compact_code_split, first_leg, leg_tokens
-from tidewater.functions.instants import event_time
+from tidewater.functions.instants import event_time, utc_date
 from tidewater.operators.destinations import resolve_destinations, suggest_locations
 from tidewater.operators.dimensions import locode_dimension as build_locode_dimension
 from tidewater.operators.reports import flat_reports
@@ -51,7 +51,7 @@ def compact_locode_split(spark: SparkSession, folder: str) -> DataFrame:
 def destination_resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of reports per UTC day whose destination text resolves to a location, to watch the lookup's coverage."""
     reports = flat_reports(spread(read_table(spark, folder, "bronze_reports").select("value")), require_imo=True)
-    texts = reports.groupBy(F.to_date(event_time(F.col("timeStamp"))).alias("day"), "destinationFromAIS").agg(F.count(F.lit(1)).alias("n"))
+    texts = reports.groupBy(utc_date(event_time(F.col("timeStamp"))).alias("day"), "destinationFromAIS").agg(F.count(F.lit(1)).alias("n"))
     resolved = resolve_destinations(texts, locode_dimension(spark, folder), "destinationFromAIS", "destination_name")
     counted = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0))
     totals = resolved.groupBy("day").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tidewater.operators.snapshots import explode_snapshots, message_columns, pu
 from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.reports import PARSED_VALUES_SQL
 from tidewater.plans.status import STATUS_LABELS_VALUES_SQL
-from tidewater.session import read_table, run_dir, spread
-from tidewater.sources.files import add_missing_silver, append_silver, read_silver
+from tidewater.schemas import TABLE_SCHEMAS
+from tidewater.session import read_table, run_dir, spread, table_path
+from tidewater.sources.files import append_silver, read_silver
+from tidewater.sources.loads import SOURCE_FILE, load_new_files
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -23,13 +27,16 @@ def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return locodes, ports
 
 
-def build_silver(spark: SparkSession, folder: str, values: DataFrame, target: str, writer: str) -> DataFrame:
-    """Enriches report ``values`` and adds them to the silver table at ``target``, which is returned.
+def build_silver(spark: SparkSession, folder: str, table: str, to_values: Callable[[DataFrame], DataFrame], target: str, writer: str) -> DataFrame:
+    """Enriches the reports in ``table`` and adds them to the silver table at ``target``, which is returned.
 
-    Rows that ``writer`` added before are not added again.
+    ``to_values`` turns rows of the table into report ``value`` texts, with
+    their ``source_file``. Files that ``writer`` has loaded before are passed
+    over, whatever has changed in the lookup lists since.
     """
     locodes, ports = dimensions(spark, folder)
-    add_missing_silver(enrich_reports(values, locodes, ports), target, writer)
+    enrich = lambda rows: enrich_reports(to_values(spread(rows)), locodes, ports, keep=[SOURCE_FILE])
+    load_new_files(spark, table_path(folder, table), TABLE_SCHEMAS[table], enrich, target, writer)
     return read_silver(spark, target)
 
 
@@ -38,10 +45,9 @@ def bronze_silver_enrich(spark: SparkSession, folder: str, target: str | None =
 
     Written to ``target`` (a fresh folder under the work folder by default);
     a rerun over the same bronze changes nothing there, and one over grown
-    bronze adds the new rows.
+    bronze adds the rows of its new files.
     """
-    bronze = spread(read_table(spark, folder, "bronze_reports").select("value"))
-    return build_silver(spark, folder, bronze, target or run_dir(spark, "silver"), "bronze")
+    return build_silver(spark, folder, "bronze_reports", lambda rows: rows.select("value", SOURCE_FILE), target or run_dir(spark, "silver"), "bronze")
 
 
 def bronze_silver_enrich_compat(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,14 +79,17 @@ def fleet_latest_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed vessel messages (text key and value) of every successful API response."""
-    snapshots = spread(read_table(spark, folder, "api_snapshots").where(F.col("http_status") == 200))
-    return message_columns(publishable(explode_snapshots(snapshots)))
+    return messages_of(spread(read_table(spark, folder, "api_snapshots")))
+
+
+def messages_of(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keyed messages of the successful responses among ``snapshots``."""
+    return message_columns(publishable(explode_snapshots(snapshots.where(F.col("http_status") == 200), keep)), keep)
 
 
 def snapshot_silver_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Silver straight from landed API responses, as if every published message had passed through bronze."""
-    messages = snapshot_messages(spark, folder).select("value")
-    return build_silver(spark, folder, messages, target or run_dir(spark, "silver-backfill"), "backfill")
+    return build_silver(spark, folder, "api_snapshots", lambda rows: messages_of(rows, [SOURCE_FILE]).select("value", SOURCE_FILE), target or run_dir(spark, "silver-backfill"), "backfill")
 
 
 # DuckDB statement of the documented enrichment of a ``raw_values`` relation:

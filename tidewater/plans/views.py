@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.instants import event_time
+from tidewater.functions.instants import event_time, utc_date
 from tidewater.operators import board, calls, trail
 from tidewater.operators.latest import latest_per_vessel as latest_rows
 from tidewater.operators.ordering import number_rows
@@ -115,7 +115,7 @@ def vessel_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel and UTC day, report counts and speed statistics, to spot stale feeds."""
     history = _history(spark, folder).select("imo", "speed", event_time(F.col("timeStamp")).alias("event_time"))
     speed = F.nullif(F.col("speed"), F.lit(float("nan")))
-    return history.groupBy("imo", F.to_date("event_time").alias("day")).agg(
+    return history.groupBy("imo", utc_date(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_distinct("event_time").alias("report_times"),
         F.max("event_time").alias("last_report"),

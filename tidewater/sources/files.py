@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,23 +72,6 @@ def append_silver(df: DataFrame, path: str, fmt: str = "parquet", writer: str =
         df.write.format(fmt).mode("append").save(path)
 
 
-def add_missing_silver(df: DataFrame, path: str, writer: str) -> None:
-    """Appends the rows of ``df`` that ``writer`` has not yet written to the silver table at ``path``.
-
-    Rows are compared as a multiset: running a job again over the same input
-    adds nothing, and over grown input exactly the new rows. Rows of other
-    writers play no part.
-    """
-    try:
-        written = read_silver(df.sparkSession, f"{path.rstrip('/')}/writer={writer}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        df = df.exceptAll(written)
-    append_silver(df, path, writer=writer)
-
-
 def read_latest_batch(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """The rows of the highest ``batch_id=N`` folder under ``path``, without the batch column."""
     batches = spark.read.format(fmt).schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
