@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm.exact_search import largest_products
-from tidewater.llm.forest_search import nearest_by_cosine
+from tidewater.llm.forest_search import embedding_neighbours, nearest_by_cosine
 
 ODD = [None, [], [None, 1.0], [math.nan, 1.0], [math.inf, 0.0], [0.0] * 16, [1.0, 2.0], [1e30] * 16, [-1e30] * 16]
 
@@ -78,3 +78,21 @@ def test_few_or_no_vectors(spark):
     for search in (largest_products, nearest_by_cosine):
         assert sorted((r.query_id, r["rank"], r.id) for r in search(few, few.where("vec_id < 3")).collect()) == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 1)]
         assert search(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_ties_in_one_direction_go_to_smaller_ids(spark):
+    random.seed(9)
+    axis = [random.gauss(0, 1) for _ in range(16)]
+    rows = [(i, [x * (0.1 + i * 0.37) for x in axis]) for i in range(40)] + [(i, [random.gauss(0, 1) for _ in range(16)]) for i in range(40, 300)]
+    vectors = spark.createDataFrame(random.sample(rows, len(rows)), "vec_id long, embedding array<double>")
+    found = nearest_by_cosine(vectors, vectors.where("vec_id in (3, 30)"), leaf_rows=16).orderBy("query_id", "rank").collect()
+    assert [r.id for r in found] == [0, 1, 2, 4, 5, 0, 1, 2, 3, 4]
+
+
+def test_recall_of_the_job(spark, data_folder):
+    table = spark.read.parquet(f"{data_folder}/embeddings.parquet").collect()
+    ids, points = np.array([r.vec_id for r in table]), np.array([r.embedding for r in table], float)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    want = {i: set(ids[np.argsort(-(points @ p))[1:6]].tolist()) for i, p in zip(ids.tolist(), points) if i % 50 == 0}
+    found = embedding_neighbours(spark, data_folder).collect()
+    assert sum(r.vec_id in want[r.query_id] for r in found) >= 0.9 * 5 * len(want)

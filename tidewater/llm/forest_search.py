@@ -28,6 +28,8 @@ SAMPLE_ROWS = 20_000
 SAMPLE_PER_LEAF = 8
 QUERY_COMPONENTS = 1 << 22
 SCORED_ROWS = 1024
+# Decimals to which components, as parts of the largest, agree in vectors of one direction.
+SAME_DIRECTION = 10
 
 
 @dataclass
@@ -95,8 +97,8 @@ def nearest_by_cosine(
     queries: DataFrame,
     k: int = 5,
     trees: int = 6,
-    leaf_rows: int = 256,
-    probe_share: float = 1.0,
+    leaf_rows: int = 128,
+    probe_share: float = 1.5,
     sample_rows: int = SAMPLE_ROWS,
     query_components: int = QUERY_COMPONENTS,
     id_column: str = "vec_id",
@@ -109,12 +111,12 @@ def nearest_by_cosine(
     non-finite components, take no part. Shorter vectors are taken to end in
     zeros.
 
-    Equal vectors are one entry of the index with its ``k + 1`` smallest ids,
-    the only ones that can be among the nearest ``k``; a leaf thus can't fill up
-    with copies. ``sample_rows`` bounds the sample that the trees are fitted on.
+    Vectors of one direction are one entry of the index with its ``k + 1``
+    smallest ids, the only ones that can be among the nearest ``k``; a leaf thus
+    can't fill up with copies. Rows that repeat an id count as one neighbour. ``sample_rows`` bounds the sample that the trees are fitted on.
     A query reaches ``probe_share`` times as many leaves as one tree has, over
-    all trees. Vectors with little structure need a share near 1 for a recall
-    above 0.9; clustered ones need far less.
+    all trees. Vectors with little structure need a share above 1 for a recall
+    of 0.9, which means scoring most of them; clustered ones need far less.
 
     Queries are dealt into blocks of about ``query_components`` vector
     components, and each leaf meets each block on its own, so the memory of a
@@ -122,9 +124,11 @@ def nearest_by_cosine(
     """
     some = F.exists("vector", lambda x: x != 0)
     vectors, queries = (usable_vectors(x, id_column, vector_column).where(some) for x in (vectors, queries))
-    copies = Window.partitionBy("vector").orderBy("id")
-    entries = vectors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1)
-    entries = entries.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    longest = F.array_max(F.transform("vector", F.abs))
+    directed = vectors.withColumn("direction", F.transform("vector", lambda x: F.round(x / longest, SAME_DIRECTION)))
+    alike = Window.partitionBy("direction").orderBy("id")
+    entries = directed.withColumn("_copy", F.row_number().over(alike)).where(F.col("_copy") <= k + 1)
+    entries = entries.groupBy("direction").agg(F.min_by("vector", "id").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids"))
 
     dimensions = max(1, most_components(vectors), most_components(queries))
     sample = entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toArrow().column(0).combine_chunks()
@@ -151,7 +155,7 @@ def nearest_by_cosine(
             yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(np.zeros(len(leaves), np.int32)), kept.column("ids"), kept.column("vector")], names)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Within a leaf and block the queries come first; the leaf's entries follow and are scored as they arrive."""
+        """Within a leaf and block the queries come first; the leaf's entries follow by id and are scored as they arrive."""
         current, asking, points = None, [], []
         for batch in batches:
             leaf, kind = batch.column("leaf").to_numpy(), batch.column("kind").to_numpy()
@@ -187,7 +191,7 @@ def nearest_by_cosine(
     asked = asked.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"))
     # One number for leaf and block.
     met = indexed.union(asked).withColumn("leaf", F.col("leaf") * blocks + F.col("block")).drop("block")
-    met = met.repartition("leaf").sortWithinPartitions("leaf", "kind")
+    met = met.repartition("leaf").sortWithinPartitions("leaf", "kind", "ids")
     found = met.mapInArrow(rank, "query_id long, score double, ids array<long>")
     found = found.select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
