@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.destination import compact_code_split, first_leg, leg_tokens
 from tidewater.functions.instants import event_time, utc_date
-from tidewater.operators.destinations import resolve_destinations, suggest_locations
+from tidewater.operators.destinations import resolve_destinations, respelt_locations, suggest_locations
 from tidewater.operators.dimensions import locode_dimension as build_locode_dimension
 from tidewater.operators.reports import flat_reports
 from tidewater.plans.reports import PARSED_BRONZE_SQL
@@ -84,6 +84,13 @@ def destination_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggested.select("destination_text", "country", "locode", "suggested_name", "matched_by", "reports")
 
 
+def misspelt_destinations(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """For destination texts that no code or name fits, the locations whose names are spelt almost the same."""
+    unknown = destination_suggestions(spark, folder).where(F.col("matched_by").isNull())
+    found = respelt_locations(materialize(unknown.select("destination_text", "reports")), read_table(spark, folder, "locations"), max_edits)
+    return found.select("destination_text", "country", "locode", "suggested_name", "edits", "reports")
+
+
 # DuckDB statement of the destination parsing shared by the queries below:
 # first leg before ' > ', tokens on single spaces, compact five-character codes.
 DESTINATION_CODES_SQL = f"""

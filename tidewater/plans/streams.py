@@ -18,7 +18,7 @@ from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.publishing import TOPIC
 from tidewater.plans.reports import PARSED_BRONZE_SQL
 from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
-from tidewater.schemas import BRONZE_SCHEMA, DAILY_SILVER_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from tidewater.schemas import BRONZE_SCHEMA, DAILY_SILVER_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import materialize, read_table, run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
@@ -60,6 +60,16 @@ def message_bronze_ingest(spark: SparkSession, folder: str, target: str | None =
     return spark.read.schema(BRONZE_SCHEMA).parquet(target)
 
 
+def repeat_free_bronze_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                              trigger: dict | None = None, hours: float = 24) -> DataFrame:
+    """The topic landed in bronze without the reports that the feed sends again within ``hours``."""
+    run = run_dir(spark, "repeat-free")
+    target, checkpoint = target or f"{run}/bronze", checkpoint or f"{run}/checkpoint"
+    stream = message_stream(spark, table_path(folder, "vessel_messages"))
+    jobs.run_to_end(jobs.land_once(stream, target, checkpoint, hours, trigger))
+    return spark.read.schema(LANDED_SCHEMA).parquet(target).select("key", "value", "sent_at")
+
+
 def bronze_silver_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
                          trigger: dict | None = None) -> DataFrame:
     """The documented enrichment run continuously on bronze read as a stream."""

@@ -130,6 +130,16 @@ TABLE_SCHEMAS = {
 }
 
 # Silver under the compatibility rule, one batch per day of arrival.
+# Bronze without repeats: what was sent, when, and where it was written.
+LANDED_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("sent_day", T.DateType()),
+])
+
 DAILY_SILVER_SCHEMA = T.StructType([
     T.StructField("batch_day", T.DateType()), *SILVER_SCHEMA.fields, T.StructField("distance_km", T.DoubleType()),
 ])

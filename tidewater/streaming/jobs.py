@@ -10,6 +10,9 @@ output.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.instants import utc_date
 from tidewater.operators.destinations import resolve_destinations
 from tidewater.operators.latest import latest_per_vessel
-from tidewater.operators.messages import to_bronze
+from tidewater.operators.messages import decode_messages, to_bronze
+from tidewater.operators.repeats import spaced_messages
 from tidewater.operators.reports import flat_reports
 from tidewater.operators.silver import enrich_groups_compat, enrich_reports
+from tidewater.schemas import LANDED_SCHEMA
 from tidewater.sources.files import silver_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -48,6 +53,36 @@ def ingest_bronze(messages: DataFrame, bronze_path: str, checkpoint: str, trigge
     return _start(to_bronze(messages), bronze_path, checkpoint, trigger, fmt, None)
 
 
+def land_once(messages: DataFrame, bronze_path: str, checkpoint: str, hours: float = 24, trigger: dict | None = None) -> StreamingQuery:
+    """Appends messages to bronze, but not those sent again within ``hours``.
+
+    What was landed before is looked up in bronze itself: only rows of earlier
+    batches from the days that a batch touches, and of these only time and
+    fingerprint. So late messages are judged as surely as new ones, nothing
+    remembered grows with the stream's age, and a replayed batch, which
+    replaces its own folder, takes the same decisions again.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sent = decode_messages(batch, keep=["timestamp"]).withColumnRenamed("timestamp", "sent_at").persist()
+        first, last = sent.agg(F.min(utc_date(F.col("sent_at"))), F.max(utc_date(F.col("sent_at")))).first()
+        reader = sent.sparkSession.read.schema(LANDED_SCHEMA)
+        landed = reader.parquet(bronze_path) if batch_id else sent.sparkSession.createDataFrame([], LANDED_SCHEMA)
+        days = math.ceil(hours / 24)
+        if first is not None:
+            landed = landed.where(F.col("sent_day").between(first - dt.timedelta(days), last + dt.timedelta(days)))
+        chosen = spaced_messages(sent, landed.where(F.col("batch") < batch_id), hours).withColumn("sent_day", utc_date(F.col("sent_at")))
+        chosen.write.mode("overwrite").partitionBy("sent_day").parquet(f"{bronze_path}/batch={batch_id}")
+        sent.unpersist()
+
+    return (
+        messages.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def copy_bronze(bronze: DataFrame, bronze_path: str, checkpoint: str, trigger: dict | None = None,
                 fmt: str = "parquet") -> StreamingQuery:
     """Appends raw bronze rows unchanged to a bronze table."""
