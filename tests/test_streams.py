@@ -1,11 +1,16 @@
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.messages import decode_messages
 from tidewater.operators.silver import enrich_reports
+from tidewater.plans import streams
 from tidewater.plans.silver import dimensions
 from tidewater.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tidewater.session import read_table
@@ -61,10 +66,12 @@ def test_per_batch_outputs_are_replay_safe(spark, small_folder, scratch):
     jobs.run_to_end(jobs.enrich_each_batch(bronze_stream(spark, src, options=ONE_FILE), locodes, ports, out, ck))
     batches = sorted(os.listdir(out))
     assert [b for b in batches if b.startswith("batch_id=")] == ["batch_id=0", "batch_id=1", "batch_id=2"]
-    # replaying a batch overwrites its folder: write batch 1 again from its own input
-    again = spark.read.schema(SILVER_SCHEMA).parquet(os.path.join(out, "batch_id=1"))
-    again.write.mode("overwrite").parquet(os.path.join(scratch, "copy"))
-    spark.read.parquet(os.path.join(scratch, "copy")).write.mode("overwrite").parquet(os.path.join(out, "batch_id=1"))
+    # The last batch was written but not recorded as done, so its writer runs again on the same rows.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    files = set(os.listdir(os.path.join(out, "batch_id=2")))
+    jobs.run_to_end(jobs.enrich_each_batch(bronze_stream(spark, src, options=ONE_FILE), locodes, ports, out, ck))
+    assert files.isdisjoint({f for f in os.listdir(os.path.join(out, "batch_id=2")) if f.endswith(".parquet")})
     got = spark.read.schema(SILVER_SCHEMA).parquet(out).select(*SILVER_SCHEMA.fieldNames())
     assert_same_rows(got.collect(), enrich_reports(bronze.select("value"), locodes, ports).collect())
 
@@ -93,3 +100,39 @@ def test_stream_static_lookup_equals_batch(spark, small_folder, scratch):
     want = resolve_destinations(flat_reports(bronze, keep=["key"]), locodes).select(
         "key", "destinationFromAIS", "destination_name")
     assert_same_rows(spark.read.parquet(out).collect(), want.collect())
+
+
+def test_the_whole_chain_runs_until_stopped(spark, small_folder, scratch):
+    for table in ("locations", "ports"):
+        read_table(spark, small_folder, table).write.parquet(f"{scratch}/in/{table}.parquet")
+    messages = read_table(spark, small_folder, "vessel_messages").withColumn("half", F.pmod(F.xxhash64("value"), F.lit(2))).persist()
+    feed = lambda half: messages.where(F.col("half") == half).drop("half").coalesce(1).write.mode("append").parquet(f"{scratch}/in/vessel_messages.parquet")
+    want = lambda half: enrich_reports(decode_messages(messages.where(half)), *dimensions(spark, small_folder)).count()
+    target = f"{scratch}/silver"
+
+    def wait_for(rows):
+        end = time.monotonic() + 120
+        while not os.path.isdir(target) or read_silver(spark, target).count() < rows:
+            assert time.monotonic() < end and not done.done()
+            time.sleep(0.5)
+
+    feed(0)
+    with ThreadPoolExecutor() as pool:
+        done = pool.submit(streams.messages_to_silver_stream, spark, f"{scratch}/in", target, trigger={"processingTime": "1 second"})
+        try:
+            wait_for(want("half = 0"))
+            feed(1)
+            wait_for(want("true"))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert done.result().count() == want("true")
+    messages.unpersist()
+
+
+def test_table_formats_and_brokers_reach_the_streams(spark, small_folder):
+    got = streams.messages_to_silver_stream(spark, small_folder, table_format="orc")
+    want = streams.messages_to_silver_stream(spark, small_folder)
+    assert_same_rows(got.collect(), want.collect())
+    with pytest.raises(AnalysisException, match="kafka"):
+        streams.message_bronze_ingest(spark, small_folder, brokers="broker:9092")

@@ -50,14 +50,25 @@ def bronze_stream_sink(spark: SparkSession, folder: str, target: str | None = No
     return spark.read.schema(BRONZE_SCHEMA).parquet(target)
 
 
+def _topic(spark: SparkSession, folder: str, brokers: str | None, topic: str) -> DataFrame:
+    """The records of ``topic`` at the Kafka ``brokers``, or those of the folder's message table."""
+    if brokers:
+        return message_stream(spark, brokers, topic, "kafka")
+    return message_stream(spark, table_path(folder, "vessel_messages"))
+
+
 def message_bronze_ingest(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
-                          trigger: dict | None = None) -> DataFrame:
-    """The topic, read from its earliest record, appended to bronze with the ingest time."""
+                          trigger: dict | None = None, brokers: str | None = None, topic: str = TOPIC,
+                          table_format: str = "parquet") -> DataFrame:
+    """The topic, read from its earliest record, appended to bronze with the ingest time.
+
+    With ``brokers``, records come from Kafka instead of the folder's message
+    table; ``table_format`` may be "delta". Both need their Spark packages.
+    """
     run = run_dir(spark, "ingest")
     target, checkpoint = target or f"{run}/bronze", checkpoint or f"{run}/checkpoint"
-    stream = message_stream(spark, table_path(folder, "vessel_messages"))
-    jobs.run_to_end(jobs.ingest_bronze(stream, target, checkpoint, trigger))
-    return spark.read.schema(BRONZE_SCHEMA).parquet(target)
+    jobs.run_to_end(jobs.ingest_bronze(_topic(spark, folder, brokers, topic), target, checkpoint, trigger, table_format))
+    return spark.read.format(table_format).schema(BRONZE_SCHEMA).load(target)
 
 
 def repeat_free_bronze_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
@@ -131,19 +142,27 @@ def latest_per_vessel_stream(spark: SparkSession, folder: str, target: str | Non
 
 
 def messages_to_silver_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
-                              trigger: dict | None = None) -> DataFrame:
-    """Topic to bronze to silver as two chained streaming queries, each with its own checkpoint."""
+                              trigger: dict | None = None, brokers: str | None = None, topic: str = TOPIC,
+                              table_format: str = "parquet") -> DataFrame:
+    """Topic to bronze to silver as two chained streaming queries, each with its own checkpoint.
+
+    By default the first handles what is there and ends before the second
+    starts. With a ``processingTime`` trigger both run side by side until
+    stopped. ``brokers``, ``topic`` and ``table_format`` are those of
+    ``message_bronze_ingest``.
+    """
     run = run_dir(spark, "system")
     target, checkpoint = target or f"{run}/silver", checkpoint or f"{run}/checkpoint"
-    source = table_path(folder, "vessel_messages")
-    stream = message_stream(spark, source)
-    jobs.run_to_end(jobs.ingest_bronze(stream, f"{checkpoint}/bronze-table", f"{checkpoint}/bronze", trigger))
+    bronze_table = f"{checkpoint}/bronze-table"
+    ingest = jobs.ingest_bronze(_topic(spark, folder, brokers, topic), bronze_table, f"{checkpoint}/bronze", trigger, table_format)
+    jobs.wait_for_rows(ingest) if "processingTime" in (trigger or {}) else jobs.run_to_end(ingest)
     locodes, ports = (materialize(d) for d in dimensions(spark, folder))
-    bronze = bronze_stream(spark, f"{checkpoint}/bronze-table")
+    bronze = bronze_stream(spark, bronze_table, table_format)
     # bronze written from a single-file topic has as few files as the topic had partitions
-    jobs.run_to_end(jobs.enrich_to_silver(bronze, locodes, ports, target, f"{checkpoint}/silver", trigger,
-                                          spread_to=_spread_for(spark, source)))
-    return read_silver(spark, target)
+    parts = None if brokers else _spread_for(spark, table_path(folder, "vessel_messages"))
+    enrich = jobs.enrich_to_silver(bronze, locodes, ports, target, f"{checkpoint}/silver", trigger, table_format, parts)
+    jobs.run_to_end(ingest, enrich)
+    return read_silver(spark, target, table_format)
 
 
 def snapshots_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,9 +210,17 @@ def latest_state(silver: DataFrame, target: str, checkpoint: str, trigger: dict
     )
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Waits for a bounded (available-now) query to finish and raises its error, if any."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
+def wait_for_rows(query: StreamingQuery, seconds: float = 0.5) -> None:
+    """Waits until a running query has written its first rows, or has ended."""
+    while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+        query.awaitTermination(seconds)
+
+
+def run_to_end(*queries: StreamingQuery, seconds: float = 1) -> None:
+    """Waits for queries to finish or be stopped. If one fails, the others are stopped and its error is raised."""
+    while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+        next(q for q in queries if q.isActive).awaitTermination(seconds)
+    for error in filter(None, [q.exception() for q in queries]):
+        for q in queries:
+            q.stop()
         raise RuntimeError(str(error))
