@@ -30,6 +30,10 @@ QUERY_COMPONENTS = 1 << 22
 SCORED_ROWS = 1024
 # Decimals to which components, as parts of the largest, agree in vectors of one direction.
 SAME_DIRECTION = 10
+# Trees have at most 2^5 leaves, so that a query's visits don't grow with the table; large leaves are cut into slices.
+DEEPEST = 5
+SLICE_ROWS = 1 << 20
+NO_ID = np.iinfo(np.int64).max
 
 
 @dataclass
@@ -92,6 +96,43 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _padded(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of at most ``width`` ids as rows that end in ``NO_ID``."""
+    lengths = np.diff(lists.offsets.to_numpy())
+    out = np.full((len(lists), width), NO_ID)
+    out[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy()
+    return out
+
+
+class Leaders:
+    """The ``most`` best scores so far of each query in one leaf, and whose they are."""
+
+    def __init__(self, most: int, dimensions: int):
+        self.most, self.queries, self.points = most, np.zeros(0, np.int64), np.zeros((0, dimensions))
+        self.scores, self.ids = np.zeros((0, most)), np.zeros((0, most), np.int64)
+
+    def ask(self, queries: np.ndarray, points: np.ndarray) -> None:
+        """Add queries, before any entry is met."""
+        self.queries, self.points = np.concatenate([self.queries, queries]), np.concatenate([self.points, points])
+        self.scores, self.ids = np.full((len(self.queries), self.most), -np.inf), np.full((len(self.queries), self.most), NO_ID)
+
+    def meet(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Score entries, each with the ids of its vectors in ascending order; entries come by their first ids."""
+        for at, q in product(range(0, len(rows), SCORED_ROWS), range(0, len(self.queries), SCORED_ROWS)):
+            some = slice(q, q + SCORED_ROWS)
+            scores = self.points[some] @ rows[at : at + SCORED_ROWS].T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : self.most]
+            new_ids = ids[best + at].reshape(len(scores), -1)
+            new_scores = np.where(new_ids == NO_ID, -np.inf, np.repeat(np.take_along_axis(scores, best, 1), ids.shape[1], axis=1))
+            all_ids, all_scores = np.hstack([self.ids[some], new_ids]), np.hstack([self.scores[some], new_scores])
+            order = np.lexsort((all_ids, -all_scores), axis=1)[:, : self.most]
+            self.ids[some], self.scores[some] = (np.take_along_axis(x, order, 1) for x in (all_ids, all_scores))
+
+    def found(self) -> pa.RecordBatch:
+        row, place = np.nonzero(self.scores > -np.inf)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.queries[row], self.scores[row, place], self.ids[row, place])], ["query_id", "score", "id"])
+
+
 def nearest_by_cosine(
     vectors: DataFrame,
     queries: DataFrame,
@@ -133,7 +174,9 @@ def nearest_by_cosine(
     dimensions = max(1, most_components(vectors), most_components(queries))
     sample = entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toArrow().column(0).combine_chunks()
     blocks = max(1, math.ceil(queries.count() * dimensions / query_components))
-    depth = int(math.log2(max(1, min(vectors.count() / leaf_rows, len(sample) / SAMPLE_PER_LEAF))))
+    count = vectors.count()
+    depth = min(DEEPEST, int(math.log2(max(1, min(count / leaf_rows, len(sample) / SAMPLE_PER_LEAF)))))
+    slices = math.ceil(max(1, count) / 2**depth / SLICE_ROWS)
     probes = math.ceil(probe_share * 2**depth)
     forest = Forest.fit(_unit(matrix(sample, dimensions)) if len(sample) else np.zeros((0, dimensions)), trees, depth)
     planted = vectors.sparkSession.sparkContext.broadcast(forest)  # its size follows from the sample's bound
@@ -155,45 +198,38 @@ def nearest_by_cosine(
             yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(np.zeros(len(leaves), np.int32)), kept.column("ids"), kept.column("vector")], names)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Within a leaf and block the queries come first; the leaf's entries follow by id and are scored as they arrive."""
-        current, asking, points = None, [], []
+        """Within a leaf and block the queries come first; the leaf's entries follow and are scored as they arrive."""
+        current, leaders = None, None
         for batch in batches:
             leaf, kind = batch.column("leaf").to_numpy(), batch.column("kind").to_numpy()
             rows = _unit(matrix(batch.column("vector"), dimensions))
+            ids = _padded(batch.column("ids"), k + 1)
             bounds = np.flatnonzero(np.concatenate([[True], (leaf[1:] != leaf[:-1]) | (kind[1:] != kind[:-1]), [True]]))
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 if leaf[a] != current:
-                    current, asking, points = leaf[a], [], []
+                    if leaders:
+                        yield leaders.found()
+                    current, leaders = leaf[a], Leaders(k + 1, dimensions)
                 if kind[a] == 0:
-                    asking += [x[0] for x in batch.column("ids")[a:b].to_pylist()]
-                    points.append(rows[a:b])
-                    continue
-                if not asking:
-                    continue
-                points = [np.concatenate(points)]
-                for at, q in product(range(a, b, SCORED_ROWS), range(0, len(asking), SCORED_ROWS)):
-                    scores = points[0][q : q + SCORED_ROWS] @ rows[at : min(b, at + SCORED_ROWS)].T
-                    best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.repeat(np.array(asking[q : q + SCORED_ROWS], np.int64), best.shape[1])),
-                            pa.array(np.take_along_axis(scores, best, 1).ravel()),
-                            batch.column("ids").take(pa.array(best.ravel() + at)),
-                        ],
-                        ["query_id", "score", "ids"],
-                    )
+                    leaders.ask(ids[a:b, 0], rows[a:b])
+                else:
+                    leaders.meet(ids[a:b], rows[a:b])
+        if leaders:
+            yield leaders.found()
 
     names = ["leaf", "kind", "ids", "vector"]
     schema = "leaf long, kind int, ids array<long>, vector array<double>"
     indexed = entries.select("ids", "vector").mapInArrow(index, schema)
     asked = queries.select(F.array("id").alias("ids"), "vector").mapInArrow(ask, schema)
-    indexed = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"))
-    # One number for leaf and block.
-    met = indexed.union(asked).withColumn("leaf", F.col("leaf") * blocks + F.col("block")).drop("block")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
+    indexed = indexed.withColumn("slice", dealt(slices)).withColumn("block", every(blocks))
+    asked = asked.withColumn("slice", every(slices)).withColumn("block", dealt(blocks))
+    # One number for leaf, slice and block.
+    place = (F.col("leaf") * slices + F.col("slice")) * blocks + F.col("block")
+    met = indexed.union(asked).withColumn("leaf", place).drop("slice", "block")
     met = met.repartition("leaf").sortWithinPartitions("leaf", "kind", "ids")
-    found = met.mapInArrow(rank, "query_id long, score double, ids array<long>")
-    found = found.select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
+    found = met.mapInArrow(rank, "query_id long, score double, id long").where("id <> query_id")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(nearest))
     return found.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
