@@ -65,8 +65,8 @@ def load_new_files(spark: SparkSession, source: str, schema: T.StructType, to_si
     are gone stay.
     """
     fresh, changed = files_to_load(spark, source, target, writer)
-    fresh = spark.createDataFrame(fresh.collect(), FILE_SCHEMA)
-    paths = [r.path for r in fresh.select("path").collect()]
+    listed = fresh.toArrow()
+    paths = listed.column("path").to_pylist()
     if not paths:
         return
     rows = to_silver(spark.read.schema(schema).parquet(*paths).withColumn(SOURCE_FILE, row_file_key()))
@@ -76,4 +76,4 @@ def load_new_files(spark: SparkSession, source: str, schema: T.StructType, to_si
     own = silver_batch(target, writer, "").rpartition("/")[0]
     by_file = rows.withColumnRenamed(SOURCE_FILE, "batch").write.partitionBy("batch")
     by_file.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(own)
-    fresh.coalesce(1).write.mode("append").parquet(_record(target, writer))
+    spark.createDataFrame(listed).coalesce(1).write.mode("append").parquet(_record(target, writer))
