@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import EARTH_RADIUS_KM, position, position_gap_km
@@ -19,6 +19,25 @@ def port_sightings(reports: DataFrame) -> DataFrame:
     return seen.select("imo", "event_time", F.lower("current_port").alias("port"))
 
 
+def port_instants(reports: DataFrame) -> DataFrame:
+    """``port_sightings`` with one row per vessel and instant: of several ports the least name."""
+    return port_sightings(reports).groupBy("imo", "event_time").agg(F.min("port").alias("port"))
+
+
+def voyages_between(sightings: DataFrame) -> DataFrame:
+    """Voyages without their distance: every two ``port_instants`` in a row at different ports."""
+    return successive_pairs(sightings).where("before.port <> after.port").select(
+        "imo", F.col("before.port").alias("from_port"), F.col("before.event_time").alias("departure_time"),
+        F.col("after.port").alias("to_port"), F.col("after.event_time").alias("arrival_time"),
+    )
+
+
+def place_names(port: Column) -> Column:
+    """The names a destination may give a port by: its label, and every part of it that ends before a ' - '."""
+    cuts = F.filter(F.sequence(F.lit(1), F.length(port)), lambda i: F.substring(port, i, F.lit(3)) == " - ")
+    return F.array_append(F.transform(cuts, lambda i: F.substring(port, F.lit(1), i - 1)), port)
+
+
 def port_voyages(history: DataFrame) -> DataFrame:
     """Each vessel's voyages: two sightings in a row at different ports, and the distance sailed between them.
 
@@ -27,11 +46,8 @@ def port_voyages(history: DataFrame) -> DataFrame:
     it does not begin before that voyage. Without a leg the distance is null.
     """
     reports = timed_reports(history)
-    sightings = port_sightings(reports).groupBy("imo", "event_time").agg(F.min("port").alias("port"))
-    voyages = successive_pairs(sightings).where("before.port <> after.port").select(
-        "imo", F.col("before.port").alias("from_port"), F.col("before.event_time").alias("departure_time"),
-        F.col("after.port").alias("to_port"), F.col("after.event_time").alias("arrival_time"),
-    )
+    sightings = port_instants(reports)
+    voyages = voyages_between(sightings)
     legs = successive_pairs(vessel_instants(reports.where(F.col("position").isNotNull()))).select(
         "imo", F.col("before.event_time").alias("leg_start"), F.col("after.event_time").alias("leg_end"),
         position_gap_km(F.col("before.position"), F.col("after.position")).alias("km"),
@@ -52,10 +68,7 @@ def eta_accuracy(history: DataFrame) -> DataFrame:
     reports = timed_reports(history)
     stated = reports.withColumn("eta", event_time(F.col("ETA"))).where((F.col("destination") != "") & F.col("eta").isNotNull())
     stated = stated.groupBy("imo", "destination", "eta").agg(F.min("event_time").alias("stated_at"))
-    port = F.col("port")
-    cuts = F.filter(F.sequence(F.lit(1), F.length(port)), lambda i: F.substring(port, i, F.lit(3)) == " - ")
-    names = F.array_append(F.transform(cuts, lambda i: F.substring(port, F.lit(1), i - 1)), port)
-    arrivals = port_sightings(reports).select("imo", "event_time", F.explode(names).alias("place")).distinct()
+    arrivals = port_sightings(reports).select("imo", "event_time", F.explode(place_names(F.col("port"))).alias("place")).distinct()
     met = with_next_mark(stated.withColumn("place", F.lower("destination")), arrivals, ["imo", "place"], "stated_at")
     return met.select("imo", "destination", "eta", "stated_at", F.col("next_mark").alias("arrived_at"),
                       hours_between(F.col("eta"), F.col("next_mark")).alias("error_hours"))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import movements
+from tidewater.operators import areas as sea_areas
+from tidewater.operators import harbours, movements, plausible, simplify
 from tidewater.plans.views import EVENT_TIME_SQL
 from tidewater.session import read_table
 
+# Example areas: corners (latitude, longitude) of an outer ring, then of its holes. Longitude 220 is -140.
+AREAS = {
+    "east": [[(-50, 140), (60, 150), (5, 220)]],
+    "west": [[(-55, -70), (65, -60), (55, 10), (-45, 20)], [(-20, -45), (25, -44), (5, 5)]],
+}
+
 
 def port_voyages(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's voyages from port to port, with departure, arrival and distance sailed."""
@@ -34,6 +43,31 @@ def traffic_density(spark: SparkSession, folder: str, degrees: float = 0.25) ->
     return movements.traffic_density(read_table(spark, folder, "position_history"), degrees)
 
 
+def port_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long vessels lie at anchor before they get a berth, per port and month."""
+    return harbours.port_waiting_times(read_table(spark, folder, "position_history"))
+
+
+def arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each vessel on its way will arrive, judged by the fleet's past voyages between the same ports."""
+    return harbours.arrival_forecast(read_table(spark, folder, "position_history"))
+
+
+def area_visits(spark: SparkSession, folder: str, areas: Mapping[str, Sequence[sea_areas.Ring]] = AREAS) -> DataFrame:
+    """When each vessel entered and left given sea areas."""
+    return sea_areas.area_visits(read_table(spark, folder, "position_history"), areas)
+
+
+def simplified_trails(spark: SparkSession, folder: str, km: float = 5) -> DataFrame:
+    """The few positions of each trail from which all others can be read within ``km``."""
+    return simplify.simplified_trails(read_table(spark, folder, "position_history"), km)
+
+
+def implausible_positions(spark: SparkSession, folder: str, knots: float = 60) -> DataFrame:
+    """Positions that a vessel of at most ``knots`` cannot have reached, or that contradict others."""
+    return plausible.implausible_positions(read_table(spark, folder, "position_history"), knots)
+
+
 # DuckDB statements: reports with a vessel number and an instant, ``placed``
 # if their coordinates are on the globe; then one position per instant.
 TIMED_SQL = f"""
@@ -55,8 +89,7 @@ def km_sql(a: str, b: str) -> str:
     return f"6371 * 2 * asin(sqrt({h}))"
 
 
-PORT_VOYAGES_SQL = f"""
-WITH {TIMED_SQL}, {INSTANTS_SQL},
+VOYAGES_SQL = """
 sightings AS (
   SELECT imo, event_time, min(lower(current_port)) AS port FROM timed
   WHERE navigationalStatus IN ('At anchor', 'Moored') AND current_port <> '' GROUP BY ALL
@@ -66,7 +99,10 @@ voyages AS (
     SELECT imo, lag(port) OVER w AS from_port, lag(event_time) OVER w AS departure_time, port AS to_port, event_time AS arrival_time
     FROM sightings WINDOW w AS (PARTITION BY imo ORDER BY event_time))
   WHERE from_port <> to_port
-),
+)"""
+
+PORT_VOYAGES_SQL = f"""
+WITH {TIMED_SQL}, {INSTANTS_SQL}, {VOYAGES_SQL},
 neighbours AS (
   SELECT imo, lag(event_time) OVER w AS leg_start, event_time AS leg_end, lag(spot) OVER w AS last_spot, spot
   FROM instants WHERE spot IS NOT NULL WINDOW w AS (PARTITION BY imo ORDER BY event_time)
@@ -127,3 +163,56 @@ WITH r AS (
 SELECT south, west, count(DISTINCT imo) AS vessels, count(DISTINCT (imo, day)) FILTER (WHERE day IS NOT NULL) AS vessel_days
 FROM r GROUP BY ALL
 """
+
+PORT_WAITING_TIMES_SQL = f"""
+WITH {TIMED_SQL}, {VOYAGES_SQL},
+marked AS (
+  SELECT *, lag(port) OVER (PARTITION BY imo ORDER BY event_time) IS DISTINCT FROM port AS starts,
+         EXISTS (FROM timed t WHERE t.imo = s.imo AND t.event_time = s.event_time AND navigationalStatus = 'Moored' AND lower(current_port) = port) AS moored
+  FROM sightings s
+),
+visits AS (
+  SELECT imo, port, min(event_time) AS started_at, min(event_time) FILTER (WHERE moored) AS berthed_at
+  FROM (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY imo ORDER BY event_time) AS visit FROM marked) GROUP BY imo, port, visit
+),
+waits AS (SELECT *, (epoch_us(berthed_at) - epoch_us(started_at)) / 3600000000 AS hours FROM visits)
+SELECT port, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS visits, count(hours) AS berthed,
+       count(*) FILTER (WHERE hours > 0) AS waited, median(hours) AS median_wait_hours, max(hours) AS max_wait_hours
+FROM waits GROUP BY ALL
+"""
+
+ARRIVAL_FORECAST_SQL = f"""
+WITH {TIMED_SQL}, {VOYAGES_SQL},
+departed AS (SELECT imo, arg_max(port, event_time) AS from_port, max(event_time) AS departure_time FROM sightings GROUP BY imo),
+bound AS (
+  SELECT d.*, destination FROM departed d JOIN timed t ON t.imo = d.imo AND t.event_time > d.departure_time AND destination <> ''
+  QUALIFY row_number() OVER (PARTITION BY d.imo ORDER BY t.event_time DESC, destination) = 1
+)
+SELECT b.imo, b.from_port, b.departure_time, b.destination, count(v.imo) AS past_voyages,
+       b.departure_time + to_microseconds(CAST(floor(median(epoch_us(v.arrival_time) - epoch_us(v.departure_time))) AS BIGINT)) AS expected_arrival
+FROM bound b LEFT JOIN voyages v ON v.from_port = b.from_port
+     AND (v.to_port = lower(b.destination) OR starts_with(v.to_port, lower(b.destination) || ' - '))
+GROUP BY b.imo, b.from_port, b.departure_time, b.destination
+"""
+
+SIDES_SQL = ", ".join(
+    f"('{name}', {float(a[0])}, {float(a[1])}, {float(b[0])}, {float(b[1])})"
+    for name, rings in AREAS.items() for ring in rings for a, b in zip(ring, [*ring[1:], ring[0]])
+)
+
+# A point is inside if an odd number of an area's sides, those of its holes included, lie east of it.
+AREA_VISITS_SQL = f"""
+WITH {TIMED_SQL}, {INSTANTS_SQL},
+sides(area, y1, x1, y2, x2) AS (VALUES {SIDES_SQL}),
+located AS (
+  SELECT area, imo, event_time, count(*) FILTER (
+    WHERE (y1 > spot.a) <> (y2 > spot.a) AND spot.b + turn < (x2 - x1) * (spot.a - y1) / (y2 - y1) + x1) % 2 = 1 AS inside
+  FROM instants, sides, (VALUES (0), (360)) AS turns(turn) WHERE spot IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+  SELECT *, row_number() OVER w - count(*) FILTER (WHERE inside) OVER w AS run, max(event_time) OVER (PARTITION BY imo) AS last
+  FROM located WINDOW w AS (PARTITION BY area, imo ORDER BY event_time)
+)
+SELECT area, imo, min(event_time) AS entered_at, max(event_time) AS left_at, count(*) AS positions, max(event_time) = any_value(last) AS still_inside
+FROM numbered WHERE inside GROUP BY area, imo, run
+"""

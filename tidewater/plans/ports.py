@@ -10,6 +10,7 @@ from tidewater.functions.geo import haversine_km as distance
 from tidewater.functions.geo import in_box
 from tidewater.operators import ports as pm
 from tidewater.operators.dimensions import port_dimension as build_port_dimension
+from tidewater.operators.port_codes import port_codes as match_port_codes
 from tidewater.session import read_table, spread
 
 REPORT_KEYS = ["imo", "latitude", "longitude", "timeStamp"]
@@ -89,6 +90,11 @@ def closest_pair_per_vessel(spark: SparkSession, folder: str) -> DataFrame:
     return best.select(*NEAREST_COLUMNS)
 
 
+def port_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's location code: that of the nearest listed place with its name in its country."""
+    return match_port_codes(read_table(spark, folder, "ports"), read_table(spark, folder, "locations"))
+
+
 PORT_LABEL_SQL = """
 SELECT CITY, COUNTRY, concat_ws(' - ', CITY, COUNTRY) AS port_label
 FROM (SELECT DISTINCT CITY, COUNTRY FROM ports)
@@ -170,3 +176,35 @@ ranked AS (
 SELECT imo, latitude, longitude, timeStamp, port_latitude, port_longitude, city, current_country, distance_km
 FROM ranked WHERE _rank = 1
 """
+
+# Degrees and minutes such as '3220S 11139W' in ``Coordinates`` become a struct of latitude ``a`` and longitude ``b``.
+PORT_CODES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT LATITUDE AS port_latitude, LONGITUDE AS port_longitude, CITY AS city, COUNTRY AS current_country,
+         abs(LATITUDE) <= 90 AND abs(LONGITUDE) <= 180 AS placed
+  FROM ports
+),
+degrees AS (
+  SELECT *, CASE WHEN regexp_full_match(Coordinates, '[0-9]{4}[NS] [0-9]{5}[EW]') AND substr(Coordinates, 3, 2) <= '59' AND substr(Coordinates, 10, 2) <= '59'
+    THEN {'a': (CAST(substr(Coordinates, 1, 2) AS INT) + CAST(substr(Coordinates, 3, 2) AS INT) / 60) * CASE substr(Coordinates, 5, 1) WHEN 'S' THEN -1 ELSE 1 END,
+          'b': (CAST(substr(Coordinates, 7, 3) AS INT) + CAST(substr(Coordinates, 10, 2) AS INT) / 60) * CASE substr(Coordinates, 12, 1) WHEN 'W' THEN -1 ELSE 1 END} END AS spot
+  FROM locations
+),
+pairs AS (
+  SELECT p.*, l.Country AS country, l.Location AS locode,
+         CASE WHEN placed AND abs(l.spot.a) <= 90 AND abs(l.spot.b) <= 180 THEN
+           6371 * 2 * asin(sqrt(pow(sin(radians(l.spot.a - port_latitude) / 2), 2)
+             + cos(radians(l.spot.a)) * cos(radians(port_latitude)) * pow(sin(radians(l.spot.b - port_longitude) / 2), 2))) END AS distance_km
+  FROM p JOIN locations c ON c.Location IS NULL AND lower(c.Name) = lower('.' || p.current_country)
+  JOIN degrees l ON l.Country = c.Country AND l.Location IS NOT NULL
+       AND (lower(l.Name) = lower(p.city) OR lower(l.NameWoDiacritics) = lower(p.city))
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY port_latitude, port_longitude, city, current_country
+                               ORDER BY round(distance_km, 6) NULLS LAST, country, locode) AS n
+  FROM pairs WHERE distance_km <= 50 OR distance_km IS NULL
+)
+SELECT p.port_latitude, p.port_longitude, p.city, p.current_country, b.country, b.locode, b.distance_km
+FROM p LEFT JOIN best b ON n = 1 AND b.port_latitude IS NOT DISTINCT FROM p.port_latitude AND b.port_longitude IS NOT DISTINCT FROM p.port_longitude
+  AND b.city IS NOT DISTINCT FROM p.city AND b.current_country IS NOT DISTINCT FROM p.current_country
+"""

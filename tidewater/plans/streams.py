@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.dimensions import locode_dimension
+from tidewater.operators.silences import current_alerts
 from tidewater.operators.snapshots import encode_messages
 from tidewater.plans.destinations import LOCODE_DIMENSION_SQL
 from tidewater.plans.publishing import TOPIC
-from tidewater.plans.reports import PARSED_BRONZE_SQL
+from tidewater.plans.reports import PARSED_BRONZE_SQL, PARSED_VALUES_SQL
 from tidewater.plans.silver import ENRICH_VALUES_SQL, dimensions, snapshot_messages
-from tidewater.schemas import BRONZE_SCHEMA, DAILY_SILVER_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from tidewater.schemas import ALERT_LOG_SCHEMA, BRONZE_SCHEMA, DAILY_SILVER_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from tidewater.plans.views import EVENT_TIME_SQL
 from tidewater.session import materialize, read_table, run_dir, scan_partitions, table_path
 from tidewater.sources.files import read_latest_batch, read_silver, write_messages
 from tidewater.streaming import jobs
@@ -81,6 +83,16 @@ def repeat_free_bronze_stream(spark: SparkSession, folder: str, target: str | No
     return spark.read.schema(LANDED_SCHEMA).parquet(target).select("key", "value", "sent_at")
 
 
+def stale_vessel_alerts_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
+                               trigger: dict | None = None, hours: float = 24) -> DataFrame:
+    """Alerts for vessels about which the feed has brought nothing new for ``hours``, and when news cleared them."""
+    run = run_dir(spark, "stale-vessels")
+    target, checkpoint = target or f"{run}/alerts", checkpoint or f"{run}/checkpoint"
+    stream = message_stream(spark, table_path(folder, "vessel_messages"))
+    jobs.run_to_end(jobs.alert_on_silence(stream, target, checkpoint, hours, trigger))
+    return current_alerts(spark.read.schema(ALERT_LOG_SCHEMA).parquet(f"{target}/alerts"))
+
+
 def bronze_silver_stream(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
                          trigger: dict | None = None) -> DataFrame:
     """The documented enrichment run continuously on bronze read as a stream."""
@@ -217,3 +229,16 @@ coded AS (
 SELECT c.key, c.destinationFromAIS, d.destination_name
 FROM coded c LEFT JOIN dim d ON d.country = c.d_country AND d.locode = c.d_locode
 """
+
+STALE_VESSEL_ALERTS_STREAM_SQL = f"""
+WITH raw_values AS (SELECT timestamp AS key, decode(value) AS value FROM vessel_messages),
+{PARSED_VALUES_SQL},
+news AS (
+  SELECT DISTINCT imo, sent_at FROM (
+    SELECT imo, event_time, min(key) AS sent_at FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM parsed)
+    WHERE imo IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL)
+),
+next AS (SELECT imo, sent_at AS last_news, lead(sent_at) OVER (PARTITION BY imo ORDER BY sent_at) AS cleared_at FROM news)
+SELECT imo, last_news, last_news + INTERVAL 24 HOUR AS raised_at, cleared_at FROM next
+WHERE coalesce(cleared_at, (SELECT max(timestamp) FROM vessel_messages)) > last_news + INTERVAL 24 HOUR
+"""

@@ -143,3 +143,27 @@ LANDED_SCHEMA = T.StructType([
 DAILY_SILVER_SCHEMA = T.StructType([
     T.StructField("batch_day", T.DateType()), *SILVER_SCHEMA.fields, T.StructField("distance_km", T.DoubleType()),
 ])
+
+# What is known of each report's first sending: changes that add up, by the days of report and sending.
+NEWS_SCHEMA = T.StructType([
+    T.StructField("imo", T.IntegerType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("news", T.IntegerType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("sent_day", T.DateType()),
+    T.StructField("event_day", T.DateType()),
+])
+
+# Alerts for vessels without news, as a log of changes.
+ALERT_LOG_SCHEMA = T.StructType([
+    T.StructField("imo", T.IntegerType()),
+    T.StructField("last_news", T.TimestampType()),
+    T.StructField("raised_at", T.TimestampType()),
+    T.StructField("cleared_at", T.TimestampType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
+])
+
+# The latest sending time that each batch of a stream has seen.
+CLOCK_SCHEMA = T.StructType([T.StructField("now", T.TimestampType()), T.StructField("batch", T.LongType())])

@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.instants import utc_date
@@ -23,8 +24,9 @@ from tidewater.operators.latest import latest_per_vessel
 from tidewater.operators.messages import decode_messages, to_bronze
 from tidewater.operators.repeats import spaced_messages
 from tidewater.operators.reports import flat_reports
+from tidewater.operators.silences import HOUR, alert_changes, current_alerts, news_changes, sent_reports
 from tidewater.operators.silver import enrich_groups_compat, enrich_reports
-from tidewater.schemas import LANDED_SCHEMA
+from tidewater.schemas import ALERT_LOG_SCHEMA, CLOCK_SCHEMA, LANDED_SCHEMA, NEWS_SCHEMA
 from tidewater.sources.files import silver_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -83,6 +85,58 @@ def land_once(messages: DataFrame, bronze_path: str, checkpoint: str, hours: flo
     )
 
 
+def alert_on_silence(messages: DataFrame, target: str, checkpoint: str, hours: float = 24, trigger: dict | None = None) -> StreamingQuery:
+    """Logs an alert when nothing new has come in about a vessel for ``hours``, and its end when news arrives.
+
+    Time is told by the messages of the whole fleet: a batch raises every alert
+    that is due by its latest message. The log is ``target/alerts``; beside it
+    lie the news behind it and the time each batch reached. Of the news, a batch
+    reads the days it touches and the ``hours`` before them, whatever the
+    stream's age, while a message that comes late or out of order still
+    corrects the alerts it concerns. A replayed batch replaces its own folders
+    and comes to the same changes.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def earlier(name: str, schema: T.StructType, before: int = batch_id) -> DataFrame:
+            if before == 0:
+                return spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(f"{target}/{name}").where(F.col("batch") < before)
+
+        def write(rows: DataFrame, name: str, *days: str) -> None:
+            rows.write.mode("overwrite").partitionBy(*days).parquet(f"{target}/{name}/batch={batch_id}")
+
+        sent = sent_reports(decode_messages(batch, keep=["timestamp"]).withColumnRenamed("timestamp", "sent_at")).persist()
+        days = [row[0] for row in sent.select(utc_date(F.col("event_time"))).distinct().collect()]
+        known = earlier("news", NEWS_SCHEMA).where(F.col("event_day").isin(days) & (F.col("news") > 0))
+        changes = news_changes(sent, known.select("imo", "event_time", "sent_at"))
+        changes = changes.withColumns({"sent_day": utc_date(F.col("sent_at")), "event_day": utc_date(F.col("event_time"))})
+        write(changes.hint("rebalance", "sent_day", "event_day"), "news", "sent_day", "event_day")
+        sent.unpersist()
+        write(batch.agg(F.max("timestamp").alias("now")), "clock")
+
+        latest = F.max(F.unix_micros("now"))
+        clock, now = (earlier("clock", CLOCK_SCHEMA, before).agg(latest).first()[0] for before in (batch_id, batch_id + 1))
+        news = earlier("news", NEWS_SCHEMA, batch_id + 1)
+        since = None
+        if clock is not None:
+            changed = news.where(F.col("batch") == batch_id).agg(F.min(F.unix_micros("sent_at"))).first()[0]
+            since = min(clock, clock if changed is None else changed) - int(hours * HOUR)
+            first_day = dt.date(1970, 1, 1) + dt.timedelta(microseconds=since)
+            news = news.where((F.col("sent_day") >= first_day) & (F.unix_micros("sent_at") >= since))
+        instants = news.groupBy("imo", F.col("sent_at").alias("event_time")).agg(F.sum("news").alias("news")).where("news > 0").drop("news")
+        write(alert_changes(instants, current_alerts(earlier("alerts", ALERT_LOG_SCHEMA)), since, now, hours), "alerts")
+
+    return (
+        messages.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def copy_bronze(bronze: DataFrame, bronze_path: str, checkpoint: str, trigger: dict | None = None,
                 fmt: str = "parquet") -> StreamingQuery:
     """Appends raw bronze rows unchanged to a bronze table."""
