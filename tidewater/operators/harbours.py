@@ -9,6 +9,7 @@ from tidewater.functions.instants import hours_between, utc_date
 from tidewater.functions.status import STATUS_LABELS
 from tidewater.operators.movements import place_names, port_instants, port_sightings, voyages_between
 from tidewater.operators.timeline import successive_pairs, timed_reports, with_next_mark
+from tidewater.session import materialize
 
 MOORED = STATUS_LABELS[5]
 
@@ -19,18 +20,18 @@ def port_visits(history: DataFrame) -> DataFrame:
     ``berthed_at`` is the first sighting of the run at which the vessel is
     moored, null if it never is.
     """
-    reports = timed_reports(history)
-    moored = port_sightings(reports.where(F.col("navigationalStatus") == MOORED)).distinct()
-    sightings = port_instants(reports)
-    first = sightings.groupBy("imo").agg(F.min(F.struct("event_time", "port")).alias("after"))
+    reports = timed_reports(history).withColumn("waits", F.col("navigationalStatus") != MOORED)
+    # Of several ports at one instant the least name; there, being moored goes before lying at anchor.
+    least = port_sightings(reports, "waits").groupBy("imo", "event_time").agg(F.min(F.struct("port", "waits")).alias("least"))
+    sightings = materialize(least.select("imo", "event_time", "least.*"))
+    first = sightings.groupBy("imo").agg(F.min(F.struct("event_time", "port", "waits")).alias("after"))
     changes = successive_pairs(sightings).where("before.port <> after.port").select("imo", "after")
-    visits = first.unionByName(changes).select("imo", "after.port", F.col("after.event_time").alias("started_at"))
+    visits = materialize(first.unionByName(changes).select("imo", "after.port", F.col("after.event_time").alias("started_at")))
     # Instants are whole microseconds, so the next start is at least one later.
     later = visits.withColumn("later", F.timestamp_micros(F.unix_micros("started_at") + 1))
     starts = visits.withColumnRenamed("started_at", "event_time")
-    visits = with_next_mark(later, starts, ["imo"], "later").withColumnRenamed("next_mark", "next_start").drop("later")
-    berths = sightings.join(moored, ["imo", "event_time", "port"], "left_semi")
-    visits = with_next_mark(visits, berths, ["imo"], "started_at")
+    visits = materialize(with_next_mark(later, starts, ["imo"], "later").withColumnRenamed("next_mark", "next_start").drop("later"))
+    visits = with_next_mark(visits, sightings.where("not waits"), ["imo"], "started_at")
     in_time = F.col("next_start").isNull() | (F.col("next_mark") < F.col("next_start"))
     return visits.select("imo", "port", "started_at", F.when(in_time, F.col("next_mark")).alias("berthed_at"))
 

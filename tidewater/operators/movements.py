@@ -13,10 +13,10 @@ from tidewater.operators.timeline import successive_pairs, timed_reports, vessel
 IN_PORT = [STATUS_LABELS[code] for code in PORT_STATUS_CODES]
 
 
-def port_sightings(reports: DataFrame) -> DataFrame:
-    """``(imo, event_time, port)`` of vessels anchored or moored at a named port, in lower case."""
+def port_sightings(reports: DataFrame, *keep: str) -> DataFrame:
+    """``(imo, event_time, port)`` and ``keep`` of vessels anchored or moored at a named port, in lower case."""
     seen = reports.where(F.col("navigationalStatus").isin(IN_PORT) & (F.col("current_port") != ""))
-    return seen.select("imo", "event_time", F.lower("current_port").alias("port"))
+    return seen.select("imo", "event_time", F.lower("current_port").alias("port"), *keep)
 
 
 def port_instants(reports: DataFrame) -> DataFrame:

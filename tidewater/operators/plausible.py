@@ -37,11 +37,16 @@ def chain_places(at: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, km
         passed = np.abs(at[i] - at[j])
         return bool(np.any((passed > 0) & (apart <= passed * km_per_micro)))
 
+    step = distances_km(latitude[:-1], longitude[:-1], latitude[1:], longitude[1:]) <= np.abs(np.diff(at)) * km_per_micro
+    follows = np.concatenate([[False], step & (np.diff(at) != 0)])
     for i in range(len(at)):
-        # If a chain of some length leads here, so do all shorter ones. Mostly the longest does.
-        low, high = 0, len(members)
-        if high and reached(high - 1, i):
-            low = high
+        # If a chain of some length leads here, so do all shorter ones. Mostly the longest does, from the position
+        # before, or one that is little shorter. So the search widens from the longest down, then narrows.
+        low = high = len(members)
+        if not (follows[i] and places[i - 1] == high - 1):
+            width = 1
+            while low and not reached(low - 1, i):
+                low, high, width = max(low - width, 0), low - 1, 2 * width
         while low < high:
             middle = (low + high) // 2
             low, high = (middle + 1, high) if reached(middle, i) else (low, middle)
@@ -84,7 +89,7 @@ def implausible_positions(history: DataFrame, knots: float = 60) -> DataFrame:
     starts = first.select("imo", "event_time").union(breaks.select("imo", "after.event_time"))
     ends = first.select("imo", F.col("last").alias("event_time")).union(breaks.select("imo", "before.event_time"))
     stretches = with_next_mark(starts.withColumnRenamed("event_time", "start"), ends, ["imo"], "start")
-    stretches = stretches.select("imo", (micros("start") - span).alias("start"), F.timestamp_micros(micros("next_mark") + span).alias("event_time"))
+    stretches = materialize(stretches.select("imo", (micros("start") - span).alias("start"), F.timestamp_micros(micros("next_mark") + span).alias("event_time")))
     near = with_next_mark(spots, stretches, ["imo"], "event_time").where(F.col("next_mark").isNotNull())
     near = near.join(stretches.withColumnRenamed("event_time", "next_mark"), ["imo", "next_mark"]).where(micros("event_time") >= F.col("start"))
 
