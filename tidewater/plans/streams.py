@@ -29,7 +29,7 @@ from tidewater.streaming.sources import bronze_stream, is_single_file, message_s
 
 def _spread_for(spark: SparkSession, source: str) -> int | None:
     """Parallelism to spread a single-file source over; None for folders of files."""
-    return spark.sparkContext.defaultParallelism if is_single_file(source) else None
+    return spark.sparkContext.defaultParallelism if is_single_file(spark, source) else None
 
 
 def message_stream_source(spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,

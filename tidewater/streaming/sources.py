@@ -14,18 +14,20 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, fmt: str =
                  options: dict[str, str] | None = None) -> DataFrame:
     """An append-only table read as a stream: its existing files first, then new ones.
 
-    ``path`` is a folder of files. A single local file is read through its
+    ``path`` is a folder of files. A single file is read through its
     folder with a file-name filter, since a file stream watches folders.
     """
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
-    if is_single_file(path):
+    if is_single_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)
 
 
-def is_single_file(path: str) -> bool:
-    """True for a local path naming one file rather than a folder of files."""
-    return "://" not in path and os.path.isfile(path)
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` names one file rather than a folder of files, in any store that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isFile()
 
 
 def message_stream(spark: SparkSession, source: str, topic: str | None = None, fmt: str = "parquet",
