@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from tidewater.functions.geo import distances_km
 from tidewater.operators.areas import area_visits, in_ring
-from tidewater.operators.plausible import chain_verdicts, implausible_positions
+from tidewater.operators.plausible import chain_places, chain_verdicts, implausible_positions
 from tidewater.operators.port_codes import port_codes
 from tidewater.operators.simplify import simplified_trails
 from tidewater.plans import movements, streams
@@ -106,6 +107,31 @@ def test_planted_jump_is_found_and_nothing_else():
     assert [i for i, v in enumerate(verdicts) if v] == list(range(7000, 7005))
 
 
+@pytest.mark.parametrize("step", [1, 40, 3000, 40_000])
+def test_places_in_chains_of_scattered_reports(step):
+    """Against a comparison of all pairs, with reports seconds to half a day apart, some at one instant, and a fast vessel."""
+    rng = np.random.default_rng(step)
+    n = 700
+    at = np.sort(rng.integers(0, n * step, n)) * 1_000_000
+    lat = np.where(np.arange(n) % 200 < 150, 10.0, 10 + np.arange(n) % 50 * step / 500).clip(-90, 90) + rng.normal(0, 0.005, n)
+    lon = (179.99 + rng.normal(0, 0.02, n) + 180) % 360 - 180
+    speed, want = 111 / 3_600_000_000, []
+    for i in range(n):
+        reached = (at[:i] < at[i]) & (distances_km(lat[:i], lon[:i], lat[i], lon[i]) <= (at[i] - at[:i]) * speed)
+        want.append(max(np.array(want, int)[reached] + 1, default=0))
+    assert chain_places(at, lat, lon, speed).tolist() == want
+
+
+def test_time_for_chains_grows_with_the_trail():
+    """A vessel that reports every two seconds, a kilometre off each time: few of its reports follow each other."""
+    n = 60_000
+    rng = np.random.default_rng(2)
+    at, lat, lon = np.arange(n) * 2_000_000, rng.normal(0, 0.01, n), rng.normal(0, 0.01, n)
+    begin = time.process_time()
+    places = chain_places(at, lat, lon, 111 / 3_600_000_000)
+    assert n / 50 < places.max() < n and time.process_time() - begin < 6
+
+
 def test_rings_with_corners_on_a_parallel_and_across_the_meridian(spark):
     square = [(0, 170), (10, 170), (10, 200), (0, 200)]
     points = [(5.0, 175.0, True), (5.0, -170.0, True), (5.0, -150.0, False), (5.0, 160.0, False), (-1.0, 175.0, False), (11.0, 175.0, False), (None, 175.0, False)]

@@ -13,6 +13,7 @@ in every longest chain. Only the stretches around jumps are looked at.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,36 +25,94 @@ from tidewater.operators.timeline import successive_pairs, timed_reports, with_n
 from tidewater.session import materialize
 
 KNOT_KMH = 1.852
+# Positions compared at once.
+BLOCK = 64
+
+
+def reach_test(at: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, points: np.ndarray, km_per_micro: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two arrays of places in the trail: the matrix that tells which of the first lead to which of the second.
+
+    ``at`` rises from 0, ``points`` are the positions on the unit sphere.
+    """
+    x, y, z = points.T.copy()
+    half = at * (km_per_micro / EARTH_RADIUS_KM / 2)
+    sine, cosine = np.sin(half), np.cos(half)
+
+    def leads(j: np.ndarray, i: np.ndarray) -> np.ndarray:
+        excess = (x[j][:, None] - x[i]) ** 2
+        excess += (y[j][:, None] - y[i]) ** 2
+        excess += (z[j][:, None] - z[i]) ** 2
+        # The longest chord that the time allows is twice the sine of half the angle sailed; 3 is beyond any chord.
+        most = 2 * (np.outer(cosine[j], sine[i]) - np.outer(sine[j], cosine[i]))
+        if half[i].max() - half[j].min() > math.pi / 2:
+            passed = half[i] - half[j][:, None]
+            most[passed > math.pi / 2] = 3
+            most[passed < 0] = -1
+        np.sqrt(excess, out=excess)
+        excess -= most
+        reached = excess <= 0
+        # Within a few millimetres of the limit, the distance itself decides.
+        close = np.abs(excess, out=excess) <= 1e-9
+        a, b = (part[at_place] for part, at_place in zip((j, i), np.nonzero(close)))
+        passed = at[b] - at[a]
+        reached[close] = (passed > 0) & (distances_km(latitude[a], longitude[a], latitude[b], longitude[b]) <= passed * km_per_micro)
+        return reached
+
+    return leads
 
 
 def chain_places(at: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, km_per_micro: float) -> np.ndarray:
-    """Per position, in time order, its place (from 0) in the longest chain that ends there."""
-    members: list[list[int]] = []
-    places = np.zeros(len(at), int)
+    """Per position, in time order, its place (from 0) in the longest chain that ends there.
 
-    def reached(place: int, i: int) -> bool:
-        j = members[place]
-        apart = distances_km(latitude[j], longitude[j], latitude[i], longitude[i])
-        passed = np.abs(at[i] - at[j])
-        return bool(np.any((passed > 0) & (apart <= passed * km_per_micro)))
-
-    step = distances_km(latitude[:-1], longitude[:-1], latitude[1:], longitude[1:]) <= np.abs(np.diff(at)) * km_per_micro
-    follows = np.concatenate([[False], step & (np.diff(at) != 0)])
-    for i in range(len(at)):
-        # If a chain of some length leads here, so do all shorter ones. Mostly the longest does, from the position
-        # before, or one that is little shorter. So the search widens from the longest down, then narrows.
-        low = high = len(members)
-        if not (follows[i] and places[i - 1] == high - 1):
-            width = 1
-            while low and not reached(low - 1, i):
-                low, high, width = max(low - width, 0), low - 1, 2 * width
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (middle + 1, high) if reached(middle, i) else (low, middle)
-        if low == len(members):
-            members.append([])
-        members[low].append(i)
-        places[i] = low
+    The trail is cut into blocks of positions that follow each other. Most
+    earlier blocks lie so near, or so far, that all or none of their positions
+    lead to a block. Positions are compared one by one only with those blocks
+    in between that can lengthen a chain.
+    """
+    at = np.abs(at - at[0])
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    leads = reach_test(at, latitude, longitude, points, km_per_micro)
+    length = lambda vectors: np.sqrt((vectors**2).sum(axis=1))
+
+    def longest_chord(micros: np.ndarray) -> np.ndarray:
+        angle = micros * (km_per_micro / EARTH_RADIUS_KM)
+        return np.where(angle > math.pi * (1 + 1e-9), 3, 2 * np.sin(angle.clip(0, math.pi) / 2))
+
+    starts = np.arange(0, len(at), BLOCK)
+    sizes = np.diff(starts, append=len(at))
+    centre = np.add.reduceat(points, starts) / sizes[:, None]
+    radius = np.maximum.reduceat(length(points - np.repeat(centre, sizes, axis=0)), starts)
+    first, last = at[starts], at[starts + sizes - 1]
+    # The highest place in each block, and in all blocks up to it.
+    top, highest = np.zeros(len(starts), int), np.zeros(len(starts), int)
+    places = np.zeros(len(at), int)
+    for b, start in enumerate(starts):
+        here = np.arange(start, start + sizes[b])
+        least, begin, width, unsure = 0, b, BLOCK, np.zeros(0, int)
+        # Look further back as long as a block there may hold a place that counts.
+        while begin and highest[begin - 1] >= least:
+            begin, width = max(0, begin - width), 4 * width
+            past = slice(begin, b)
+            apart, extent = length(centre[past] - centre[b]), radius[past] + radius[b] + 1e-9
+            all_lead = (apart + extent <= longest_chord(first[b] - last[past])) & (last[past] < first[b])
+            least = top[past][all_lead].max(initial=-1) + 1
+            some_lead = ~all_lead & (top[past] >= least) & (apart - extent <= longest_chord(last[b] - first[past]))
+            unsure = begin + np.flatnonzero(some_lead)
+        place = np.full(len(here), least)
+        unsure = unsure[np.argsort(-top[unsure], kind="stable")]
+        for n in range(0, len(unsure), 4):
+            if top[unsure[n]] < place.min():
+                break
+            before = (starts[unsure[n : n + 4], None] + np.arange(BLOCK)).ravel()
+            before = before[places[before] >= place.min()]
+            waiting = np.flatnonzero(place <= top[unsure[n]])
+            place[waiting] = np.maximum(place[waiting], (leads(before, here[waiting]) * (places[before] + 1)[:, None]).max(axis=0))
+        for n, follows in enumerate(leads(here, here).astype(int)):
+            np.maximum(place, follows * (place[n] + 1), out=place)
+        places[here] = place
+        top[b] = place.max()
+        highest[b] = max(top[b], highest[b - 1])
     return places
 
 
