@@ -49,6 +49,15 @@ class CharacterNetwork:
             "level": np.zeros(1),
         }
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        """Take over weights from another network's ``flat``."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(values, ends[:-1]))}
+
     def _forward(self, codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, tuple]:
         w = self.weights
         x = np.concatenate([w["embedding"][codes], inside[..., None]], axis=2)
@@ -80,11 +89,16 @@ class CharacterNetwork:
         by_code = np.column_stack([np.bincount(codes.ravel(), column, CODES) for column in embedding.T])
         return {"embedding": by_code, "filters": patches.reshape(len(flat), -1).T @ flat, "bias": flat.sum(axis=0), "output": pooled.T @ error, "level": error.sum(keepdims=True)}
 
-    def train(self, passages: list[Passage], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 0) -> None:
-        """Fit to labelled passages by Adam; both labels weigh the same in total."""
+    def train(self, passages: list[Passage], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 0, positive: float | None = None) -> None:
+        """Fit to labelled passages by Adam; both labels weigh the same in total, and so do all passages of a label.
+
+        ``positive`` is the share of label 1; set it where these passages are part of more.
+        """
         codes, inside, owner = windows(passages)
+        positive = labels.mean() if positive is None else positive
+        weight = np.where(labels > 0, 0.5 / max(positive, 1e-9), 0.5 / max(1 - positive, 1e-9))[owner]
+        weight = weight / np.bincount(owner)[owner] * len(owner) / max(len(passages), 1)
         labels = labels[owner].astype(float)
-        weight = np.where(labels > 0, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
         random, step = np.random.default_rng(seed), 0
         first, second = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         for _ in range(epochs):
