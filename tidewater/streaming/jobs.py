@@ -272,8 +272,8 @@ def wait_for_rows(query: StreamingQuery, seconds: float = 0.5) -> None:
 
 def run_to_end(*queries: StreamingQuery, seconds: float = 1) -> None:
     """Waits for queries to finish or be stopped. If one fails, the others are stopped and its error is raised."""
-    while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
-        next(q for q in queries if q.isActive).awaitTermination(seconds)
+    while (running := [q for q in queries if q.isActive]) and not any(q.exception() for q in queries):
+        running[0].awaitTermination(seconds)
     for error in filter(None, [q.exception() for q in queries]):
         for q in queries:
             q.stop()
